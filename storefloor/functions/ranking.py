@@ -22,3 +22,39 @@ def top_k_per_group(df: DataFrame, keys: list[str], k: int, order: list[Column],
     w = Window.partitionBy(*keys).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
               .filter(F.col(rank_col) <= k))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where nulls match nulls; the right side's keys are renamed
+    first so a right side derived from the left one is never ambiguous."""
+    renamed = right.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(cols)],
+                           *[c for c in right.columns if c not in cols])
+    cond = [F.col(c).eqNullSafe(F.col(f"_r{i}")) for i, c in enumerate(cols)]
+    return left.join(renamed, cond, "inner").drop(*[f"_r{i}" for i in range(len(cols))])
+
+
+def number_rows(df: DataFrame, order: list[str], keys: list[str] | None = None,
+                name: str = "n") -> DataFrame:
+    """Number rows 1, 2, ... within each ``keys`` group by ``order`` (which must be unique
+    within a group), without gathering a group into one task.
+
+    The rows are range-partitioned on ``keys + order`` so even a group holding a third of the
+    table is spread over many tasks as contiguous slices. Each row's place inside its slice
+    comes from its position in the sorted partition; a small aggregate gives every slice the
+    count of rows of the same group in earlier slices.
+    """
+    keys = list(keys or [])
+    sort_cols = [*keys, *order]
+    ranged = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+                .withColumn("_pos", F.monotonically_increasing_id())
+                # The partition id sits in the upper 31 bits of the position.
+                .withColumn("_slice", F.shiftright("_pos", 33)))
+    slices = ranged.groupBy(*keys, "_slice").agg(F.min("_pos").alias("_first"),
+                                                 F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = slices.select(*keys, "_slice", "_first",
+                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    numbered = _null_safe_join(ranged, offsets, [*keys, "_slice"])
+    return (numbered.withColumn(name, F.col("_before") + F.col("_pos") - F.col("_first") + 1)
+                    .drop("_pos", "_slice", "_first", "_before"))

@@ -16,7 +16,11 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from storefloor.operators import customers as cust
+from storefloor.operators import emotions as emo
+from storefloor.operators import inventory as inv
+from storefloor.operators import offers as off
 from storefloor.operators import sales
+from storefloor.session import work_dir
 from storefloor.sources.tables import Store
 
 
@@ -73,6 +77,155 @@ def top_spenders(spark: SparkSession, root: str) -> DataFrame:
     return cust.top_spenders(customer_features(spark, root))
 
 
+# --- stock ---------------------------------------------------------------------------------
+
+def available_items(spark: SparkSession, root: str) -> DataFrame:
+    return inv.available_items(Store(spark, root).stock_items)
+
+
+def stock_status(spark: SparkSession, root: str) -> DataFrame:
+    return inv.stock_status(Store(spark, root).stock_items)
+
+
+def sellable_stock(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return inv.sellable_stock(store.stock_items, store.products)
+
+
+def size_eligible_products(spark: SparkSession, root: str) -> DataFrame:
+    return inv.size_eligible_products(Store(spark, root).stock_items)
+
+
+def _write_table(spark: SparkSession, df: DataFrame, name: str, target: str | None,
+                 mode: str = "overwrite") -> str:
+    """Write ``df`` to ``target`` (default: a new folder under the shared checkpoint folder)."""
+    path = target or work_dir(spark, name)
+    df.write.mode(mode).parquet(path)
+    return path
+
+
+def mark_sold(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the stock table with sold items marked; return (item_id, status) of it."""
+    store = Store(spark, root)
+    path = _write_table(spark, inv.mark_sold(store.stock_items, store.purchase_lines),
+                        "stock_items", target)
+    return spark.read.parquet(path).select("item_id", "status")
+
+
+def try_on_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the stock table with try-ons added; return (item_id, times_tried) of it."""
+    store = Store(spark, root)
+    path = _write_table(spark, inv.add_try_ons(store.stock_items, store.cart_requests),
+                        "stock_items", target)
+    return spark.read.parquet(path).select("item_id", "times_tried")
+
+
+def stock_allocation(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return inv.allocate_stock(inv.add_requests(store.cart_requests), store.stock_items)
+
+
+def restock(spark: SparkSession, root: str, target: str | None = None,
+            per_size: int = 5) -> DataFrame:
+    """Append new items to the stock table at ``target``; return the new rows."""
+    store = Store(spark, root)
+    new = inv.restock(store.products, store.stock_items, per_size)
+    path = target or work_dir(spark, "restock")
+    new.write.mode("append").parquet(path)
+    return new
+
+
+def weighted_item_sample(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    return inv.weighted_item_sample(Store(spark, root).stock_items, 3, seed)
+
+
+# --- catalogue and offers --------------------------------------------------------------------
+
+def catalogue_by_gender(spark: SparkSession, root: str, gender: str | None = None) -> DataFrame:
+    return off.catalogue_by_gender(Store(spark, root).products, gender)
+
+
+def customer_offers(spark: SparkSession, root: str,
+                    customers=("CUST-00001",)) -> DataFrame:
+    store = Store(spark, root)
+    return off.customer_offers(store.offers, store.products, customers)
+
+
+def promoted_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return off.promoted_catalogue(store.offers, store.products)
+
+
+def recommended_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return off.recommended_catalogue(store.offers, store.products)
+
+
+def offer_attribution(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return off.offer_attribution(store.cart_requests, store.offers)
+
+
+def basket_totals(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return off.basket_totals(store.cart_requests, store.products, store.offers)
+
+
+# --- emotions --------------------------------------------------------------------------------
+
+def frustration_alerts(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    return emo.frustration_alerts(Store(spark, root).emotion_events, threshold)
+
+
+def latest_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return emo.latest_alerts(Store(spark, root).emotion_events)
+
+
+def emotion_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return emo.emotion_kpis(Store(spark, root).emotion_events)
+
+
+def emotion_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return emo.emotion_distribution(Store(spark, root).emotion_events)
+
+
+def recent_events(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return emo.recent_events(Store(spark, root).emotion_events, k)
+
+
+def session_timeline(spark: SparkSession, root: str, customer_id: str = "CUST-00001",
+                     session_id: str | None = None) -> DataFrame:
+    return emo.session_timeline(Store(spark, root).emotion_events, customer_id, session_id)
+
+
+def emotional_journey(spark: SparkSession, root: str) -> DataFrame:
+    return emo.emotional_journey(Store(spark, root).emotion_events)
+
+
+def group_scores(spark: SparkSession, root: str) -> DataFrame:
+    return emo.group_scores(Store(spark, root).emotion_samples)
+
+
+def normalised_emotion_shares(spark: SparkSession, root: str) -> DataFrame:
+    return emo.normalised_shares(group_scores(spark, root))
+
+
+def trailing_emotion_mean(spark: SparkSession, root: str) -> DataFrame:
+    return emo.trailing_means(group_scores(spark, root))
+
+
+def emotion_smoothing(spark: SparkSession, root: str) -> DataFrame:
+    return emo.smoothed_scores(group_scores(spark, root))
+
+
+def emotion_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return emo.confusion_matrix(emo.labelled_pairs(Store(spark, root).emotion_samples))
+
+
+def emotion_classification_report(spark: SparkSession, root: str) -> DataFrame:
+    return emo.classification_report(emo.labelled_pairs(Store(spark, root).emotion_samples))
+
+
 def main(argv: list[str]) -> None:
     from storefloor.session import build_session
 
