@@ -14,9 +14,12 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefloor.operators import customers as cust
 from storefloor.operators import emotions as emo
+from storefloor.operators import faces
+from storefloor.operators import floor
 from storefloor.operators import inventory as inv
 from storefloor.operators import offers as off
 from storefloor.operators import sales
@@ -226,6 +229,71 @@ def emotion_classification_report(spark: SparkSession, root: str) -> DataFrame:
     return emo.classification_report(emo.labelled_pairs(Store(spark, root).emotion_samples))
 
 
+# --- floor ---------------------------------------------------------------------------------
+
+def floor_density_cells(spark: SparkSession, root: str) -> DataFrame:
+    return floor.floor_density_cells(Store(spark, root).bag_positions)
+
+
+def heatmap_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append this run's heatmaps, stamped with the run time, to the snapshot table at
+    ``target`` and return every customer's latest snapshot from it."""
+    maps = floor.heatmaps(Store(spark, root).bag_positions)
+    path = target or work_dir(spark, "heatmaps")
+    maps.withColumn("snapshot_at", F.current_timestamp()).write.mode("append").parquet(path)
+    return floor.latest_snapshots(spark.read.parquet(path))
+
+
+def customers_with_activity(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return floor.customers_with_activity(store.bag_positions, store.emotion_events)
+
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return floor.approx_daily_visitors(Store(spark, root).bag_positions)
+
+
+def approx_product_buyers(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return floor.approx_product_buyers(store.purchase_lines, store.stock_items)
+
+
+# --- faces -------------------------------------------------------------------------------------
+
+def largest_face_per_frame(spark: SparkSession, root: str) -> DataFrame:
+    return (faces.largest_face_per_frame(Store(spark, root).face_sightings)
+            .select("visit_id", "frame_no", "box_no", "area", "identity"))
+
+
+def padded_face_boxes(spark: SparkSession, root: str) -> DataFrame:
+    return faces.padded_boxes(Store(spark, root).face_sightings)
+
+
+def thinned_sightings(spark: SparkSession, root: str) -> DataFrame:
+    return faces.thinned_sightings(Store(spark, root).face_sightings)
+
+
+def debounced_sightings(spark: SparkSession, root: str) -> DataFrame:
+    return faces.debounced_sightings(Store(spark, root).face_sightings)
+
+
+def identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return faces.identity_resolution(store.face_sightings, store.customer_master)
+
+
+def nearest_identity(spark: SparkSession, root: str) -> DataFrame:
+    return faces.nearest_identity(Store(spark, root).face_vectors)
+
+
+def nearest_identity_approx(spark: SparkSession, root: str) -> DataFrame:
+    return faces.nearest_identity_approx(Store(spark, root).face_vectors)
+
+
+def best_capture_shots(spark: SparkSession, root: str) -> DataFrame:
+    return faces.best_capture_shots(Store(spark, root).face_sightings)
+
+
 def main(argv: list[str]) -> None:
     from storefloor.session import build_session
 
