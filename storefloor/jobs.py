@@ -15,7 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from storefloor.operators import audit
 from storefloor.operators import customers as cust
 from storefloor.operators import emotions as emo
 from storefloor.operators import faces
@@ -24,7 +26,8 @@ from storefloor.operators import inventory as inv
 from storefloor.operators import offers as off
 from storefloor.operators import sales
 from storefloor.session import work_dir
-from storefloor.sources.tables import Store
+from storefloor.sources import warehouse
+from storefloor.sources.tables import SCHEMAS, Store, table_path
 
 
 def _fact(store: Store, with_headers: bool = False) -> DataFrame:
@@ -294,6 +297,65 @@ def best_capture_shots(spark: SparkSession, root: str) -> DataFrame:
     return faces.best_capture_shots(Store(spark, root).face_sightings)
 
 
+# --- customer table and warehouse ----------------------------------------------------------
+
+def warehouse_load(spark: SparkSession, root: str, target: str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """Load the customer master and catalogue into typed tables; return the customers."""
+    out = target or work_dir(spark, "warehouse")
+    written = warehouse.load_warehouse(spark, table_path(root, "customer_master"),
+                                       table_path(root, "products"), out, fmt)
+    return spark.read.parquet(written.get("customers", f"{out}/customers"))
+
+
+def customer_csv_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export the customers as a delimited file; return the file read back."""
+    customers = warehouse.typed_customers(Store(spark, root).customer_master)
+    path = target or work_dir(spark, "customers_csv")
+    warehouse.write_delimited(customers, path)
+    schema = SCHEMAS["customer_master"]
+    fields = [f for f in schema.fields if f.name in warehouse.CUSTOMER_COLUMNS]
+    return warehouse.read_delimited(spark, path, T.StructType(fields))
+
+
+def customer_id_range(spark: SparkSession, root: str, lo: str = "CUST-00001",
+                      hi: str = "CUST-00040") -> DataFrame:
+    return cust.customer_id_range(Store(spark, root).customer_master, lo, hi)
+
+
+def purge_customers_after(spark: SparkSession, root: str, cutoff: str = "CUST-00041",
+                          target: str | None = None) -> DataFrame:
+    """Rewrite the customer table (as a new version) with the rows before ``cutoff``."""
+    kept = cust.customers_before(Store(spark, root).customer_master, cutoff)
+    path = target or work_dir(spark, "customers")
+    warehouse.write_version(spark, kept, path)
+    return warehouse.current_version(spark, path)
+
+
+def purge_customer_events(spark: SparkSession, root: str, customers=("CUST-00001",),
+                          target: str | None = None) -> DataFrame:
+    """Rewrite the emotion events without the listed customers' rows (as a new version, so
+    readers of the old one keep working) and report the row counts."""
+    events = Store(spark, root).emotion_events
+    listed = F.col("customer_id").isin(list(customers))
+    kept = events.filter(~listed | F.col("customer_id").isNull())
+    path = target or work_dir(spark, "emotion_events")
+    warehouse.write_version(spark, kept, path)
+    after = warehouse.current_version(spark, path)
+    before = events.agg(F.count(F.lit(1)).alias("rows_before"),
+                        F.count_if(listed).alias("rows_removed"))
+    rows_after = after.select(F.count(F.lit(1))).scalar()
+    return before.select(F.lit("emotion_events").alias("table_name"), "rows_before",
+                         "rows_removed", rows_after.alias("rows_after"))
+
+
+def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    names = ["customer_master", "products", "stock_items", "purchases", "purchase_lines",
+             "emotion_events", "offers"]
+    return audit.constraint_audit({n: getattr(store, n) for n in names})
+
+
 def main(argv: list[str]) -> None:
     from storefloor.session import build_session
 

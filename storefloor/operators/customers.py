@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefloor.functions.cleaning import CATEGORIES, FABRICS, SIZES, vocabulary_column
-from storefloor.functions.ranking import top_k
+from storefloor.functions.ids import format_id, id_number
+from storefloor.functions.ranking import number_rows, top_k
 from storefloor.operators.sales import SALES_FACT_SQL
 
 NUMERIC_FEATURES = ["total_purchases", "total_items", "total_spent", "avg_price",
@@ -133,3 +134,43 @@ SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGE
        customer_id, total_purchases, total_spent
 FROM ({CUSTOMER_FEATURES_SQL}) cf ORDER BY rank LIMIT 10
 """
+
+
+# --- the customer table -----------------------------------------------------------------------
+
+CUSTOMER_COLUMNS = ["customer_id", "name", "email", "gender"]
+
+
+def customer_id_range(customer_master: DataFrame, lo: str = "CUST-00001",
+                      hi: str = "CUST-00040") -> DataFrame:
+    """Customers with ``lo <= customer_id <= hi`` in binary string order, repeats once."""
+    return (customer_master.filter(F.col("customer_id").between(lo, hi))
+                           .select(*CUSTOMER_COLUMNS).dropDuplicates(["customer_id"]))
+
+
+CUSTOMER_ID_RANGE_SQL = """
+SELECT DISTINCT customer_id, name, email, gender FROM customer_master
+WHERE customer_id BETWEEN 'CUST-00001' AND 'CUST-00040'
+"""
+
+
+def customers_before(customer_master: DataFrame, cutoff: str = "CUST-00041") -> DataFrame:
+    """Customer rows with ids sorting before ``cutoff``, kept exactly as they are."""
+    return customer_master.filter(F.col("customer_id") < F.lit(cutoff)).select(*CUSTOMER_COLUMNS)
+
+
+PURGE_CUSTOMERS_AFTER_SQL = """
+SELECT customer_id, name, email, gender FROM customer_master WHERE customer_id < 'CUST-00041'
+"""
+
+
+def register_customers(existing: DataFrame, batch: DataFrame, order: list[str]) -> DataFrame:
+    """New customers with ids following the largest existing ``CUST-<n>``.
+
+    ``batch`` holds name, email and gender plus the ``order`` columns giving registration
+    order; the i-th registration gets ``CUST-`` and ``max + i`` padded to five digits.
+    """
+    start = existing.select(F.coalesce(F.max(id_number("customer_id", "CUST")), F.lit(0))).scalar()
+    numbered = number_rows(batch, order=order, name="_i")
+    return numbered.select(format_id("CUST", start + F.col("_i"), 5).alias("customer_id"),
+                           "name", "email", "gender")
