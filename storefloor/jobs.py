@@ -25,7 +25,10 @@ from storefloor.operators import floor
 from storefloor.operators import inventory as inv
 from storefloor.operators import offers as off
 from storefloor.operators import sales
-from storefloor.session import work_dir
+from storefloor.plans import demand as dem
+from storefloor.plans import offers as offplan
+from storefloor.plans import segmentation as seg
+from storefloor.session import checkpoint_dir, model_dir, work_dir
 from storefloor.sources import warehouse
 from storefloor.sources.tables import SCHEMAS, Store, table_path
 
@@ -356,6 +359,128 @@ def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.constraint_audit({n: getattr(store, n) for n in names})
 
 
+# --- segments and offers ---------------------------------------------------------------------
+
+def _segments(spark: SparkSession, root: str, model_path: str | None):
+    fact = _fact(Store(spark, root))
+    model = seg.fit_or_load(spark, fact, model_path or model_dir(spark, "segments", root))
+    return model, fact
+
+
+def customer_segmentation(spark: SparkSession, root: str,
+                          model_path: str | None = None) -> DataFrame:
+    """Fit (or reuse) the segmentation and assign every buying customer."""
+    model, fact = _segments(spark, root, model_path)
+    return seg.assignments(model, cust.customer_features(fact))
+
+
+def segment_profiles(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    model, fact = _segments(spark, root, model_path)
+    return seg.segment_profiles(spark, model, cust.customer_features(fact))
+
+
+def customer_profiles(spark: SparkSession, root: str, model_path: str | None = None,
+                      target: str | None = None) -> DataFrame:
+    """Replace the stored profiles table with every buying customer's profile."""
+    model, fact = _segments(spark, root, model_path)
+    path = _write_table(spark, seg.customer_profiles(model, fact), "profiles", target)
+    return spark.read.parquet(path)
+
+
+def segment_overview(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    model, fact = _segments(spark, root, model_path)
+    return seg.segment_overview(seg.customer_profiles(model, fact))
+
+
+def segment_top_products(spark: SparkSession, root: str,
+                         model_path: str | None = None) -> DataFrame:
+    model, fact = _segments(spark, root, model_path)
+    return seg.segment_top_products(fact, seg.customer_profiles(model, fact))
+
+
+# Purchases before this date form the saved segmentation; later ones are the update batch.
+UPDATE_CUTOFF = "2025-07-01"
+
+
+def segment_update(spark: SparkSession, root: str, model_path: str | None = None,
+                   cutoff: str = UPDATE_CUTOFF) -> DataFrame:
+    """Fold the customers of purchases from ``cutoff`` on into the segmentation saved from
+    earlier purchases; save and return the updated centroids."""
+    path = model_path or model_dir(spark, f"segments-before-{cutoff}", root)
+    fact = _fact(Store(spark, root), with_headers=True)
+    early = F.col("timestamp") < F.to_timestamp(F.lit(cutoff))
+    saved = seg.fit_or_load(spark, fact.filter(early), f"{path}/saved")
+    batch = cust.customer_features(fact.filter(~early | F.col("timestamp").isNull()))
+    updated = seg.update_segments(saved, batch)
+    updated.save(spark, f"{path}/updated")
+    return spark.read.parquet(f"{path}/updated/centroids")
+
+
+def personalised_offers(spark: SparkSession, root: str, model_path: str | None = None,
+                        target: str | None = None) -> DataFrame:
+    """Replace the stored recommendations and promotions with this run's offers."""
+    store = Store(spark, root)
+    model, fact = _segments(spark, root, model_path)
+    features = cust.customer_features(fact)
+    profiles = seg.customer_profiles(model, fact)
+    offers = offplan.personalised_offers(profiles, seg.segment_profiles(spark, model, features),
+                                         seg.segment_top_products(fact, profiles),
+                                         store.stock_items, store.products)
+    base = target or work_dir(spark, "offers")
+    offers.write.mode("overwrite").partitionBy("offer_kind").parquet(base)
+    return spark.read.parquet(base).select("offer_kind", "offer_id", "customer_id", "product_id",
+                                           "rank", "weight", "discount_percentage")
+
+
+# --- demand and prices -----------------------------------------------------------------------
+
+def _daily(spark: SparkSession, root: str) -> DataFrame:
+    return daily_demand(spark, root)
+
+
+def demand_model_fit(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Fit (or reuse) the demand model and score every product-day."""
+    checkpoint_dir(spark)
+    daily = _daily(spark, root)
+    model = dem.fit_or_load(daily, model_path or model_dir(spark, "demand", root))
+    return dem.predict(model, daily)
+
+
+# Daily rows before this date train the saved model; later rows are the update batch.
+DEMAND_UPDATE_CUTOFF = "2025-10-01"
+
+
+def demand_model_update(spark: SparkSession, root: str, model_path: str | None = None,
+                        cutoff: str = DEMAND_UPDATE_CUTOFF) -> DataFrame:
+    """Continue boosting the model saved from earlier days on the later days."""
+    checkpoint_dir(spark)
+    path = model_path or model_dir(spark, f"demand-before-{cutoff}", root)
+    daily = _daily(spark, root)
+    early = F.col("date") < F.to_date(F.lit(cutoff))
+    saved = dem.fit_or_load(daily.filter(early), f"{path}/saved")
+    batch = daily.filter(~early)
+    updated = dem.update_demand(saved, batch)
+    updated.save(f"{path}/updated")
+    before = dem.predict(saved, batch, "predicted_before")
+    after = dem.predict(updated, batch, "predicted_after")
+    return before.join(after.select("date", "product_id", "predicted_after"),
+                       ["date", "product_id"])
+
+
+def price_optimisation(spark: SparkSession, root: str, model_path: str | None = None,
+                       target: str | None = None) -> DataFrame:
+    """Choose each product's most profitable grid price and write the repriced catalogue."""
+    checkpoint_dir(spark)
+    store = Store(spark, root)
+    daily = _daily(spark, root)
+    model = dem.fit_or_load(daily, model_path or model_dir(spark, "demand", root))
+    prices = dem.optimise_prices(model, daily, store.products)
+    path = _write_table(spark, prices, "prices", None)
+    prices = spark.read.parquet(path)
+    _write_table(spark, dem.reprice(store.products, prices), "products", target)
+    return prices
+
+
 def main(argv: list[str]) -> None:
     from storefloor.session import build_session
 

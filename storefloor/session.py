@@ -7,6 +7,7 @@ Spark has measured a side below the threshold.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,6 +63,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def model_dir(spark: SparkSession, kind: str, source: str) -> str:
+    """The shared folder where the model of ``kind`` trained on ``source`` is kept.
+
+    The name is stable for a given source folder, so later jobs (and later runs) reuse the
+    saved model instead of fitting it again.
+    """
+    work_dir(spark, "probe")
+    base = spark.conf.get("spark.checkpoint.dir")
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base.rstrip('/')}/models/{kind}-{digest}"
+
+
 def checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder (idempotent)."""
     if spark.sparkContext.getCheckpointDir():
