@@ -385,3 +385,28 @@ def classification_report(pairs: DataFrame, labels: list[str] = EVAL_LABELS) ->
                         acc.alias("recall"), acc.alias("f1"), F.col("n").alias("support"))
     overall = F.when(F.col("outside") > 0, micro).otherwise(accuracy)
     return rows.select(F.inline(F.concat("rows", F.array(macro, weighted, overall))))
+
+
+# --- peaks (batch twin of the streaming detector) ---------------------------------------------
+
+class _PeakScan(KeyState):
+    def __init__(self):
+        from storefloor.streaming.detectors import PeakDetector
+
+        self.detector = PeakDetector()
+
+    def step(self, row) -> list[tuple]:
+        t_us = int(row.ts.value // 1000)
+        fired = self.detector.step(t_us, (row.frustration, row.surprise, row.happiness))
+        return [(row.customer_id, row.session_id, group, row.ts, row.frame_no,
+                 row.dominant_label, mean) for group, mean in fired]
+
+
+def emotion_peaks(samples: DataFrame) -> DataFrame:
+    """Peak events from stored samples, identical to what the streaming detector writes."""
+    from storefloor.streaming.jobs import PEAK_SCHEMA, finish_peaks, scored_samples
+
+    scored = scored_samples(distinct_samples(samples))
+    peaks = scan_sorted(scored, ["customer_id", "session_id"], ["ts", "frame_no"],
+                        _PeakScan, PEAK_SCHEMA)
+    return finish_peaks(peaks)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefloor.functions.scan import KeyState, scan_sorted
+from storefloor.streaming.detectors import Debouncer
 
 # Tokens the recogniser writes when it sees a face it cannot name.
 UNKNOWN = "Unknown"
@@ -98,46 +99,25 @@ def clean_token(identity: F.Column) -> F.Column:
 DEBOUNCE_SECONDS = 0.5
 
 
-class _Debouncer(KeyState):
-    """Emits a token when it differs from the last emitted one or enough time has passed.
+class _ReportScan(KeyState):
+    """Ordered scan of one visit's usable tokens through a ``Debouncer``; yields either the
+    reported sightings or the confirmations."""
 
-    With ``confirm`` set, it also reports the first emitted token equal to the emission
-    before it that ``resolve`` maps to a customer, then ignores the rest of the visit.
-    """
-
-    def __init__(self, gap_us: int, confirm: bool = False, resolve=None):
-        self.gap_us = gap_us
-        self.confirm = confirm
-        self.resolve = resolve or {}
-        self.last_token = None
-        self.last_us = None
-        self.done = False
+    def __init__(self, gap_us: int, confirmations: bool):
+        self.debouncer = Debouncer(gap_us)
+        self.confirmations = confirmations
 
     def step(self, row) -> list[tuple]:
-        token = row.token
-        if self.done or token is None:
-            return []
-        t_us = int(row.ts.value // 1000)
-        if (self.last_token is not None and token == self.last_token
-                and t_us - self.last_us <= self.gap_us):
-            return []
-        previous = self.last_token
-        self.last_token, self.last_us = token, t_us
-        if not self.confirm:
-            return [(row.visit_id, row.frame_no, row.ts, token)]
-        if previous == token and row.customer_id is not None:
-            self.done = True
-            return [(row.visit_id, row.customer_id, row.ts)]
-        return []
+        reported, confirmed = self.debouncer.step(int(row.ts.value // 1000), row.token)
+        if self.confirmations:
+            return [(row.visit_id, row.frame_no, row.ts, row.token)] if confirmed else []
+        return [(row.visit_id, row.frame_no, row.ts, row.token)] if reported else []
 
 
 DEBOUNCED_SCHEMA = T.StructType([
     T.StructField("visit_id", T.StringType()), T.StructField("frame_no", T.LongType()),
     T.StructField("ts", T.TimestampType()), T.StructField("token", T.StringType())])
 
-CONFIRMED_SCHEMA = T.StructType([
-    T.StructField("visit_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("confirmed_at", T.TimestampType())])
 
 
 def frame_tokens(sightings: DataFrame) -> DataFrame:
@@ -150,22 +130,34 @@ def debounced_sightings(sightings: DataFrame, gap_seconds: float = DEBOUNCE_SECO
     """Per visit, the sightings reported after debouncing, in time order."""
     gap = int(round(gap_seconds * 1_000_000))
     tokens = frame_tokens(sightings).filter(F.col("token").isNotNull())
-    return scan_sorted(tokens.withColumn("customer_id", F.lit(None).cast("string")),
-                       ["visit_id"], ["ts", "frame_no"], lambda: _Debouncer(gap),
-                       DEBOUNCED_SCHEMA)
+    return scan_sorted(tokens, ["visit_id"], ["ts", "frame_no"],
+                       lambda: _ReportScan(gap, confirmations=False), DEBOUNCED_SCHEMA)
 
 
-def confirmed_visits(sightings: DataFrame, customers: DataFrame,
-                     gap_seconds: float = DEBOUNCE_SECONDS) -> DataFrame:
-    """Per visit, the first confirmation (two equal reported tokens in a row) whose token
-    resolves to a customer. Tokens are resolved before the scan with a join."""
+def confirmations(sightings: DataFrame, gap_seconds: float = DEBOUNCE_SECONDS) -> DataFrame:
+    """Every confirmation (a report equal to the report before it) of every visit."""
     gap = int(round(gap_seconds * 1_000_000))
     tokens = frame_tokens(sightings).filter(F.col("token").isNotNull())
-    resolved = resolve_tokens(tokens.select("token").distinct(), customers)
-    with_customer = tokens.join(resolved.select("token", "customer_id"), "token", "left")
-    return scan_sorted(with_customer.select("visit_id", "frame_no", "ts", "token", "customer_id"),
-                       ["visit_id"], ["ts", "frame_no"],
-                       lambda: _Debouncer(gap, confirm=True), CONFIRMED_SCHEMA)
+    return scan_sorted(tokens, ["visit_id"], ["ts", "frame_no"],
+                       lambda: _ReportScan(gap, confirmations=True), DEBOUNCED_SCHEMA)
+
+
+def first_resolved(confirmed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per visit, the earliest confirmation whose token resolves to a customer."""
+    resolved = resolve_tokens(confirmed.select("token").distinct(), customers)
+    hits = (confirmed.join(resolved.filter(F.col("customer_id").isNotNull()), "token")
+                     .groupBy("visit_id")
+                     .agg(F.min_by(F.struct("customer_id", "ts"), F.struct("ts", "frame_no"))
+                          .alias("_c")))
+    return hits.select("visit_id", F.col("_c.customer_id").alias("customer_id"),
+                       F.col("_c.ts").alias("confirmed_at"))
+
+
+def confirmed_visits(sightings: DataFrame, customers: DataFrame,
+                     gap_seconds: float = DEBOUNCE_SECONDS) -> DataFrame:
+    """Per visit, the first confirmation whose token resolves to a customer: the moment a
+    shopping session opens."""
+    return first_resolved(confirmations(sightings, gap_seconds), customers)
 
 
 # --- identity resolution ----------------------------------------------------------------------

@@ -70,14 +70,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a store table as a stream of Parquet files named ``<name>*.parquet``.
+                 max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """Read a store table as a stream of the Parquet files in ``source_dir`` matching
+    ``glob`` (default ``<name>*.parquet``).
 
-    New files dropped into ``source_dir`` are picked up as later micro-batches, in the order
-    Spark lists them (modification time).
+    New files dropped into ``source_dir`` are picked up as later micro-batches, oldest first.
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+              .option("pathGlobFilter", glob or f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(source_dir)
