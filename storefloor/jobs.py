@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storefloor.operators import affinity as aff
 from storefloor.operators import audit
 from storefloor.operators import customers as cust
 from storefloor.operators import emotions as emo
@@ -25,7 +26,9 @@ from storefloor.operators import floor
 from storefloor.operators import inventory as inv
 from storefloor.operators import offers as off
 from storefloor.operators import sales
+from storefloor.plans import checkout as chk
 from storefloor.plans import demand as dem
+from storefloor.plans import refresh as refresh_plan
 from storefloor.plans import offers as offplan
 from storefloor.plans import segmentation as seg
 from storefloor.session import checkpoint_dir, model_dir, work_dir
@@ -481,6 +484,42 @@ def price_optimisation(spark: SparkSession, root: str, model_path: str | None =
     return prices
 
 
+# --- checkout and refresh --------------------------------------------------------------------
+
+def batch_checkout(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Check out every cart into the order tables under ``target``; return the sold lines."""
+    store = Store(spark, root)
+    return chk.batch_checkout(spark, store.cart_requests, store.stock_items, store.products,
+                              store.offers, target or work_dir(spark, "checkout"))
+
+
+def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return refresh_plan.full_refresh(spark, root, target)
+
+
+def register_customers(spark: SparkSession, root: str, batch: DataFrame, order: list[str],
+                       target: str | None = None) -> DataFrame:
+    """Give a batch of registrations the next customer ids and append them to the customer
+    table at ``target``; return the new rows."""
+    new = cust.register_customers(Store(spark, root).customer_master, batch, order)
+    path = target or work_dir(spark, "customers")
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def markdown_prices(spark: SparkSession, root: str, markdowns: DataFrame,
+                    target: str | None = None) -> DataFrame:
+    """Write the catalogue with current prices set from ``markdowns`` (product_id, discount)."""
+    repriced = dem.markdown_prices(Store(spark, root).products, markdowns)
+    path = _write_table(spark, repriced, "products", target)
+    return spark.read.parquet(path)
+
+
+def purchase_affinity(spark: SparkSession, root: str, tastes: DataFrame) -> DataFrame:
+    """Product weights per taste signature for the shoppers in ``tastes``."""
+    return aff.signature_affinity(tastes, Store(spark, root).products)
+
+
 def main(argv: list[str]) -> None:
     from storefloor.session import build_session
 
