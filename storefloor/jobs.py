@@ -214,6 +214,12 @@ def emotional_journey(spark: SparkSession, root: str) -> DataFrame:
     return emo.emotional_journey(Store(spark, root).emotion_events)
 
 
+def emotion_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Emotion peak events detected from stored samples (the batch form of the peak
+    stream)."""
+    return emo.emotion_peaks(Store(spark, root).emotion_samples)
+
+
 def group_scores(spark: SparkSession, root: str) -> DataFrame:
     return emo.group_scores(Store(spark, root).emotion_samples)
 
@@ -267,6 +273,12 @@ def approx_product_buyers(spark: SparkSession, root: str) -> DataFrame:
     return floor.approx_product_buyers(store.purchase_lines, store.stock_items)
 
 
+def customer_floor_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Per-customer readings per floor cell from the stored readings (the batch form of
+    the live heatmap stream)."""
+    return floor.customer_cells(Store(spark, root).bag_positions)
+
+
 # --- faces -------------------------------------------------------------------------------------
 
 def largest_face_per_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -299,6 +311,13 @@ def nearest_identity_approx(spark: SparkSession, root: str) -> DataFrame:
     return faces.nearest_identity_approx(Store(spark, root).face_vectors)
 
 
+def confirmed_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Opened shopping sessions from stored sightings (the batch form of the check-in
+    stream)."""
+    store = Store(spark, root)
+    return faces.confirmed_visits(store.face_sightings, store.customer_master)
+
+
 def best_capture_shots(spark: SparkSession, root: str) -> DataFrame:
     return faces.best_capture_shots(Store(spark, root).face_sightings)
 

@@ -360,7 +360,9 @@ def best_capture_shots(sightings: DataFrame, pose_frames: dict[str, int] = POSE_
               .withColumn("_need", F.try_element_at(need, F.col("pose")))
               .filter(F.col("_need").isNotNull()))
     in_time = Window.partitionBy("visit_id", "pose").orderBy("ts", "frame_no")
+    # The literal bound lets Spark cut every group to its first frames before the shuffle.
     first = (usable.withColumn("_i", F.row_number().over(in_time))
+                   .filter(F.col("_i") <= max(pose_frames.values()))
                    .filter(F.col("_i") <= F.col("_need")))
     complete = (first.filter(F.col("_i") == F.col("_need"))
                      .select("visit_id", "pose").distinct())

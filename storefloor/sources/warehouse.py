@@ -109,3 +109,9 @@ def write_version(spark: SparkSession, df: DataFrame, root: str) -> int:
     (df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION)
        .parquet(root))
     return version
+
+
+def append_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """A table with a new batch of rows, aligned by column name; missing columns are null
+    and repeated rows are kept."""
+    return table.unionByName(batch, allowMissingColumns=True)

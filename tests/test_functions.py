@@ -299,3 +299,23 @@ def test_schema_types(spark, small):
     assert dict(df.dtypes)["timestamp"] == "timestamp"
     assert "pass" not in read_table(spark, small, "customer_master").columns
     assert isinstance(df.schema["total_amount"].dataType, T.DoubleType)
+
+
+def test_derived_labels_and_timestamps(spark):
+    from storefloor.functions.labels import (email_from_name, parse_timestamp,
+                                             product_description, product_name)
+
+    df = spark.createDataFrame([("Ana María López", "F", "Coat", "Wool", "All seasons")],
+                               "name string, gender string, category string, fabric string, "
+                               "season string")
+    r = df.select(email_from_name("name").alias("e"),
+                  product_name("gender", "category", "fabric").alias("n"),
+                  product_description("category", "fabric", "season").alias("d")).first()
+    assert r.e == "ana.maría.lópez@mail.example"
+    assert r.n == "Women's Coat Wool"
+    assert r.d == "Coat made of wool. Perfect for all seasons."
+    texts = ["2025-03-01", "2025-03-01 10:11:12", "2025-03-01T10:11:12.123456", "junk", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
+           .select(parse_timestamp("t")).collect()]
+    assert got[0] == dt.datetime(2025, 3, 1) and got[1] == dt.datetime(2025, 3, 1, 10, 11, 12)
+    assert got[2] == dt.datetime(2025, 3, 1, 10, 11, 12, 123456) and got[3:] == [None, None]
