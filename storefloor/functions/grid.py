@@ -6,8 +6,11 @@ Bins are right-closed: a reading exactly on a grid line belongs to the cell belo
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Floor size in metres and cells per side.
 FLOOR_METRES = 10.0
@@ -23,12 +26,26 @@ def floor_bin(v: Column | str, lo: float = 0.0, hi: float = FLOOR_METRES,
     return F.when(c.between(lo, hi), idx)
 
 
+def _densify(size: int):
+    @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+    def densify(keys: pd.Series, values: pd.Series) -> pd.Series:
+        out = []
+        for k, v in zip(keys, values):
+            grid = np.zeros(size * size)
+            grid[np.asarray(k, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
+            out.append(grid.reshape(size, size).tolist())
+        return pd.Series(out)
+    return densify
+
+
 def dense_grid(cells: Column, size: int = CELLS) -> Column:
     """A ``size`` x ``size`` list of lists indexed ``[y][x]`` from an array of
-    ``struct(x_bin, y_bin, points)`` cells; empty cells are 0."""
-    lookup = F.map_from_entries(F.transform(
-        cells, lambda c: F.struct((c["y_bin"] * size + c["x_bin"]).alias("k"),
-                                  c["points"].cast("double").alias("v"))))
-    axis = F.sequence(F.lit(0), F.lit(size - 1))
-    return F.transform(axis, lambda y: F.transform(
-        axis, lambda x: F.coalesce(F.try_element_at(lookup, y * size + x), F.lit(0.0))))
+    ``struct(x_bin, y_bin, points)`` cells; empty cells are 0.
+
+    Counting stays in Spark; only the final scatter of at most ``size * size`` cells into a
+    dense grid runs in an Arrow-batched pandas UDF, which is linear in the grid size
+    (element-wise array lambdas would be interpreted row by row).
+    """
+    keys = F.transform(cells, lambda c: c["y_bin"] * size + c["x_bin"])
+    values = F.transform(cells, lambda c: c["points"].cast("double"))
+    return _densify(size)(keys, values)

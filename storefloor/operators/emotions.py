@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefloor.functions.cleaning import clean_label
-from storefloor.functions.emotions import (GROUPS, clip, dominant_label, group_score,
-                                           json_number, label_group)
+from storefloor.functions.emotions import (GROUP_MEMBERS, GROUPS, clip, dominant_label,
+                                           group_score, json_number, label_group)
 from storefloor.functions.ranking import top_k
 from storefloor.functions.scan import KeyState, scan_sorted
 
@@ -121,10 +121,22 @@ JOURNEY_EMOTIONS = [("Frustration", "frustration"), ("Happiness", "happiness"),
                     ("Surprise", "surprise"), ("Neutral", "neutral")]
 
 
-def emotional_journey(events: DataFrame) -> DataFrame:
-    """Four rows per event with the value stored under each group key of its JSON scores."""
-    rows = F.array(*[F.struct(F.lit(name).alias("emotion"),
-                              json_number(F.col("emotions"), key).alias("value"))
+def emotional_journey(events: DataFrame, translate_raw: bool = False) -> DataFrame:
+    """Four rows per event with the value stored under each group key of its JSON scores.
+
+    Live events store raw labels (angry, happy, ...), which the plain reading leaves at 0;
+    ``translate_raw`` adds the raw labels of each group to its value, so both ways of
+    storing scores read the same.
+    """
+    def value(key: str):
+        v = json_number(F.col("emotions"), key)
+        if translate_raw:
+            for raw in GROUP_MEMBERS.get(key, []):
+                if raw != key:
+                    v = v + json_number(F.col("emotions"), raw)
+        return v
+
+    rows = F.array(*[F.struct(F.lit(name).alias("emotion"), value(key).alias("value"))
                      for name, key in JOURNEY_EMOTIONS])
     return events.select("emotion_id", "customer_id", "session_id", "timestamp", F.inline(rows))
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -246,6 +249,9 @@ FROM t LEFT JOIN i ON t.token = i.token LEFT JOIN n ON t.token = n.token
 MATCH_CUTOFF = 0.6
 # Gallery vectors per block in the exact search.
 GALLERY_BLOCK = 4096
+# Largest gallery (vectors) sent whole to every task in the exact search: 200k x 64 doubles
+# is about 100 MB; larger galleries are searched block by block through a join.
+MAX_BROADCAST_GALLERY = 200_000
 
 
 def _unit(col: str) -> F.Column:
@@ -256,22 +262,75 @@ def _unit(col: str) -> F.Column:
 
 
 def nearest_identity(vectors: DataFrame, cutoff: float = MATCH_CUTOFF,
-                     block: int = GALLERY_BLOCK) -> DataFrame:
+                     block: int = GALLERY_BLOCK,
+                     max_broadcast: int = MAX_BROADCAST_GALLERY) -> DataFrame:
     """Exact nearest gallery vector by cosine distance for every probe.
 
-    The gallery is cut into blocks of ``block`` vectors; every probe meets every block
-    through an equi-join on a block number (probes are replicated once per block), and the
-    per-block winners are reduced with a partial ``min_by``. The work is all pairs, as an
-    exact search must be, but no side is broadcast unchecked and memory stays per row.
+    A gallery of at most ``max_broadcast`` vectors (checked with a count) is sent once to
+    every task and probes are scored with matrix products in Arrow batches. A larger
+    gallery is cut into blocks of ``block`` vectors; every probe meets every block through
+    an equi-join on a block number and the per-block winners are reduced with a partial
+    ``min_by``. The work is all pairs either way, as an exact search must be.
     """
-    gallery = (vectors.filter(F.col("role") == "gallery")
-                      .select(F.col("vector_id").alias("g_id"), F.col("identity").alias("g_identity"),
-                              _unit("embedding").alias("g_vec")))
-    probes = (vectors.filter(F.col("role") == "probe")
-                     .select(F.col("vector_id").alias("probe_id"), _unit("embedding").alias("p_vec")))
-    blocks = gallery.select(F.coalesce(F.max("g_id"), F.lit(0)) - F.coalesce(F.min("g_id"), F.lit(0)))
+    gallery = vectors.filter(F.col("role") == "gallery")
+    probes = vectors.filter(F.col("role") == "probe")
+    if gallery.count() <= max_broadcast:
+        return _nearest_broadcast(gallery, probes, cutoff)
+    return _nearest_blocked(gallery, probes, cutoff, block)
+
+
+NEAREST_SCHEMA = T.StructType([
+    T.StructField("probe_id", T.LongType()), T.StructField("matched_vector_id", T.LongType()),
+    T.StructField("identity", T.StringType()), T.StructField("distance", T.DoubleType())])
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(norms == 0, 1.0, norms)
+
+
+def _nearest_broadcast(gallery: DataFrame, probes: DataFrame, cutoff: float) -> DataFrame:
+    rows = gallery.select("vector_id", "identity", "embedding").orderBy("vector_id").collect()
+    ids = np.array([r.vector_id for r in rows], dtype=np.int64)
+    names = [r.identity for r in rows]
+    matrix = _unit_rows(np.array([r.embedding for r in rows], dtype=np.float64)) if rows else None
+    shared = probes.sparkSession.sparkContext.broadcast((ids, names, matrix))
+
+    def score(batches):
+        g_ids, g_names, g = shared.value
+        for pdf in batches:
+            n = len(pdf)
+            best_d = np.full(n, np.inf)
+            best_i = np.full(n, -1, dtype=np.int64)
+            if g is not None and n:
+                p = _unit_rows(np.stack(pdf["embedding"].map(
+                    lambda e: np.asarray(e, dtype=np.float64)).to_list()))
+                for lo in range(0, len(g_ids), GALLERY_BLOCK):
+                    d = 1.0 - p @ g[lo:lo + GALLERY_BLOCK].T
+                    j = np.argmin(d, axis=1)
+                    dj = d[np.arange(n), j]
+                    better = dj < best_d
+                    best_d[better], best_i[better] = dj[better], j[better] + lo
+            found = best_i >= 0
+            match = found & (best_d <= cutoff)
+            yield pd.DataFrame({
+                "probe_id": pdf["vector_id"].astype("int64"),
+                "matched_vector_id": pd.array(
+                    [int(g_ids[i]) if m else None for i, m in zip(best_i, match)], dtype="Int64"),
+                "identity": [g_names[i] if m else UNKNOWN for i, m in zip(best_i, match)],
+                "distance": np.where(found, best_d, np.nan)})
+
+    return probes.select("vector_id", "embedding").mapInPandas(score, NEAREST_SCHEMA)
+
+
+def _nearest_blocked(gallery: DataFrame, probes: DataFrame, cutoff: float,
+                     block: int) -> DataFrame:
+    gallery = gallery.select(F.col("vector_id").alias("g_id"), F.col("identity").alias("g_identity"),
+                             _unit("embedding").alias("g_vec"))
+    probes = probes.select(F.col("vector_id").alias("probe_id"), _unit("embedding").alias("p_vec"))
     lo = gallery.select(F.coalesce(F.min("g_id"), F.lit(0))).scalar()
-    span = blocks.scalar()
+    span = gallery.select(F.coalesce(F.max("g_id"), F.lit(0))
+                          - F.coalesce(F.min("g_id"), F.lit(0))).scalar()
     gallery = gallery.withColumn("_b", F.floor((F.col("g_id") - lo) / block))
     replicated = probes.withColumn(
         "_b", F.explode(F.sequence(F.lit(0), F.floor(span / block).cast("bigint"))))

@@ -82,14 +82,29 @@ FROM m
 """
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each customer's newest stored heatmap (by ``snapshot_at``)."""
+def latest_snapshots(snapshots: DataFrame, earliest: bool = False) -> DataFrame:
+    """Each customer's newest stored heatmap (by ``snapshot_at``), or the oldest one."""
+    pick = F.min_by if earliest else F.max_by
     return (snapshots.groupBy("customer_id")
-                     .agg(F.max_by(F.struct("is_global", "heatmap", "points"), "snapshot_at")
+                     .agg(pick(F.struct("is_global", "heatmap", "points"), "snapshot_at")
                           .alias("_s"))
                      .select("customer_id", "_s.is_global", "_s.heatmap", "_s.points"))
 
 
+def grid_cells(heatmaps: DataFrame) -> DataFrame:
+    """Back from dense grids to one row per non-empty cell: customer_id, x_bin, y_bin,
+    points."""
+    rows = heatmaps.select("customer_id", F.posexplode("heatmap").alias("y_bin", "_row"))
+    cells = rows.select("customer_id", "y_bin", F.posexplode("_row").alias("x_bin", "points"))
+    return (cells.filter(F.col("points") != 0)
+                 .select("customer_id", "x_bin", "y_bin", F.col("points").cast("bigint")))
+
+
+def heatmap_json(heatmap: F.Column) -> F.Column:
+    """A grid as JSON text (``[[...], ...]``), the stored snapshot format."""
+    return F.to_json(heatmap)
+
+
 def customers_with_activity(positions: DataFrame, events: DataFrame) -> DataFrame:
     """Customers seen on the floor or at the mirror, with distinct visits in each source."""
     seen = (positions.select("customer_id", "session_id", F.lit("floor").alias("_src"))

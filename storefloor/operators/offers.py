@@ -48,14 +48,19 @@ WHERE o.customer_id IN ('CUST-00001')
 """
 
 
-def promoted_catalogue(offers: DataFrame, products: DataFrame) -> DataFrame:
-    """Promotions of catalogue products with the discounted price ``price * (1 - d)``."""
+def promoted_catalogue(offers: DataFrame, products: DataFrame,
+                       price_times_discount: bool = False) -> DataFrame:
+    """Promotions of catalogue products with the discounted price ``price * (1 - d)``.
+
+    ``price_times_discount`` reproduces the older screen formula ``price * d`` (which makes
+    a 0 discount free) for comparison with historical reports.
+    """
     promos = offers.filter(F.col("offer_kind") == "promotion")
+    d = F.col("discount_percentage")
+    price = F.col("current_price") * (d if price_times_discount else (1 - d))
     return (promos.join(products.select("product_id", "name", "current_price"), "product_id")
                   .select("offer_id", "customer_id", "product_id", "name", "current_price",
-                          "discount_percentage",
-                          (F.col("current_price") * (1 - F.col("discount_percentage")))
-                          .alias("discount_price")))
+                          "discount_percentage", price.alias("discount_price")))
 
 
 PROMOTED_CATALOGUE_SQL = """

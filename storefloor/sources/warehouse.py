@@ -115,3 +115,12 @@ def append_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
     """A table with a new batch of rows, aligned by column name; missing columns are null
     and repeated rows are kept."""
     return table.unionByName(batch, allowMissingColumns=True)
+
+
+# How a table write treats an existing table: replace it, add to it, or refuse.
+SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+
+
+def save_table(df: DataFrame, path: str, if_exists: str = "replace") -> None:
+    """Write ``df`` as the table at ``path``; ``if_exists`` is replace, append or fail."""
+    df.write.mode(SAVE_MODES[if_exists]).parquet(path)

@@ -319,3 +319,49 @@ def test_derived_labels_and_timestamps(spark):
            .select(parse_timestamp("t")).collect()]
     assert got[0] == dt.datetime(2025, 3, 1) and got[1] == dt.datetime(2025, 3, 1, 10, 11, 12)
     assert got[2] == dt.datetime(2025, 3, 1, 10, 11, 12, 123456) and got[3:] == [None, None]
+
+
+def test_heatmap_grid_round_trip(spark, small):
+    from storefloor.operators import floor as fl
+
+    positions = spark.read.parquet(f"{small}/bag_positions.parquet")
+    maps = fl.heatmaps(positions).filter("NOT is_global")
+    back = sorted(tuple(r) for r in fl.grid_cells(maps).collect())
+    want = sorted(tuple(r) for r in fl.customer_cells(positions)
+                  .select("customer_id", "x_bin", "y_bin", "points").collect())
+    assert back == want
+    store = fl.heatmaps(positions).filter("is_global").first()
+    total = [[0.0] * 20 for _ in range(20)]
+    for r in maps.collect():
+        for y in range(20):
+            for x in range(20):
+                total[y][x] += r.heatmap[y][x]
+    assert total == store.heatmap
+
+
+def test_promotion_price_formulas(spark):
+    from storefloor.operators.offers import promoted_catalogue
+
+    offers = spark.createDataFrame([("promotion", 1, "C", "P", None, 0.25)],
+                                   "offer_kind string, offer_id long, customer_id string, "
+                                   "product_id string, weight double, discount_percentage double")
+    products = spark.createDataFrame([("P", "n", 100.0)],
+                                     "product_id string, name string, current_price double")
+    assert promoted_catalogue(offers, products).first().discount_price == 75.0
+    assert promoted_catalogue(offers, products, True).first().discount_price == 25.0
+
+
+def test_journey_can_translate_raw_labels(spark):
+    # Made-up stored events in the two score dialects.
+    events = spark.createDataFrame(
+        [(1, "C", "S", '{"angry": 10, "sad": 5, "happy": 70, "surprise": 15}',
+          dt.datetime(2025, 1, 1)),
+         (2, "C", "S", '{"frustration": 0.5, "happiness": 0.2, "surprise": 0.1, "neutral": 0.2}',
+          dt.datetime(2025, 1, 1))],
+        "emotion_id long, customer_id string, session_id string, emotions string, timestamp timestamp")
+    plain = {(r.emotion_id, r.emotion): r.value for r in emo.emotional_journey(events).collect()}
+    assert plain[(1, "Frustration")] == 0.0 and plain[(1, "Surprise")] == 15.0
+    raw = {(r.emotion_id, r.emotion): r.value
+           for r in emo.emotional_journey(events, translate_raw=True).collect()}
+    assert raw[(1, "Frustration")] == 15.0 and raw[(1, "Happiness")] == 70.0
+    assert raw[(2, "Frustration")] == 0.5 and raw[(2, "Neutral")] == 0.2
