@@ -108,28 +108,29 @@ def size_eligible_products(spark: SparkSession, root: str) -> DataFrame:
     return inv.size_eligible_products(Store(spark, root).stock_items)
 
 
-def _write_table(spark: SparkSession, df: DataFrame, name: str, target: str | None,
-                 mode: str = "overwrite") -> str:
-    """Write ``df`` to ``target`` (default: a new folder under the shared checkpoint folder)."""
+def _write_table(spark: SparkSession, df: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``target`` (default: a new folder
+    under the shared checkpoint folder) and return that version; older versions stay
+    readable and nothing is deleted."""
     path = target or work_dir(spark, name)
-    df.write.mode(mode).parquet(path)
-    return path
+    warehouse.write_version(spark, df, path)
+    return warehouse.current_version(spark, path)
 
 
 def mark_sold(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the stock table with sold items marked; return (item_id, status) of it."""
     store = Store(spark, root)
-    path = _write_table(spark, inv.mark_sold(store.stock_items, store.purchase_lines),
-                        "stock_items", target)
-    return spark.read.parquet(path).select("item_id", "status")
+    written = _write_table(spark, inv.mark_sold(store.stock_items, store.purchase_lines),
+                           "stock_items", target)
+    return written.select("item_id", "status")
 
 
 def try_on_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the stock table with try-ons added; return (item_id, times_tried) of it."""
     store = Store(spark, root)
-    path = _write_table(spark, inv.add_try_ons(store.stock_items, store.cart_requests),
-                        "stock_items", target)
-    return spark.read.parquet(path).select("item_id", "times_tried")
+    written = _write_table(spark, inv.add_try_ons(store.stock_items, store.cart_requests),
+                           "stock_items", target)
+    return written.select("item_id", "times_tried")
 
 
 def stock_allocation(spark: SparkSession, root: str) -> DataFrame:
@@ -330,7 +331,7 @@ def warehouse_load(spark: SparkSession, root: str, target: str | None = None,
     out = target or work_dir(spark, "warehouse")
     written = warehouse.load_warehouse(spark, table_path(root, "customer_master"),
                                        table_path(root, "products"), out, fmt)
-    return spark.read.parquet(written.get("customers", f"{out}/customers"))
+    return warehouse.current_version(spark, written.get("customers", f"{out}/customers"))
 
 
 def customer_csv_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -405,8 +406,7 @@ def customer_profiles(spark: SparkSession, root: str, model_path: str | None = N
                       target: str | None = None) -> DataFrame:
     """Replace the stored profiles table with every buying customer's profile."""
     model, fact = _segments(spark, root, model_path)
-    path = _write_table(spark, seg.customer_profiles(model, fact), "profiles", target)
-    return spark.read.parquet(path)
+    return _write_table(spark, seg.customer_profiles(model, fact), "profiles", target)
 
 
 def segment_overview(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
@@ -434,8 +434,9 @@ def segment_update(spark: SparkSession, root: str, model_path: str | None = None
     saved = seg.fit_or_load(spark, fact.filter(early), f"{path}/saved")
     batch = cust.customer_features(fact.filter(~early | F.col("timestamp").isNull()))
     updated = seg.update_segments(saved, batch)
-    updated.save(spark, f"{path}/updated")
-    return spark.read.parquet(f"{path}/updated/centroids")
+    out = work_dir(spark, "segments-updated")
+    updated.save(spark, out)
+    return spark.read.parquet(f"{out}/centroids")
 
 
 def personalised_offers(spark: SparkSession, root: str, model_path: str | None = None,
@@ -448,10 +449,9 @@ def personalised_offers(spark: SparkSession, root: str, model_path: str | None =
     offers = offplan.personalised_offers(profiles, seg.segment_profiles(spark, model, features),
                                          seg.segment_top_products(fact, profiles),
                                          store.stock_items, store.products)
-    base = target or work_dir(spark, "offers")
-    offers.write.mode("overwrite").partitionBy("offer_kind").parquet(base)
-    return spark.read.parquet(base).select("offer_kind", "offer_id", "customer_id", "product_id",
-                                           "rank", "weight", "discount_percentage")
+    written = _write_table(spark, offers, "offers", target)
+    return written.select("offer_kind", "offer_id", "customer_id", "product_id", "rank",
+                          "weight", "discount_percentage")
 
 
 # --- demand and prices -----------------------------------------------------------------------
@@ -482,7 +482,7 @@ def demand_model_update(spark: SparkSession, root: str, model_path: str | None =
     saved = dem.fit_or_load(daily.filter(early), f"{path}/saved")
     batch = daily.filter(~early)
     updated = dem.update_demand(saved, batch)
-    updated.save(f"{path}/updated")
+    updated.save(work_dir(spark, "demand-updated"))
     before = dem.predict(saved, batch, "predicted_before")
     after = dem.predict(updated, batch, "predicted_after")
     return before.join(after.select("date", "product_id", "predicted_after"),
@@ -496,9 +496,7 @@ def price_optimisation(spark: SparkSession, root: str, model_path: str | None =
     store = Store(spark, root)
     daily = _daily(spark, root)
     model = dem.fit_or_load(daily, model_path or model_dir(spark, "demand", root))
-    prices = dem.optimise_prices(model, daily, store.products)
-    path = _write_table(spark, prices, "prices", None)
-    prices = spark.read.parquet(path)
+    prices = _write_table(spark, dem.optimise_prices(model, daily, store.products), "prices", None)
     _write_table(spark, dem.reprice(store.products, prices), "products", target)
     return prices
 
@@ -530,8 +528,7 @@ def markdown_prices(spark: SparkSession, root: str, markdowns: DataFrame,
                     target: str | None = None) -> DataFrame:
     """Write the catalogue with current prices set from ``markdowns`` (product_id, discount)."""
     repriced = dem.markdown_prices(Store(spark, root).products, markdowns)
-    path = _write_table(spark, repriced, "products", target)
-    return spark.read.parquet(path)
+    return _write_table(spark, repriced, "products", target)
 
 
 def purchase_affinity(spark: SparkSession, root: str, tastes: DataFrame) -> DataFrame:
@@ -544,7 +541,7 @@ def main(argv: list[str]) -> None:
 
     name, root, out = argv[0], argv[1], argv[2]
     spark = build_session(f"storefloor-{name}")
-    globals()[name](spark, root).write.mode("overwrite").parquet(out)
+    globals()[name](spark, root).write.mode("errorifexists").parquet(out)
 
 
 if __name__ == "__main__":

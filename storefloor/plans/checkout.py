@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from storefloor.operators.inventory import STOCK_ALLOCATION_SQL, add_requests, allocate_stock
 from storefloor.operators.offers import ATTRIBUTED_REQUESTS_SQL, attribute_offers
+from storefloor.session import work_dir
 from storefloor.sources import warehouse
 
 LINE_COLUMNS = ["cart_id", "line_no", "purchase_id", "item_id", "customer_id", "unit_price",
@@ -92,8 +93,8 @@ def batch_checkout(spark: SparkSession, cart_requests: DataFrame, items: DataFra
     """
     base = target.rstrip("/")
     lines = checkout_lines(cart_requests, items, products, offers)
-    staged = f"{base}/staging"
-    lines.write.mode("overwrite").parquet(staged)
+    staged = work_dir(spark, "checkout-lines")
+    lines.write.mode("errorifexists").parquet(staged)
     lines = spark.read.parquet(staged)
     _append_new(spark, headers(lines), f"{base}/purchases", ["purchase_id"])
     _append_new(spark, lines.drop("session_id", "ts", "cart_id", "line_no"),

@@ -72,7 +72,7 @@ def fit_or_load(daily: DataFrame, path: str, rounds: int = ROUNDS):
     except Exception:
         # Nothing saved at ``path`` yet.
         model = fit_demand(daily, rounds)
-        model.write().overwrite().save(path)
+        model.write().save(path)
         return model
 
 
@@ -97,8 +97,8 @@ class BoostedUpdate:
         return after.withColumn("prediction", F.col("_before") + F.col("prediction"))
 
     def save(self, path: str) -> None:
-        self.base.write().overwrite().save(f"{path.rstrip('/')}/base")
-        self.residual.write().overwrite().save(f"{path.rstrip('/')}/residual")
+        self.base.write().save(f"{path.rstrip('/')}/base")
+        self.residual.write().save(f"{path.rstrip('/')}/residual")
 
 
 def update_demand(model, batch: DataFrame, rounds: int = UPDATE_ROUNDS,

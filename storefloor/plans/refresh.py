@@ -3,8 +3,8 @@
 The sales fact is built once and written to the shared folder, so the segment fit, the
 profiles, the offers and the demand model all read the same materialised rows instead of
 re-joining the history (and a lost executor does not send the work back to the raw scans).
-Profiles, offers and the repriced catalogue replace their tables; heatmap snapshots are
-appended.
+Profiles, offers and the repriced catalogue become new versions of their tables (readers
+switch to them, nothing is deleted); heatmap snapshots are appended.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from storefloor.plans import offers as offplan
 from storefloor.plans import segmentation as seg
 from storefloor.session import checkpoint_dir, model_dir, work_dir
 from storefloor.sources.tables import Store
+from storefloor.sources.warehouse import current_version, write_version
 
 
 def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -27,33 +28,33 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> D
     checkpoint_dir(spark)
     out = (target or work_dir(spark, "refresh")).rstrip("/")
     store = Store(spark, root)
-    fact_path = f"{out}/sales_fact"
+    fact_path = work_dir(spark, "sales-fact")
     sales.sales_fact(store.purchase_lines, store.stock_items, store.products,
-                     store.purchases).write.mode("overwrite").parquet(fact_path)
+                     store.purchases).write.mode("errorifexists").parquet(fact_path)
     fact = spark.read.parquet(fact_path)
 
     model = seg.fit_or_load(spark, fact, model_dir(spark, "segments", root))
     features = cust.customer_features(fact)
-    seg.customer_profiles(model, fact).write.mode("overwrite").parquet(f"{out}/profiles")
-    profiles = spark.read.parquet(f"{out}/profiles")
+    write_version(spark, seg.customer_profiles(model, fact), f"{out}/profiles")
+    profiles = current_version(spark, f"{out}/profiles")
     segments = seg.segment_profiles(spark, model, features)
     top = seg.segment_top_products(fact, profiles)
     offers = offplan.personalised_offers(profiles, segments, top, store.stock_items,
                                          store.products)
-    offers.write.mode("overwrite").partitionBy("offer_kind").parquet(f"{out}/offers")
+    write_version(spark, offers, f"{out}/offers")
 
     daily = sales.daily_demand(fact)
     demand_model = dem.fit_or_load(daily, model_dir(spark, "demand", root))
     prices = dem.optimise_prices(demand_model, daily, store.products)
-    dem.reprice(store.products, prices).write.mode("overwrite").parquet(f"{out}/products")
+    write_version(spark, dem.reprice(store.products, prices), f"{out}/products")
 
     (floor.heatmaps(store.bag_positions).withColumn("snapshot_at", F.current_timestamp())
           .write.mode("append").parquet(f"{out}/heatmaps"))
 
-    tables = ["profiles", "offers", "products", "heatmaps"]
-    counts = [spark.read.parquet(f"{out}/{t}").select(F.lit(t).alias("table_name"),
-                                                       F.count(F.lit(1)).alias("rows"))
-              for t in tables]
+    tables = {t: current_version(spark, f"{out}/{t}") for t in ("profiles", "offers", "products")}
+    tables["heatmaps"] = spark.read.parquet(f"{out}/heatmaps")
+    counts = [df.select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+              for t, df in tables.items()]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -54,13 +54,13 @@ class Segmentation:
         p = path.rstrip("/")
         spark.createDataFrame(list(zip(self.features, self.means, self.stds)),
                               "feature string, mean double, std double") \
-             .write.mode("overwrite").parquet(f"{p}/scaler")
+             .write.mode("errorifexists").parquet(f"{p}/scaler")
         spark.createDataFrame(self.vocabulary, "feature string, attribute string, value string") \
-             .write.mode("overwrite").parquet(f"{p}/vocabulary")
+             .write.mode("errorifexists").parquet(f"{p}/vocabulary")
         rows = [(c, f, float(v), int(self.members[c]))
                 for c, centre in enumerate(self.centroids) for f, v in zip(self.features, centre)]
         spark.createDataFrame(rows, "cluster bigint, feature string, centroid double, members bigint") \
-             .write.mode("overwrite").parquet(f"{p}/centroids")
+             .write.mode("errorifexists").parquet(f"{p}/centroids")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Segmentation | None:

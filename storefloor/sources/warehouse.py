@@ -56,26 +56,28 @@ def load_warehouse(spark: SparkSession, customer_source: str, product_source: st
                    target_root: str, fmt: str = "csv") -> dict[str, str]:
     """Load customers and products into typed tables under ``target_root``.
 
-    A missing source is skipped and its previous table stays as it was. Returns the table
-    folders written.
+    Each load is a new version of its table (see ``write_version``), so it replaces the
+    previous one for readers without deleting it. A missing source is skipped and its
+    previous table stays current. Returns the table folders written.
     """
     written = {}
     customers = read_source(spark, customer_source, "customer_master", fmt)
     if customers is not None:
         path = f"{target_root.rstrip('/')}/customers"
-        typed_customers(customers).write.mode("overwrite").parquet(path)
+        write_version(spark, typed_customers(customers), path)
         written["customers"] = path
     products = read_source(spark, product_source, "products", fmt)
     if products is not None:
         path = f"{target_root.rstrip('/')}/products"
-        products.write.mode("overwrite").parquet(path)
+        write_version(spark, products, path)
         written["products"] = path
     return written
 
 
 def write_delimited(df: DataFrame, path: str) -> None:
-    """Write ``df`` in the store's delimited dialect (one file per partition)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` in the store's delimited dialect (one file per partition) to a new
+    folder; an existing folder is never overwritten."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -117,10 +119,17 @@ def append_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
     return table.unionByName(batch, allowMissingColumns=True)
 
 
-# How a table write treats an existing table: replace it, add to it, or refuse.
-SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+def save_table(spark: SparkSession, df: DataFrame, root: str, if_exists: str = "replace") -> None:
+    """Write ``df`` as the versioned table at ``root``.
 
-
-def save_table(df: DataFrame, path: str, if_exists: str = "replace") -> None:
-    """Write ``df`` as the table at ``path``; ``if_exists`` is replace, append or fail."""
-    df.write.mode(SAVE_MODES[if_exists]).parquet(path)
+    ``replace`` makes it a new version; ``append`` adds its rows to the current version;
+    ``fail`` refuses when the table exists. Nothing is ever deleted.
+    """
+    current = next_version(spark, root) - 1
+    if if_exists == "fail" and current > 0:
+        raise FileExistsError(root)
+    if if_exists == "append" and current > 0:
+        (df.withColumn(VERSION, F.lit(current)).write.mode("append").partitionBy(VERSION)
+           .parquet(root))
+        return
+    write_version(spark, df, root)

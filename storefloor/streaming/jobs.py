@@ -1,9 +1,11 @@
 """Structured Streaming jobs: live floor heatmaps, emotion peaks and mirror check-ins.
 
-Each job reads a folder of Parquet files as a stream with a declared schema, keeps its state
-in the checkpoint folder it is given, and writes every micro-batch to its own ``batch=<id>``
-folder (overwritten if the batch is replayed after a failure), so a restart from the
-checkpoint never writes anything twice.
+Each job reads a folder of Parquet files as a stream with a declared schema and keeps its
+state in the checkpoint folder it is given. Append-only results (peak events, check-in
+confirmations) go to Spark's Parquet file sink, whose commit log makes a restart from the
+checkpoint write nothing twice. The heatmap change log is written per micro-batch with the
+batch id; a replayed batch repeats identical rows, which the reader's latest-per-cell pick
+ignores. Nothing is ever deleted.
 
 Rules that depend on order buffer their rows in state until the watermark has passed them,
 then apply them in event-time order: late rows are placed by their time, not by arrival.
@@ -33,15 +35,17 @@ DEFAULT_LATENESS = "30 minutes"
 
 def _batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(path)
     return write
 
 
 def _run(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
-         available_now: bool = True, process=None):
-    writer = (df.writeStream.outputMode(output_mode)
-                .foreachBatch(process or _batch_writer(path))
-                .option("checkpointLocation", checkpoint))
+         available_now: bool = True, file_sink: bool = False):
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if file_sink:
+        writer = writer.format("parquet").option("path", path)
+    else:
+        writer = writer.foreachBatch(_batch_writer(path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -168,11 +172,12 @@ def emotion_peak_stream(spark: SparkSession, source_dir: str, events_path: str,
     scored = scored_samples(samples.withWatermark("ts", lateness))
     peaks = scored.groupBy("customer_id", "session_id").applyInPandasWithState(
         _peak_state, PEAK_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return _run(finish_peaks(peaks), events_path, checkpoint, "append", available_now)
+    return _run(finish_peaks(peaks), events_path, checkpoint, "append", available_now,
+                file_sink=True)
 
 
 def peak_events(spark: SparkSession, events_path: str) -> DataFrame:
-    return spark.read.parquet(events_path).drop("batch")
+    return spark.read.parquet(events_path)
 
 
 # --- mirror check-ins -------------------------------------------------------------------------
@@ -217,17 +222,17 @@ def _confirm_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
         yield frame
 
 
-def identity_confirmation_stream(spark: SparkSession, source_dir: str, customers: DataFrame,
-                                 sessions_path: str, checkpoint: str,
-                                 lateness: str = DEFAULT_LATENESS, glob: str = "*.parquet",
+def identity_confirmation_stream(spark: SparkSession, source_dir: str, confirmations_path: str,
+                                 checkpoint: str, lateness: str = DEFAULT_LATENESS,
+                                 glob: str = "*.parquet",
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True):
-    """Confirm who is at the mirror from face sightings and record an opened session for
-    every confirmation whose token resolves to a customer.
+    """Confirm who is at the mirror from face sightings.
 
-    The per-visit state (debouncing over the largest face of each frame) emits every
-    confirmation; each micro-batch then resolves its tokens against the customer table and
-    appends the resolving ones. ``opened_sessions`` keeps the first per visit, which ends it.
+    The per-visit state (debouncing over the largest face of each frame) appends every
+    confirmation to ``confirmations_path``; ``opened_sessions`` resolves their tokens
+    against the customer table and keeps, per visit, the first one that resolves, which
+    opens the shopping session and ends the visit's search.
     """
     sightings = stream_table(spark, source_dir, "face_sightings", max_files_per_trigger, glob)
     rows = sightings.select("visit_id", "frame_no", "ts", "box_no",
@@ -236,20 +241,12 @@ def identity_confirmation_stream(spark: SparkSession, source_dir: str, customers
     confirmed = (rows.withWatermark("ts", lateness).groupBy("visit_id")
                      .applyInPandasWithState(_confirm_state, CONFIRMATION_SCHEMA, _STATE,
                                              "append", GroupStateTimeout.EventTimeTimeout))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        resolved = faces.resolve_tokens(batch.select("token").distinct(), customers)
-        opened = (batch.join(resolved.filter(F.col("customer_id").isNotNull()), "token")
-                       .select("visit_id", "customer_id", F.col("ts").alias("confirmed_at"),
-                               "frame_no"))
-        opened.write.mode("overwrite").parquet(f"{sessions_path.rstrip('/')}/batch={batch_id}")
-
-    return _run(confirmed, sessions_path, checkpoint, "append", available_now, process)
+    return _run(confirmed, confirmations_path, checkpoint, "append", available_now,
+                file_sink=True)
 
 
-def opened_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
-    """One opened session per confirmed visit: its first resolving confirmation."""
-    log = spark.read.parquet(sessions_path)
-    first = F.min_by(F.struct("customer_id", "confirmed_at"), F.struct("confirmed_at", "frame_no"))
-    return (log.groupBy("visit_id").agg(first.alias("_s"))
-               .select("visit_id", "_s.customer_id", "_s.confirmed_at"))
+def opened_sessions(spark: SparkSession, confirmations_path: str,
+                    customers: DataFrame) -> DataFrame:
+    """One opened session per confirmed visit: its first confirmation whose token resolves
+    to a customer."""
+    return faces.first_resolved(spark.read.parquet(confirmations_path), customers)

@@ -28,11 +28,11 @@ def _chunks(spark, root, table, n=4):
     return out, df.drop("_o")
 
 
-def _beats(spark, df, time_col, values):
+def _beats(spark, df, time_col, values, after_days=0):
     # Made-up closing rows that only move the watermark forward.
     last = df.select(F.max(time_col)).first()[0]
-    return [spark.createDataFrame([{**values, time_col: last + dt.timedelta(days=d)}], df.schema)
-            for d in (1, 2)]
+    return [spark.createDataFrame([{**values, time_col: last + dt.timedelta(days=after_days + d)}],
+                                  df.schema) for d in (1, 2)]
 
 
 def _feed(parts, src):
@@ -72,16 +72,18 @@ def test_confirmation_stream_survives_restart(spark, small, tmp_path):
     beats = _beats(spark, whole, "ts", {"camera_id": "beat", "visit_id": "beat", "frame_no": 30,
                                         "box_no": 0, "x1": 0, "y1": 0, "x2": 1, "y2": 1,
                                         "frame_width": 640, "frame_height": 480,
-                                        "pose": "frontal", "sharpness": 0.0, "identity": None})
+                                        "pose": "frontal", "sharpness": 0.0, "identity": None},
+                   after_days=366)
     store = Store(spark, small)
     src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    # Stored sightings come visit by visit in no time order, so the replay allows a year.
     _feed(parts[:2], src)
-    live.identity_confirmation_stream(spark, src, store.customer_master, out, ck,
+    live.identity_confirmation_stream(spark, src, out, ck, lateness="366 days",
                                       max_files_per_trigger=1)
     _feed(parts[2:] + beats, src)
-    live.identity_confirmation_stream(spark, src, store.customer_master, out, ck,
+    live.identity_confirmation_stream(spark, src, out, ck, lateness="366 days",
                                       max_files_per_trigger=1)
-    _same(live.opened_sessions(spark, out),
+    _same(live.opened_sessions(spark, out, store.customer_master),
           faces.confirmed_visits(store.face_sightings, store.customer_master))
 
 
