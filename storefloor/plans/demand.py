@@ -11,6 +11,8 @@ is scored in one pass and the most profitable point kept with a grouped ``max_by
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def demand_pipeline(max_bins: int, rounds: int = ROUNDS, rate: float = RATE,
                                 outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                        maxIter=rounds, stepSize=rate, maxDepth=depth, maxBins=max_bins,
-                       seed=seed, cacheNodeIds=True, checkpointInterval=10)
+                       seed=seed)
     return Pipeline(stages=[*indexers, imputer, assembler, gbt])
 
 
@@ -55,9 +57,22 @@ def _max_bins(rows: DataFrame) -> int:
     return max(32, max(widest) + 2)
 
 
+# Training rows per task: boosting runs several small Spark jobs per round, so tasks over
+# small slices cost more in scheduling than they save in parallel work.
+ROWS_PER_TASK = 1_000_000
+
+
+def _sized(rows: DataFrame) -> DataFrame:
+    """``rows`` cached in as many partitions as its size calls for (at most one per core)."""
+    rows = rows.persist()
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, math.ceil(rows.count() / ROWS_PER_TASK)))
+    return rows.coalesce(parts)
+
+
 def fit_demand(daily: DataFrame, rounds: int = ROUNDS, rate: float = RATE):
     """Fit the demand pipeline on ``daily_demand`` rows."""
-    rows = _training_rows(daily).persist()
+    rows = _sized(_training_rows(daily))
     model = demand_pipeline(_max_bins(rows), rounds, rate).fit(rows)
     rows.unpersist()
     return model
@@ -106,7 +121,7 @@ def update_demand(model, batch: DataFrame, rounds: int = UPDATE_ROUNDS,
     """Continue boosting ``model`` on ``batch`` with ``rounds`` more trees at ``rate``."""
     rows = _training_rows(batch)
     base = model.transform(rows).select(*rows.columns, F.col("prediction").alias("_before"))
-    resid = base.withColumn("residual", F.col("label") - F.col("_before")).drop("_before").persist()
+    resid = _sized(base.withColumn("residual", F.col("label") - F.col("_before")).drop("_before"))
     residual = demand_pipeline(_max_bins(resid), rounds, rate, label="residual").fit(resid)
     resid.unpersist()
     return BoostedUpdate(model, residual)
