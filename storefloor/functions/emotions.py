@@ -37,13 +37,22 @@ def group_score(scores: Column, group: str) -> Column:
     return total
 
 
-def dominant_label(scores: Column) -> Column:
-    """The raw label with the highest present score; ties to the earlier label."""
+def _present(scores: Column) -> Column:
+    """(negated score, position, label) of every raw label present in ``scores``."""
     ranked = F.array(*[F.struct((-F.try_element_at(scores, F.lit(label))).alias("neg"),
                                 F.lit(i).alias("pos"), F.lit(label).alias("label"))
                        for i, label in enumerate(RAW_LABELS)])
-    present = F.filter(ranked, lambda s: s["neg"].isNotNull())
-    return F.array_min(present)["label"]
+    return F.filter(ranked, lambda s: s["neg"].isNotNull())
+
+
+def dominant_label(scores: Column) -> Column:
+    """The raw label with the highest present score; ties to the earlier label."""
+    return F.array_min(_present(scores))["label"]
+
+
+def ranked_labels(scores: Column) -> Column:
+    """Present raw labels from the highest score down; ties keep the recogniser's order."""
+    return F.array_sort(_present(scores))["label"]
 
 
 def label_group(label: Column) -> Column:

@@ -184,6 +184,11 @@ def basket_totals(spark: SparkSession, root: str) -> DataFrame:
     return off.basket_totals(store.cart_requests, store.products, store.offers)
 
 
+def offer_conversion(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return off.offer_conversion(store.offers, store.purchase_lines)
+
+
 # --- emotions --------------------------------------------------------------------------------
 
 def frustration_alerts(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:

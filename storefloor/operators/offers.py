@@ -162,3 +162,34 @@ SELECT a.cart_id, min(a.customer_id) AS customer_id, count(*) AS lines,
 FROM ({ATTRIBUTED_REQUESTS_SQL}) a LEFT JOIN products p ON a.product_id = p.product_id
 GROUP BY a.cart_id
 """
+
+
+def offer_conversion(offers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per offer kind: published offers, how many ended on a purchase line (the line names
+    the offer's id in the matching column) and the share."""
+    used = (lines.select(F.inline(F.array(
+                F.struct(F.lit("recommendation").alias("offer_kind"),
+                         F.col("recommendation_id").alias("offer_id")),
+                F.struct(F.lit("promotion").alias("offer_kind"),
+                         F.col("promotion_id").alias("offer_id")))))
+                 .filter(F.col("offer_id").isNotNull()).distinct()
+                 .withColumn("_used", F.lit(True)))
+    published = offers.select("offer_kind", "offer_id").distinct()
+    return (published.join(used, ["offer_kind", "offer_id"], "left")
+                     .groupBy("offer_kind")
+                     .agg(F.count(F.lit(1)).alias("offers"),
+                          F.count_if(F.col("_used").isNotNull()).alias("converted"))
+                     .withColumn("rate", F.col("converted") / F.col("offers")))
+
+
+OFFER_CONVERSION_SQL = """
+WITH p AS (SELECT DISTINCT offer_kind, offer_id FROM offers),
+u AS (SELECT DISTINCT 'recommendation' AS offer_kind, recommendation_id AS offer_id FROM purchase_lines
+      WHERE recommendation_id IS NOT NULL
+      UNION
+      SELECT DISTINCT 'promotion', promotion_id FROM purchase_lines WHERE promotion_id IS NOT NULL)
+SELECT p.offer_kind, count(*) AS offers, count(u.offer_id) AS converted,
+       count(u.offer_id) / count(*) AS rate
+FROM p LEFT JOIN u ON p.offer_kind = u.offer_kind AND p.offer_id = u.offer_id
+GROUP BY p.offer_kind
+"""

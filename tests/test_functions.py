@@ -365,3 +365,15 @@ def test_journey_can_translate_raw_labels(spark):
            for r in emo.emotional_journey(events, translate_raw=True).collect()}
     assert raw[(1, "Frustration")] == 15.0 and raw[(1, "Happiness")] == 70.0
     assert raw[(2, "Frustration")] == 0.5 and raw[(2, "Neutral")] == 0.2
+
+
+def test_dominant_and_ranked_labels(spark):
+    from storefloor.functions.emotions import dominant_label, ranked_labels
+
+    # Made-up score maps: a tie, a missing key, an empty map.
+    df = spark.createDataFrame([({"happy": 40.0, "angry": 40.0, "sad": 20.0},),
+                                ({"neutral": 5.0, "fear": 95.0},), ({},)],
+                               "scores map<string,double>")
+    got = [(r.d, r.r) for r in df.select(dominant_label(F.col("scores")).alias("d"),
+                                         ranked_labels(F.col("scores")).alias("r")).collect()]
+    assert got == [("angry", ["angry", "happy", "sad"]), ("fear", ["fear", "neutral"]), (None, [])]

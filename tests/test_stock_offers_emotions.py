@@ -25,6 +25,7 @@ CASES = [
     (jobs.recommended_catalogue, off.RECOMMENDED_CATALOGUE_SQL),
     (jobs.offer_attribution, off.OFFER_ATTRIBUTION_SQL),
     (jobs.basket_totals, off.BASKET_TOTALS_SQL),
+    (jobs.offer_conversion, off.OFFER_CONVERSION_SQL),
     (jobs.frustration_alerts, emo.FRUSTRATION_ALERTS_SQL),
     (jobs.latest_alerts, emo.LATEST_ALERTS_SQL),
     (jobs.emotion_kpis, emo.EMOTION_KPIS_SQL),
