@@ -2,7 +2,8 @@
 
 Each job takes ``(spark, root)`` - ``root`` holds ``<table>.parquet`` files - and returns its
 result as a lazy DataFrame. Jobs that also write (profiles, offers, repriced catalogue,
-stock updates) write under the session's shared checkpoint folder unless given a target.
+stock updates) write under the session's shared checkpoint folder unless given a target; a
+replacement is a new version of the table (``sources.warehouse``), so nothing is deleted.
 
 Run one from the command line::
 

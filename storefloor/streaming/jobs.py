@@ -79,7 +79,8 @@ def heatmap_stream(spark: SparkSession, source_dir: str, out_path: str, checkpoi
 
 
 def heatmap_cells(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current per-customer cell counts: the latest update of every cell."""
+    """Current per-customer cell counts: the latest update of every cell (a replayed batch
+    wrote the same rows again, so picking by batch id is unaffected)."""
     log = spark.read.parquet(out_path)
     return (log.groupBy("customer_id", "x_bin", "y_bin")
                .agg(F.max_by("points", "batch").alias("points")))
@@ -167,7 +168,7 @@ def emotion_peak_stream(spark: SparkSession, source_dir: str, events_path: str,
                         glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                         available_now: bool = True):
     """Detect emotion peaks per customer session from the camera score stream and append
-    peak events (one ``batch=<id>`` folder per micro-batch) to ``events_path``."""
+    the peak events to ``events_path`` through the Parquet file sink."""
     samples = stream_table(spark, source_dir, "emotion_samples", max_files_per_trigger, glob)
     scored = scored_samples(samples.withWatermark("ts", lateness))
     peaks = scored.groupBy("customer_id", "session_id").applyInPandasWithState(
