@@ -30,21 +30,36 @@ def count_columns(categories=CATEGORIES, fabrics=FABRICS, sizes=SIZES) -> list[t
 FEATURE_COLUMNS = NUMERIC_FEATURES + [c for c, _, _ in count_columns()]
 
 
+def _feature_aggs(vocab: list[tuple[str, str, str]]) -> list:
+    counts = [F.count_if(F.col(attr) == F.lit(value)).alias(name) for name, attr, value in vocab]
+    return [F.count_distinct("purchase_id").alias("total_purchases"),
+            F.count(F.lit(1)).alias("total_items"),
+            F.sum("unit_price").alias("total_spent"),
+            F.avg("unit_price").alias("avg_price"),
+            F.coalesce(F.avg(F.when(F.col("discount") != 0, F.col("discount"))),
+                       F.lit(0.0)).alias("avg_discount"),
+            F.coalesce(F.sum("times_tried"), F.lit(0)).cast("bigint").alias("total_tries"),
+            *counts]
+
+
+def _preference_aggs() -> list:
+    return [F.mode("category", True).alias("category_preference"),
+            F.mode("fabric", True).alias("fabric_preference"),
+            F.mode("size", True).alias("size_preference")]
+
+
 def customer_features(fact: DataFrame, vocabulary: list[tuple[str, str, str]] | None = None
                       ) -> DataFrame:
     """One row per line customer: orders, units, spend, mean price, mean non-zero discount,
     try-ons, and units per category, fabric and size value."""
-    vocab = vocabulary or count_columns()
-    counts = [F.count_if(F.col(attr) == F.lit(value)).alias(name) for name, attr, value in vocab]
-    return (fact.groupBy("customer_id")
-                .agg(F.count_distinct("purchase_id").alias("total_purchases"),
-                     F.count(F.lit(1)).alias("total_items"),
-                     F.sum("unit_price").alias("total_spent"),
-                     F.avg("unit_price").alias("avg_price"),
-                     F.coalesce(F.avg(F.when(F.col("discount") != 0, F.col("discount"))),
-                                F.lit(0.0)).alias("avg_discount"),
-                     F.coalesce(F.sum("times_tried"), F.lit(0)).cast("bigint").alias("total_tries"),
-                     *counts))
+    return fact.groupBy("customer_id").agg(*_feature_aggs(vocabulary or count_columns()))
+
+
+def customer_summary(fact: DataFrame, vocabulary: list[tuple[str, str, str]] | None = None
+                     ) -> DataFrame:
+    """Features and preferences of every customer in a single aggregation."""
+    return fact.groupBy("customer_id").agg(*_feature_aggs(vocabulary or count_columns()),
+                                           *_preference_aggs())
 
 
 def _count_sql(vocab) -> str:
@@ -65,10 +80,7 @@ GROUP BY customer_id
 
 def customer_preferences(fact: DataFrame) -> DataFrame:
     """Most bought category, fabric and size per customer; ties to the smallest value."""
-    return (fact.groupBy("customer_id")
-                .agg(F.mode("category", True).alias("category_preference"),
-                     F.mode("fabric", True).alias("fabric_preference"),
-                     F.mode("size", True).alias("size_preference")))
+    return fact.groupBy("customer_id").agg(*_preference_aggs())
 
 
 def _mode_sql(col: str) -> str:

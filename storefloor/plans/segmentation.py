@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from storefloor.operators.customers import (NUMERIC_FEATURES, count_columns,
-                                            customer_features, customer_preferences)
+                                            customer_features, customer_summary)
 
 K = 4
 SEED = 42
@@ -90,11 +90,17 @@ class Segmentation:
 
 
 def nearest(z, centroids: list[list[float]]):
-    """Index of the nearest of ``centroids`` (lowest index on ties) for an array column."""
+    """Index of the nearest of ``centroids`` (lowest index on ties) for an array column.
+
+    Written as plain indexed arithmetic so whole-stage code generation compiles it (array
+    lambdas would be interpreted element by element).
+    """
     dists = []
     for i, c in enumerate(centroids):
-        diff = F.zip_with(z, F.array(*[F.lit(float(v)) for v in c]), lambda a, b: (a - b) * (a - b))
-        sq = F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x)
+        sq = None
+        for j, v in enumerate(c):
+            d = z[j] - F.lit(float(v))
+            sq = d * d if sq is None else sq + d * d
         dists.append(F.struct(sq.alias("d"), F.lit(i).cast("bigint").alias("i")))
     return F.least(*dists)["i"] if len(dists) > 1 else dists[0]["i"]
 
@@ -170,8 +176,15 @@ def fit_or_load(spark: SparkSession, fact: DataFrame, model_path: str, k: int =
     return seg
 
 
+def cluster_column(seg: Segmentation) -> F.Column:
+    """The nearest saved centroid of a row holding the raw feature columns."""
+    z = F.array(*[((F.col(f).cast("double") - m) / s)
+                  for f, m, s in zip(seg.features, seg.means, seg.stds)])
+    return nearest(z, seg.centroids)
+
+
 def assignments(seg: Segmentation, features: DataFrame) -> DataFrame:
-    return seg.assign(seg.standardised(features)).select("customer_id", "cluster")
+    return features.select("customer_id", cluster_column(seg).alias("cluster"))
 
 
 def update_segments(seg: Segmentation, batch_features: DataFrame) -> Segmentation:
@@ -222,15 +235,13 @@ def segment_profiles(spark: SparkSession, seg: Segmentation, features: DataFrame
 
 
 def customer_profiles(seg: Segmentation, fact: DataFrame) -> DataFrame:
-    """Every buying customer's segment, purchases, spend, discount and preferences."""
-    features = customer_features(fact)
-    prefs = customer_preferences(fact)
-    return (features.join(assignments(seg, features), "customer_id")
-                    .join(prefs, "customer_id")
-                    .select("customer_id", "total_purchases", "total_spent",
-                            F.col("avg_discount").alias("average_discount"),
-                            "category_preference", "fabric_preference", "size_preference",
-                            "cluster"))
+    """Every buying customer's segment, purchases, spend, discount and preferences, from one
+    aggregation over the fact (the segment is a column, not a join)."""
+    return customer_summary(fact).select(
+        "customer_id", "total_purchases", "total_spent",
+        F.col("avg_discount").alias("average_discount"),
+        "category_preference", "fabric_preference", "size_preference",
+        cluster_column(seg).alias("cluster"))
 
 
 def segment_overview(profiles: DataFrame) -> DataFrame:
