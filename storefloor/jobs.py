@@ -396,6 +396,14 @@ def _segments(spark: SparkSession, root: str, model_path: str | None):
     return model, fact
 
 
+def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared checkpoint folder and read it back,
+    cutting its lineage."""
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def customer_segmentation(spark: SparkSession, root: str,
                           model_path: str | None = None) -> DataFrame:
     """Fit (or reuse) the segmentation and assign every buying customer."""
@@ -450,11 +458,14 @@ def personalised_offers(spark: SparkSession, root: str, model_path: str | None =
     """Replace the stored recommendations and promotions with this run's offers."""
     store = Store(spark, root)
     model, fact = _segments(spark, root, model_path)
-    features = cust.customer_features(fact)
-    profiles = seg.customer_profiles(model, fact)
-    offers = offplan.personalised_offers(profiles, seg.segment_profiles(spark, model, features),
+    # Profiles feed several branches; they are written once to the shared folder (a small
+    # table, one row per customer) so the history is not re-joined for each branch.
+    profiles = _stage(spark, seg.customer_profiles(model, fact), "profiles")
+    segments = seg.segment_profiles(spark, model, cust.customer_features(fact), profiles)
+    offers = offplan.personalised_offers(profiles, segments,
                                          seg.segment_top_products(fact, profiles),
-                                         store.stock_items, store.products)
+                                         store.stock_items, store.products,
+                                         stage=lambda df: _stage(spark, df, "ranked-offers"))
     written = _write_table(spark, offers, "offers", target)
     return written.select("offer_kind", "offer_id", "customer_id", "product_id", "rank",
                           "weight", "discount_percentage")

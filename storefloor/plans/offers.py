@@ -97,8 +97,13 @@ def signature_offers(profiles: DataFrame, segments: DataFrame, top_products: Dat
 
 
 def personalised_offers(profiles: DataFrame, segments: DataFrame, top_products: DataFrame,
-                        items: DataFrame, products: DataFrame) -> DataFrame:
-    """Offers for every profiled customer, numbered per kind by customer and rank."""
+                        items: DataFrame, products: DataFrame, stage=None) -> DataFrame:
+    """Offers for every profiled customer, numbered per kind by customer and rank.
+
+    ``stage`` (a function from DataFrame to DataFrame, e.g. write-and-read-back in the
+    shared folder) materialises the ranked offers before they are numbered, since the
+    numbering reads its input twice.
+    """
     per_signature = signature_offers(profiles, segments, top_products, items, products)
     seg_discount = segments.select("cluster", F.col("average_discount").alias("_seg_disc"))
     offers = (_null_safe(profiles.select("customer_id", "average_discount", *SIGNATURE),
@@ -111,6 +116,8 @@ def personalised_offers(profiles: DataFrame, segments: DataFrame, top_products:
         F.when(~promo, F.col("weight")).alias("weight"),
         F.when(promo, (F.col("average_discount") + F.col("_seg_disc")) / 2 * F.col("weight"))
          .alias("discount_percentage"))
+    if stage is not None:
+        offers = stage(offers)
     numbered = number_rows(offers, order=["customer_id", "rank"], keys=["offer_kind"],
                            name="offer_id")
     return numbered.select("offer_kind", "offer_id", "customer_id", "product_id", "rank",

@@ -208,9 +208,11 @@ def update_segments(seg: Segmentation, batch_features: DataFrame) -> Segmentatio
     return Segmentation(seg.features, seg.means, seg.stds, seg.vocabulary, centroids, members)
 
 
-def segment_profiles(spark: SparkSession, seg: Segmentation, features: DataFrame) -> DataFrame:
+def segment_profiles(spark: SparkSession, seg: Segmentation, features: DataFrame,
+                     profiles: DataFrame | None = None) -> DataFrame:
     """Per cluster: unscaled purchases, spend and discount, the preferred category, fabric
-    and size (largest unscaled count, ties alphabetical) and the customers assigned."""
+    and size (largest unscaled count, ties alphabetical) and the customers assigned
+    (counted from ``profiles`` when given, else by assigning ``features``)."""
     idx = {f: i for i, f in enumerate(seg.features)}
     rows = []
     for c, centre in enumerate(seg.centroids):
@@ -229,7 +231,8 @@ def segment_profiles(spark: SparkSession, seg: Segmentation, features: DataFrame
         rows, "cluster bigint, total_purchases double, total_spent double, "
               "average_discount double, category_preference string, fabric_preference string, "
               "size_preference string")
-    counts = assignments(seg, features).groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"))
+    assigned = profiles if profiles is not None else assignments(seg, features)
+    counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"))
     return (centres.join(counts, "cluster", "left")
                    .withColumn("customers", F.coalesce("customers", F.lit(0)).cast("bigint")))
 
