@@ -37,7 +37,7 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> D
     features = cust.customer_features(fact)
     write_version(spark, seg.customer_profiles(model, fact), f"{out}/profiles")
     profiles = current_version(spark, f"{out}/profiles")
-    segments = seg.segment_profiles(spark, model, features)
+    segments = seg.segment_profiles(spark, model, features, profiles)
     top = seg.segment_top_products(fact, profiles)
     offers = offplan.personalised_offers(profiles, segments, top, store.stock_items,
                                          store.products)
