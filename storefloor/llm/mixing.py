@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefloor.functions.ranking import number_rows, running_total
-from storefloor.session import work_dir
+from storefloor.llm.groups import staged
 from storefloor.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,12 +17,6 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _staged(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
                    max_repeats: int = 3) -> DataFrame:
     """Words that each source should give: ``source, source_size, target``.
@@ -35,7 +29,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
                    .withColumn("_last", F.col("source").isNull()))
     turn = F.element_at(F.array(*map(F.lit, weights)),
                         ((F.col("n") - 1) % len(weights) + 1).cast("int"))
-    sources = _staged(number_rows(totals, ["_last", "source"]).select(
+    sources = staged(number_rows(totals, ["_last", "source"]).select(
         "source", "source_size", turn.alias("weight"),
         (F.col("source_size") * max_repeats).alias("cap")), "sources")
     budget = sources.agg(F.sum("source_size")).first()[0] or 0
@@ -72,8 +66,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
     """
     rows = docs.withColumns({
         "size": word_count(), "_key": F.xxhash64(F.lit(seed), "doc_id", "text")})
-    keys = _staged(rows.groupBy("source", "_key").agg(F.sum("size").alias("size")), "sizes")
-    sources = _staged(source_targets(keys, weights, max_repeats), "targets")
+    keys = staged(rows.groupBy("source", "_key").agg(F.sum("size").alias("size")), "sizes")
+    sources = staged(source_targets(keys, weights, max_repeats), "targets")
     read = running_total(keys, "size", ["_key"], ["source"], "read")
     same = F.col("source").eqNullSafe(F.col("_source"))
     named = sources.withColumnRenamed("source", "_source")
@@ -83,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
                         F.try_divide(F.col("turn") * F.col("source_size") + F.col("read"),
                                      F.col("target")).alias("finish"))
                 .filter("finish is not null"))
-    queue = _staged(running_total(readings, "size", ["finish", "_key", "turn"]), "queue")
+    queue = staged(running_total(readings, "size", ["finish", "_key", "turn"]), "queue")
     budget = sources.agg(F.sum("source_size")).first()[0] or 0
     end = queue.filter(F.col("total") > budget).agg(F.min("finish")).first()[0]
     taken = queue if end is None else queue.filter(F.col("finish") < end)
@@ -92,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
     bounds = taken.groupBy("source").agg(*[
         F.max(F.when(F.col("turn") == k, F.col("_key"))).alias(f"_bound{k}")
         for k in range(max_repeats)])
-    plan = _staged(named.join(bounds, same, "left").drop("source"), "mix")
+    plan = staged(named.join(bounds, same, "left").drop("source"), "mix")
     repeats = sum((F.coalesce((F.col("_key") <= F.col(f"_bound{k}")).cast("int"), F.lit(0))
                    for k in range(max_repeats)), F.lit(0))
     return (rows.drop("source_size", "target", "repeats").join(plan, same)

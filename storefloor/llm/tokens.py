@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ class WordEncoder:
     of a text are those of its pieces in order. ``keep`` bounds the number of pieces remembered.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 400_000):
+    def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
@@ -61,6 +62,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, pieces)) + self.end for pieces in split]
 
 
+@cache
+def shared_encoder(tokenizer_file: str, end_id: int = 0) -> WordEncoder:
+    """One encoder for all tasks that run in this process, with the words it has seen."""
+    return WordEncoder(tokenizer_file, end_id)
+
+
 def _batches(texts: list[str | None], chars: int = 1 << 20) -> Iterator[slice]:
     """Slices of neighbouring texts with about ``chars`` characters each."""
     first = size = 0
@@ -85,7 +92,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, documents: int = 2000
     sample = short.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < rate * 1_000_003)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"ids": encoder.encode(batch["text"].to_pylist())})
 
@@ -113,7 +120,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         f"{path}/dictionary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, end_id)
+        encoder = shared_encoder(tokenizer_file, end_id)
         zstd = zstandard.ZstdCompressor(level=3, **_zstd_dictionary(data))
         place = {"slice": TaskContext.get().partitionId(), "digest": digest,
                  "width": encoder.width}
@@ -162,7 +169,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     digest, data = spark.read.parquet(f"{path}/dictionary").first()
     shards = spark.read.schema(SHARDS).parquet(f"{path}/shards")
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each task of the writer.
+    # One row for each task of the writer: small enough to broadcast, whatever the data.
     slices = shards.groupBy("slice").agg(F.sum("n_tokens").alias("_n")).select(
         "slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     if doc_ids is not None:
@@ -191,7 +198,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
 
     documents = shards.mapInArrow(
         unpack, "slice int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
-    return documents.join(slices, "slice").select(
+    return documents.join(F.broadcast(slices), "slice").select(
         "doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids")
 
 
