@@ -154,7 +154,8 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, recall: float =
                   .applyInPandas(_candidates(similarity), "a long, b long"))
     groups = connected_components(candidates)
     members = staged(groups.join(sets, "node"), "members")
-    texts = (docs.select("text", F.xxhash64("text").alias("key")).join(members, "key")
+    # The members grow with the corpus: never plan on broadcasting them.
+    texts = (docs.select("text", F.xxhash64("text").alias("key")).join(members.hint("merge"), "key")
                  .dropDuplicates(["key", "node"]))
     compared = staged(pair_cells(texts, "component", "node").groupBy("component", "low", "high")
                       .applyInPandas(_exact(similarity), "node long, root long, links long"),
