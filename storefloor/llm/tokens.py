@@ -42,7 +42,7 @@ class WordEncoder:
     of a text are those of its pieces in order. ``keep`` bounds the number of pieces remembered.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 600_000):
+    def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
@@ -68,7 +68,7 @@ def shared_encoder(tokenizer_file: str, end_id: int = 0) -> WordEncoder:
     return WordEncoder(tokenizer_file, end_id)
 
 
-def _batches(texts: list[str | None], chars: int = 1 << 20) -> Iterator[slice]:
+def _batches(texts: list[str | None], chars: int = 1 << 17) -> Iterator[slice]:
     """Slices of neighbouring texts with about ``chars`` characters each."""
     first = size = 0
     for k, text in enumerate(texts):
