@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -43,28 +44,27 @@ NOTICES = {
 }
 
 
-def _split(text: Column) -> Column:
-    return F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)")
-
-
 def word_grams(text: Column) -> Column:
     """Distinct words and word pairs of a text."""
-    words = F.filter(_split(text), lambda w: w != "")
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)"), lambda w: w != "")
     after = F.slice(words, 2, F.greatest(F.size(words), F.lit(0)))
     pairs = F.zip_with(words, after, lambda a, b: F.concat(a, F.lit(" "), b))  # null at the end
     return F.array_distinct(F.array_compact(F.concat(words, pairs)))
 
 
-def telling_words(notice: str, agreement: float) -> set[str]:
-    """The fewest long words of a notice without which no paragraph can agree with it: what is
-    left of its words and word pairs is less than the share ``agreement``."""
-    words = [w for w in re.split(r"[^\w.-]+|[.-]+(?=\s|$)", notice.lower()) if w]
-    grams = {(w,) for w in words} | set(zip(words, words[1:]))
-    telling: set[str] = set()
-    for word in sorted(set(words), key=lambda w: (-len(w), w)):
-        if sum(telling.isdisjoint(gram) for gram in grams) < agreement * len(grams):
-            break
-        telling.add(word)
+def telling_words(notices: list[str], agreement: float) -> list[str]:
+    """A few long words without which a paragraph agrees with none of the notices: what is left
+    of each one's words and word pairs is less than the share ``agreement``."""
+    grams = []
+    for notice in notices:
+        words = [w for w in re.split(r"[^\w.-]+|[.-]+(?=\s|$)", notice.lower()) if w]
+        grams.append({(w,) for w in words} | set(zip(words, words[1:])))
+    telling: list[str] = []
+    left = [(set(g), agreement * len(g)) for g in grams]
+    while left := [(g, least) for g, least in left if len(g) >= least]:
+        words = sorted({word for g, _ in left for gram in g for word in gram})
+        telling.append(max(words, key=lambda w: (min(len(w), 6), sum(w in gram for g, _ in left for gram in g))))
+        left = [({gram for gram in g if telling[-1] not in gram}, least) for g, least in left]
     return telling
 
 
@@ -126,9 +126,10 @@ def licence_notices(docs: DataFrame, agreement: float = 0.5) -> DataFrame:
     texts have no notices; repeated rows each have their own.
     """
     model, least = train_classifier(docs)
-    telling = set().union(*(telling_words(n, agreement) for texts in NOTICES.values() for n in texts))
+    lower = F.lower("notice")
+    telling = telling_words([n for texts in NOTICES.values() for n in texts], agreement)
     rows = docs.select("doc_id", F.posexplode(paragraphs()).alias("paragraph", "notice")).filter(
-        F.arrays_overlap(_split(F.col("notice")), F.array(*map(F.lit, sorted(telling)))))
+        reduce(lambda a, b: a | b, [F.contains(lower, F.lit(word)) for word in telling]))
     likely = _classified(rows.withColumn("grams", word_grams(F.col("notice"))), model).filter(
         (F.col("family") != UNKNOWN) & (F.col("chance") >= least))
     share = F.transform("templates", lambda grams: F.size(F.array_intersect("grams", grams))

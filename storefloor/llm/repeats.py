@@ -115,9 +115,10 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         "anchor", "piece", "n", "kinds", "folds", "at.*"), "kinds")
 
     unlike = kinds.filter("kinds > 1 or folds")
-    held = (keyed.join(unlike.hint("merge"), "key").dropDuplicates(["anchor", "piece"]).select(
+    held = (keyed.join(unlike.hint("merge"), "key").select(
         "anchor", "piece", F.substring(F.encode("text", "UTF-8"), F.col("start").cast("int") + 1,
-                                       (F.col("windows") + length - 1).cast("int")).alias("bytes")))
+                                       (F.col("windows") + length - 1).cast("int")).alias("bytes"))
+        .dropDuplicates(["anchor", "piece"]))
     held = staged(held, "contents")
     blocks = (held.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BLOCK_BYTES + 1
     cells = pair_cells(held, "anchor", "piece", block=256)
