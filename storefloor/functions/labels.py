@@ -3,7 +3,7 @@
 * An email address from a customer name: lower-cased, spaces turned into dots, at a domain.
 * A product name from its gender, category and fabric: ``Women's Coat Wool``.
 * A product description from category, fabric and season:
-  ``Coat made of wool. Perfect for winter.``
+  ``Coat in wool, to wear in winter.``
 * Timestamps written as a date only, to the second, or ISO with microseconds.
 """
 
@@ -32,8 +32,8 @@ def product_name(gender: Column | str, category: Column | str, fabric: Column |
 
 def product_description(category: Column | str, fabric: Column | str,
                         season: Column | str) -> Column:
-    return F.concat(_c(category), F.lit(" made of "), F.lower(_c(fabric)),
-                    F.lit(". Perfect for "), F.lower(_c(season)), F.lit("."))
+    return F.concat(_c(category), F.lit(" in "), F.lower(_c(fabric)),
+                    F.lit(", to wear in "), F.lower(_c(season)), F.lit("."))
 
 
 def parse_timestamp(text: Column | str) -> Column:

@@ -60,8 +60,9 @@ def signature_offers(profiles: DataFrame, segments: DataFrame, top_products: Dat
                                ["product_id", "size_preference"])
                          .select(*SIGNATURE, "product_id", "category", "fabric",
                                  F.lit(True).alias("boosted")))
-    # Unboosted candidates: the smallest ids of every cell, minus the segment's boosted ones.
-    firsts = top_k_per_group(eligible, ["size", "category", "fabric"], 2 * top_n,
+    # Unboosted candidates: the smallest ids of every cell, minus the segment's boosted ones,
+    # which are ``top_n`` at most.
+    firsts = top_k_per_group(eligible, ["size", "category", "fabric"], ranks + top_n,
                              [F.asc("product_id")], "_cell_rank")
     plain = (signatures.join(firsts.withColumnRenamed("size", "size_preference"),
                              "size_preference")

@@ -81,7 +81,10 @@ def write_delimited(df: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read files of :func:`write_delimited`; empty texts, which are quoted, stay apart from
+    nulls, which are not, because no text is read as null."""
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000")
+                 .csv(path))
 
 
 # --- versioned rewrites -----------------------------------------------------------------------

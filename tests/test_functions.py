@@ -313,7 +313,7 @@ def test_derived_labels_and_timestamps(spark):
                   product_description("category", "fabric", "season").alias("d")).first()
     assert r.e == "ana.maría.lópez@mail.example"
     assert r.n == "Women's Coat Wool"
-    assert r.d == "Coat made of wool. Perfect for all seasons."
+    assert r.d == "Coat in wool, to wear in all seasons."
     texts = ["2025-03-01", "2025-03-01 10:11:12", "2025-03-01T10:11:12.123456", "junk", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
            .select(parse_timestamp("t")).collect()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from storefloor.sources.warehouse import read_delimited, write_delimited
 from storefloor import jobs
 from storefloor.operators import audit
 from storefloor.operators import customers as cust
@@ -75,3 +76,10 @@ def test_missing_source_is_skipped(spark, small, tmp_path):
     written = warehouse.load_warehouse(spark, f"{small}/customer_master.parquet",
                                        f"{small}/products.parquet", out, fmt="parquet")
     assert "pass" not in spark.read.parquet(written["customers"]).columns
+
+
+def test_delimited_files_keep_empty_texts_apart_from_nulls(spark, tmp_path):
+    rows = [(1, "", "a"), (2, None, ""), (3, 'x, "y"', None)]
+    df = spark.createDataFrame(rows, "id int, a string, b string")
+    write_delimited(df, str(tmp_path / "out"))
+    assert sorted(map(tuple, read_delimited(spark, str(tmp_path / "out"), df.schema).collect())) == rows
