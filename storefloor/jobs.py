@@ -118,6 +118,26 @@ def _write_table(spark: SparkSession, df: DataFrame, name: str, target: str | No
     return warehouse.current_version(spark, path)
 
 
+def _standing(spark: SparkSession, stored: DataFrame, target: str | None) -> DataFrame:
+    """The table at ``target`` as it stands, or ``stored`` where nothing has been written yet."""
+    if target and warehouse.next_version(spark, target) > 1:
+        return warehouse.current_version(spark, target)
+    return stored
+
+
+def _add_rows(spark: SparkSession, new: DataFrame, table: DataFrame, name: str,
+              target: str | None) -> DataFrame:
+    """Add ``new`` rows to the current version of the table at ``target``, which begins as
+    ``table``; return the rows as written."""
+    path = target or work_dir(spark, name)
+    rows = _stage(spark, new, f"{name}-new")
+    if warehouse.next_version(spark, path) > 1:
+        warehouse.save_table(spark, rows, path, "append")
+    else:
+        warehouse.write_version(spark, warehouse.append_batch(table, rows), path)
+    return rows
+
+
 def mark_sold(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the stock table with sold items marked; return (item_id, status) of it."""
     store = Store(spark, root)
@@ -141,12 +161,11 @@ def stock_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def restock(spark: SparkSession, root: str, target: str | None = None,
             per_size: int = 5) -> DataFrame:
-    """Append new items to the stock table at ``target``; return the new rows."""
+    """Add new items to the stock table at ``target``; return the new rows."""
     store = Store(spark, root)
-    new = inv.restock(store.products, store.stock_items, per_size)
-    path = target or work_dir(spark, "restock")
-    new.write.mode("append").parquet(path)
-    return new
+    stock = _standing(spark, store.stock_items, target)
+    return _add_rows(spark, inv.restock(store.products, stock, per_size), stock, "stock_items",
+                     target)
 
 
 def weighted_item_sample(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
@@ -533,12 +552,12 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> D
 
 def register_customers(spark: SparkSession, root: str, batch: DataFrame, order: list[str],
                        target: str | None = None) -> DataFrame:
-    """Give a batch of registrations the next customer ids and append them to the customer
-    table at ``target``; return the new rows."""
-    new = cust.register_customers(Store(spark, root).customer_master, batch, order)
-    path = target or work_dir(spark, "customers")
-    new.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    """Give a batch of registrations the next customer ids and add them to the customer table
+    at ``target``; return the new rows."""
+    stored = Store(spark, root).customer_master.select(*cust.CUSTOMER_COLUMNS)
+    customers = _standing(spark, stored, target)
+    return _add_rows(spark, cust.register_customers(customers, batch, order), customers,
+                     "customers", target)
 
 
 def markdown_prices(spark: SparkSession, root: str, markdowns: DataFrame,

@@ -39,8 +39,14 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> D
     profiles = current_version(spark, f"{out}/profiles")
     segments = seg.segment_profiles(spark, model, features, profiles)
     top = seg.segment_top_products(fact, profiles)
+
+    def stage(ranked: DataFrame) -> DataFrame:
+        path = work_dir(spark, "ranked-offers")
+        ranked.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
     offers = offplan.personalised_offers(profiles, segments, top, store.stock_items,
-                                         store.products)
+                                         store.products, stage=stage)
     write_version(spark, offers, f"{out}/offers")
 
     daily = sales.daily_demand(fact)

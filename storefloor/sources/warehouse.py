@@ -3,8 +3,8 @@
 * Raw customer and product files are read with declared schemas (never inferred), the
   plaintext password column is dropped at the door, and typed tables replace the old ones.
 * Delimited exports use the store's dialect: ``;`` separators, a header, UTF-8, quotes only
-  where a field needs them, and spaces kept exactly. As in the files the store receives, a
-  null and an empty text are both written as an empty field and read back as null.
+  where a field needs them, and spaces kept exactly. An empty text is written in quotes and a
+  null without, so both come back as they were.
 * Rewrites never touch the files a reader may have open: each rewrite is a new version
   folder ``v=<n>`` under the table root, and readers take the newest version.
 """
@@ -46,6 +46,17 @@ def read_source(spark: SparkSession, path: str, table: str, fmt: str = "csv") ->
     return df.drop(*secret) if secret else df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there are files at ``path``; a storage fault is raised, not taken for absence."""
+    try:
+        spark.read.text(path).schema
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+    return True
+
+
 def typed_customers(customer_master: DataFrame) -> DataFrame:
     """One row per customer id (repeated rows are copies), without the password."""
     cols = [c for c in CUSTOMER_COLUMNS if c in customer_master.columns]
