@@ -7,8 +7,6 @@ customers, match face embeddings against the enrolled gallery and pick enrolment
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 
@@ -247,107 +245,72 @@ FROM t LEFT JOIN i ON t.token = i.token LEFT JOIN n ON t.token = n.token
 
 # Largest cosine distance at which a probe is taken to be the gallery person.
 MATCH_CUTOFF = 0.6
-# Gallery vectors per block in the exact search.
-GALLERY_BLOCK = 4096
-# Largest gallery (vectors) sent whole to every task in the exact search: 200k x 64 doubles
-# is about 100 MB; larger galleries are searched block by block through a join.
-MAX_BROADCAST_GALLERY = 200_000
+# Vectors of each side that meet in one task.
+BLOCK = 2048
 
+NEAREST_SCHEMA = "probe_id long, g_id long, g_identity string, distance double"
 
-def _unit(col: str) -> F.Column:
-    """The vector scaled to length 1, in double precision."""
-    vec = F.col(col).cast("array<double>")
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda a, v: a + v * v))
-    return F.transform(vec, lambda v: v / norm)
 
+def _unit_rows(embeddings: pd.Series) -> np.ndarray:
+    """Vectors scaled to length 1, in double precision; a zero vector stays as it is."""
+    matrix = np.stack([np.asarray(e, np.float64) for e in embeddings])
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(norms == 0, 1.0, norms)
 
-def nearest_identity(vectors: DataFrame, cutoff: float = MATCH_CUTOFF,
-                     block: int = GALLERY_BLOCK,
-                     max_broadcast: int = MAX_BROADCAST_GALLERY) -> DataFrame:
-    """Exact nearest gallery vector by cosine distance for every probe.
 
-    A gallery of at most ``max_broadcast`` vectors (checked with a count) is sent once to
-    every task and probes are scored with matrix products in Arrow batches. A larger
-    gallery is cut into blocks of ``block`` vectors; every probe meets every block through
-    an equi-join on a block number and the per-block winners are reduced with a partial
-    ``min_by``. The work is all pairs either way, as an exact search must be.
-    """
-    gallery = vectors.filter(F.col("role") == "gallery")
-    probes = vectors.filter(F.col("role") == "probe")
-    if gallery.count() <= max_broadcast:
-        return _nearest_broadcast(gallery, probes, cutoff)
-    return _nearest_blocked(gallery, probes, cutoff, block)
+def _nearest_in_cell(cell: pd.DataFrame) -> pd.DataFrame:
+    """The nearest gallery vector of each probe of a cell (the smallest id on a tie)."""
+    gallery = cell[cell["role"] == "gallery"].sort_values("vector_id")
+    probes = cell[cell["role"] == "probe"]
+    if gallery.empty or probes.empty:
+        return pd.DataFrame({"probe_id": [], "g_id": [], "g_identity": [], "distance": []})
+    distance = 1.0 - _unit_rows(probes["embedding"]) @ _unit_rows(gallery["embedding"]).T
+    best = distance.argmin(axis=1)
+    return pd.DataFrame({"probe_id": probes["vector_id"].to_numpy(),
+                         "g_id": gallery["vector_id"].to_numpy()[best],
+                         "g_identity": gallery["identity"].to_numpy()[best],
+                         "distance": distance[np.arange(len(best)), best]})
 
 
-NEAREST_SCHEMA = T.StructType([
-    T.StructField("probe_id", T.LongType()), T.StructField("matched_vector_id", T.LongType()),
-    T.StructField("identity", T.StringType()), T.StructField("distance", T.DoubleType())])
+def _match(vectors: DataFrame, keys: list[str], block: int) -> DataFrame:
+    """The nearest gallery vector among those that share ``keys`` with a probe.
 
+    Both sides of a key are cut into blocks by a hash of the id and each pair of blocks is
+    compared in a task of its own, so no task holds more than about two blocks.
+    """
+    blocks = vectors.groupBy(*keys).agg(*[
+        F.ceil(F.count_if(F.col("role") == role) / block).cast("int").alias(f"_{role}")
+        for role in ("gallery", "probe")]).filter("_gallery > 0 AND _probe > 0")
+    enrolled = F.col("role") == "gallery"
+    dealt = vectors.join(blocks, keys).withColumns({
+        "_own": F.pmod(F.xxhash64("vector_id"), F.when(enrolled, F.col("_gallery"))
+                                                 .otherwise(F.col("_probe"))).cast("int"),
+        "_other": F.explode(F.sequence(F.lit(0), F.when(enrolled, F.col("_probe"))
+                                                  .otherwise(F.col("_gallery")) - 1))})
+    cells = dealt.select(*keys, F.when(enrolled, F.col("_own")).otherwise(F.col("_other")).alias("_g"),
+                         F.when(enrolled, F.col("_other")).otherwise(F.col("_own")).alias("_p"),
+                         "role", "vector_id", "identity", "embedding")
+    found = cells.groupBy(*keys, "_g", "_p").applyInPandas(_nearest_in_cell, NEAREST_SCHEMA)
+    return found.groupBy("probe_id").agg(
+        F.min_by(F.struct("distance", "g_id", "g_identity"), F.struct("distance", "g_id")).alias("_m"))
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(norms == 0, 1.0, norms)
 
+def nearest_identity(vectors: DataFrame, cutoff: float = MATCH_CUTOFF,
+                     block: int = BLOCK) -> DataFrame:
+    """Exact nearest gallery vector by cosine distance for every probe.
 
-def _nearest_broadcast(gallery: DataFrame, probes: DataFrame, cutoff: float) -> DataFrame:
-    rows = gallery.select("vector_id", "identity", "embedding").orderBy("vector_id").collect()
-    ids = np.array([r.vector_id for r in rows], dtype=np.int64)
-    names = [r.identity for r in rows]
-    matrix = _unit_rows(np.array([r.embedding for r in rows], dtype=np.float64)) if rows else None
-    shared = probes.sparkSession.sparkContext.broadcast((ids, names, matrix))
-
-    def score(batches):
-        g_ids, g_names, g = shared.value
-        for pdf in batches:
-            n = len(pdf)
-            best_d = np.full(n, np.inf)
-            best_i = np.full(n, -1, dtype=np.int64)
-            if g is not None and n:
-                p = _unit_rows(np.stack(pdf["embedding"].map(
-                    lambda e: np.asarray(e, dtype=np.float64)).to_list()))
-                for lo in range(0, len(g_ids), GALLERY_BLOCK):
-                    d = 1.0 - p @ g[lo:lo + GALLERY_BLOCK].T
-                    j = np.argmin(d, axis=1)
-                    dj = d[np.arange(n), j]
-                    better = dj < best_d
-                    best_d[better], best_i[better] = dj[better], j[better] + lo
-            found = best_i >= 0
-            match = found & (best_d <= cutoff)
-            yield pd.DataFrame({
-                "probe_id": pdf["vector_id"].astype("int64"),
-                "matched_vector_id": pd.array(
-                    [int(g_ids[i]) if m else None for i, m in zip(best_i, match)], dtype="Int64"),
-                "identity": [g_names[i] if m else UNKNOWN for i, m in zip(best_i, match)],
-                "distance": np.where(found, best_d, np.nan)})
-
-    return probes.select("vector_id", "embedding").mapInPandas(score, NEAREST_SCHEMA)
-
-
-def _nearest_blocked(gallery: DataFrame, probes: DataFrame, cutoff: float,
-                     block: int) -> DataFrame:
-    gallery = gallery.select(F.col("vector_id").alias("g_id"), F.col("identity").alias("g_identity"),
-                             _unit("embedding").alias("g_vec"))
-    probes = probes.select(F.col("vector_id").alias("probe_id"), _unit("embedding").alias("p_vec"))
-    lo = gallery.select(F.coalesce(F.min("g_id"), F.lit(0))).scalar()
-    span = gallery.select(F.coalesce(F.max("g_id"), F.lit(0))
-                          - F.coalesce(F.min("g_id"), F.lit(0))).scalar()
-    gallery = gallery.withColumn("_b", F.floor((F.col("g_id") - lo) / block))
-    replicated = probes.withColumn(
-        "_b", F.explode(F.sequence(F.lit(0), F.floor(span / block).cast("bigint"))))
-    pairs = replicated.join(gallery, "_b")
-    dot = F.aggregate(F.zip_with("p_vec", "g_vec", lambda a, b: a * b), F.lit(0.0),
-                      lambda acc, v: acc + v)
-    dist = (F.lit(1.0) - dot).alias("distance")
-    best = (pairs.select("probe_id", "g_id", "g_identity", dist)
-                 .groupBy("probe_id")
-                 .agg(F.min_by(F.struct("distance", "g_id", "g_identity"),
-                               F.struct("distance", "g_id")).alias("_m")))
+    Every block of probes meets every block of the gallery: the work is all pairs, as an exact
+    search must be, and spreads over as many tasks as there are pairs of blocks.
+    """
+    usable = vectors.filter(F.col("embedding").isNotNull()).withColumn("_all", F.lit(0))
+    best = _match(usable, ["_all"], block)
     matched = F.col("_m.distance") <= F.lit(cutoff)
-    result = probes.select("probe_id").join(best, "probe_id", "left")
-    return result.select(
-        "probe_id", F.when(matched, F.col("_m.g_id")).alias("matched_vector_id"),
-        F.when(matched, F.col("_m.g_identity")).otherwise(F.lit(UNKNOWN)).alias("identity"),
-        F.col("_m.distance").alias("distance"))
+    return (vectors.filter(F.col("role") == "probe").select(F.col("vector_id").alias("probe_id"))
+                   .join(best, "probe_id", "left")
+                   .select("probe_id", F.when(matched, F.col("_m.g_id")).alias("matched_vector_id"),
+                           F.when(matched, F.col("_m.g_identity")).otherwise(F.lit(UNKNOWN))
+                            .alias("identity"),
+                           F.col("_m.distance").alias("distance")))
 
 
 NEAREST_IDENTITY_SQL = """
@@ -367,39 +330,34 @@ FROM p LEFT JOIN b ON p.probe_id = b.probe_id
 """
 
 
-def nearest_identity_approx(vectors: DataFrame, cutoff: float = MATCH_CUTOFF,
-                            bucket_length: float = 2.0, tables: int = 24,
-                            seed: int = 7) -> DataFrame:
+def nearest_identity_approx(vectors: DataFrame, cutoff: float = MATCH_CUTOFF, bits: int = 8,
+                            tables: int = 64, seed: int = 7, block: int = BLOCK) -> DataFrame:
     """Nearest gallery match through locality-sensitive hashing, for very large galleries.
 
-    On unit vectors the Euclidean distance is ``sqrt(2 * cosine distance)``, so a random-
-    projection LSH join with that threshold finds candidate pairs by equi-joins on hash
-    buckets; only candidates are compared exactly. Every reported match is a real pair
-    within the cut-off; a probe whose true neighbours all miss its buckets reads Unknown.
+    In each of ``tables`` hash tables a vector's key is the side of ``bits`` random planes on
+    which it lies. Near vectors agree on all planes of some table; only vectors that share a
+    key are compared. More bits mean fewer comparisons and call for more tables. Every reported
+    match is a real pair within the cut-off; a probe whose true neighbours all miss its keys
+    reads Unknown, with no distance.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    unit = vectors.select("vector_id", "role", "identity",
-                          array_to_vector(_unit("embedding")).alias("features"))
-    gallery = unit.filter(F.col("role") == "gallery")
-    probes = unit.filter(F.col("role") == "probe")
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
-                                      bucketLength=bucket_length, numHashTables=tables, seed=seed)
-    model = lsh.fit(gallery)
-    radius = math.sqrt(2.0 * cutoff) + 1e-9
-    pairs = model.approxSimilarityJoin(probes, gallery, radius, distCol="euclid")
-    cand = pairs.select(F.col("datasetA.vector_id").alias("probe_id"),
-                        F.col("datasetB.vector_id").alias("g_id"),
-                        F.col("datasetB.identity").alias("g_identity"),
-                        (F.col("euclid") * F.col("euclid") / 2.0).alias("distance"))
-    best = (cand.filter(F.col("distance") <= cutoff).groupBy("probe_id")
-                .agg(F.min_by(F.struct("distance", "g_id", "g_identity"),
-                              F.struct("distance", "g_id")).alias("_m")))
-    return (probes.select(F.col("vector_id").alias("probe_id")).join(best, "probe_id", "left")
-                  .select("probe_id", F.col("_m.g_id").alias("matched_vector_id"),
-                          F.coalesce(F.col("_m.g_identity"), F.lit(UNKNOWN)).alias("identity"),
-                          F.col("_m.distance").alias("distance")))
+    @F.pandas_udf("array<int>")
+    def plane_sides(embeddings: pd.Series) -> pd.Series:
+        if embeddings.empty:
+            return pd.Series([], dtype=object)
+        matrix = np.stack([np.asarray(e, np.float64) for e in embeddings])
+        planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], tables * bits))
+        sides = (matrix @ planes > 0).reshape(len(matrix), tables, bits)
+        return pd.Series(list((sides @ (1 << np.arange(bits))).astype(np.int32)))
+
+    keyed = vectors.filter(F.col("embedding").isNotNull()).select(
+        "role", "vector_id", "identity", "embedding",
+        F.posexplode(plane_sides("embedding")).alias("_table", "_side"))
+    best = _match(keyed, ["_table", "_side"], block).filter(F.col("_m.distance") <= cutoff)
+    return (vectors.filter(F.col("role") == "probe").select(F.col("vector_id").alias("probe_id"))
+                   .join(best, "probe_id", "left")
+                   .select("probe_id", F.col("_m.g_id").alias("matched_vector_id"),
+                           F.coalesce(F.col("_m.g_identity"), F.lit(UNKNOWN)).alias("identity"),
+                           F.col("_m.distance").alias("distance")))
 
 
 # --- enrolment shots --------------------------------------------------------------------------
