@@ -6,8 +6,8 @@ weight = max(0.01, (1 + 1.5 category match + 1.3 fabric match + 1.2 season match
 
 A weight depends on the shopper only through their *taste signature* (category, fabric,
 season, price sensitivity, promotion propensity), and a store has few of those, so products
-are scored once per signature and shoppers look their signature up. The number of signatures
-is checked before they are spread over the catalogue.
+are scored once per signature and shoppers look their signature up. Signatures are dealt to
+blocks that the catalogue meets one by one, so their number has no limit.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Preference weights of a category, fabric and season match.
 CATEGORY_WEIGHT, FABRIC_WEIGHT, SEASON_WEIGHT = 1.5, 1.3, 1.2
 MIN_WEIGHT = 0.01
-MAX_SIGNATURES = 5000
+BLOCKS = 64  # signatures are dealt to so many blocks
 TASTE = ["category", "fabric", "season", "price_sensitivity", "promo_propensity"]
 
 
@@ -28,14 +28,11 @@ def taste_signatures(tastes: DataFrame) -> DataFrame:
     return sig.withColumn("signature_id", F.xxhash64(*TASTE))
 
 
-def signature_affinity(tastes: DataFrame, products: DataFrame,
-                       max_signatures: int = MAX_SIGNATURES) -> DataFrame:
+def signature_affinity(tastes: DataFrame, products: DataFrame) -> DataFrame:
     """Weight of every product for every taste signature."""
-    sigs = taste_signatures(tastes).collect()
-    if len(sigs) > max_signatures:
-        raise ValueError(f"{len(sigs)} taste signatures exceed {max_signatures}")
-    fields = ["signature_id", *TASTE]
-    spread = F.array(*[F.struct(*[F.lit(r[f]).alias(f"t_{f}") for f in fields]) for r in sigs])
+    signatures = taste_signatures(tastes).select(
+        *[F.col(c).alias(f"t_{c}") for c in ["signature_id", *TASTE]],
+        F.pmod("signature_id", F.lit(BLOCKS)).cast("int").alias("_block"))
     top_base = products.select(F.max("base_price")).scalar()
     markdown = F.coalesce(F.lit(1.0) - F.try_divide(F.col("current_price"), F.col("base_price")),
                           F.lit(0.0))
@@ -49,7 +46,9 @@ def signature_affinity(tastes: DataFrame, products: DataFrame,
     promo = 1 + markdown * F.col("t_promo_propensity")
     weight = F.greatest(pref * price * promo * F.col("popularity"), F.lit(MIN_WEIGHT))
     return (products.select("product_id", "category", "fabric", "season", "current_price",
-                            "base_price", "popularity", F.inline(spread))
+                            "base_price", "popularity",
+                            F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_block"))
+                    .join(signatures, "_block")
                     .select(F.col("t_signature_id").alias("signature_id"), "product_id",
                             weight.alias("weight")))
 

@@ -12,10 +12,14 @@ is scored in one pass and the most profitable point kept with a grouped ``max_by
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefloor.sources.warehouse import path_exists
+
 CATEGORICAL = ["name", "category", "gender", "fabric", "season"]
 NUMERIC = ["mean_unit_price", "cost", "popularity", "base_price"]
 TARGET = "units_sold"
@@ -62,33 +66,33 @@ def _max_bins(rows: DataFrame) -> int:
 ROWS_PER_TASK = 1_000_000
 
 
-def _sized(rows: DataFrame) -> DataFrame:
-    """``rows`` cached in as many partitions as its size calls for (at most one per core)."""
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` cached for the rounds of one fit, in as many partitions as its size calls for
+    (at most one per core)."""
     rows = rows.persist()
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, math.ceil(rows.count() / ROWS_PER_TASK)))
-    return rows.coalesce(parts)
+    try:
+        parallelism = rows.sparkSession.sparkContext.defaultParallelism
+        yield rows.coalesce(max(1, min(parallelism, math.ceil(rows.count() / ROWS_PER_TASK))))
+    finally:
+        rows.unpersist()
 
 
 def fit_demand(daily: DataFrame, rounds: int = ROUNDS, rate: float = RATE):
     """Fit the demand pipeline on ``daily_demand`` rows."""
-    rows = _sized(_training_rows(daily))
-    model = demand_pipeline(_max_bins(rows), rounds, rate).fit(rows)
-    rows.unpersist()
-    return model
+    with _cached(_training_rows(daily)) as rows:
+        return demand_pipeline(_max_bins(rows), rounds, rate).fit(rows)
 
 
 def fit_or_load(daily: DataFrame, path: str, rounds: int = ROUNDS):
     """The saved demand model at ``path``, or a new fit saved there (reused as is)."""
     from pyspark.ml import PipelineModel
 
-    try:
+    if path_exists(daily.sparkSession, f"{path}/metadata"):
         return PipelineModel.load(path)
-    except Exception:
-        # Nothing saved at ``path`` yet.
-        model = fit_demand(daily, rounds)
-        model.write().save(path)
-        return model
+    model = fit_demand(daily, rounds)
+    model.write().save(path)
+    return model
 
 
 def predict(model, daily: DataFrame, column: str = "predicted_units") -> DataFrame:
@@ -121,9 +125,9 @@ def update_demand(model, batch: DataFrame, rounds: int = UPDATE_ROUNDS,
     """Continue boosting ``model`` on ``batch`` with ``rounds`` more trees at ``rate``."""
     rows = _training_rows(batch)
     base = model.transform(rows).select(*rows.columns, F.col("prediction").alias("_before"))
-    resid = _sized(base.withColumn("residual", F.col("label") - F.col("_before")).drop("_before"))
-    residual = demand_pipeline(_max_bins(resid), rounds, rate, label="residual").fit(resid)
-    resid.unpersist()
+    missed = base.withColumn("residual", F.col("label") - F.col("_before")).drop("_before")
+    with _cached(missed) as resid:
+        residual = demand_pipeline(_max_bins(resid), rounds, rate, label="residual").fit(resid)
     return BoostedUpdate(model, residual)
 
 
