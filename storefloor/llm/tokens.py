@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import cache
 
@@ -56,9 +57,10 @@ class WordEncoder:
         split = [PIECE.findall(text or "") for text in texts]
         if len(self.known) > self.keep:
             self.known.clear()
-        new = list({piece for pieces in split for piece in pieces}.difference(self.known))
+        new = list(set().union(*split).difference(self.known))
+        code = "H" if self.width == 2 else "I"
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, f"<u{self.width}").tobytes()
+            self.known[piece] = struct.pack(f"<{len(found.ids)}{code}", *found.ids)
         return [b"".join(map(self.known.__getitem__, pieces)) + self.end for pieces in split]
 
 
