@@ -568,7 +568,7 @@ def markdown_prices(spark: SparkSession, root: str, markdowns: DataFrame,
 
 
 def purchase_affinity(spark: SparkSession, root: str, tastes: DataFrame) -> DataFrame:
-    """Product weights per taste signature for the shoppers in ``tastes``."""
+    """Product weights per taste signature for the customers in ``tastes``."""
     return aff.signature_affinity(tastes, Store(spark, root).products)
 
 

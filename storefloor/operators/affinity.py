@@ -1,12 +1,12 @@
-"""Purchase affinity: how strongly a shopper's taste pulls towards each product.
+"""Purchase affinity: how strongly a customer's taste pulls towards each product.
 
 weight = max(0.01, (1 + 1.5 category match + 1.3 fabric match + 1.2 season match)
                    x exp(-price_sensitivity x current_price / max base price)
                    x (1 + markdown x promo_propensity) x popularity)
 
-A weight depends on the shopper only through their *taste signature* (category, fabric,
+A weight depends on the customer only through their *taste signature* (category, fabric,
 season, price sensitivity, promotion propensity), and a store has few of those, so products
-are scored once per signature and shoppers look their signature up. Signatures are dealt to
+are scored once per signature and customers look their signature up. Signatures are dealt to
 blocks that the catalogue meets one by one, so their number has no limit.
 """
 
@@ -23,8 +23,8 @@ TASTE = ["category", "fabric", "season", "price_sensitivity", "promo_propensity"
 
 
 def taste_signatures(tastes: DataFrame) -> DataFrame:
-    """Distinct taste signatures with an id and the number of shoppers holding each."""
-    sig = tastes.groupBy(*TASTE).agg(F.count(F.lit(1)).alias("shoppers"))
+    """Distinct taste signatures with an id and the number of customers holding each."""
+    sig = tastes.groupBy(*TASTE).agg(F.count(F.lit(1)).alias("customers"))
     return sig.withColumn("signature_id", F.xxhash64(*TASTE))
 
 
@@ -54,5 +54,5 @@ def signature_affinity(tastes: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def customer_signatures(tastes: DataFrame) -> DataFrame:
-    """Each shopper's taste signature id, to look up their product weights."""
+    """Each customer's taste signature id, to look up their product weights."""
     return tastes.select("customer_id", F.xxhash64(*TASTE).alias("signature_id"))
