@@ -59,18 +59,22 @@ def telling_words(notices: list[str], agreement: float) -> list[str]:
     for notice in notices:
         words = [w for w in re.split(r"[^\w.-]+|[.-]+(?=\s|$)", notice.lower()) if w]
         grams.append({(w,) for w in words} | set(zip(words, words[1:])))
+    def holds(gram: tuple[str, ...], word: str) -> bool:
+        return any(word in other for other in gram)
+
     telling: list[str] = []
-    left = [(set(g), agreement * len(g)) for g in grams]
+    left = [(g, agreement * len(g)) for g in grams]
     while left := [(g, least) for g, least in left if len(g) >= least]:
         words = sorted({word for g, _ in left for gram in g for word in gram})
-        telling.append(max(words, key=lambda w: (min(len(w), 6), sum(w in gram for g, _ in left for gram in g))))
-        left = [({gram for gram in g if telling[-1] not in gram}, least) for g, least in left]
+        telling.append(max(words, key=lambda w: (
+            min(len(w), 6), sum(holds(gram, w) for g, _ in left for gram in g))))
+        left = [({gram for gram in g if not holds(gram, telling[-1])}, least) for g, least in left]
     return telling
 
 
 def paragraphs(text: str = "text") -> Column:
     """The lines of a text, cut after sentences."""
-    return F.split(F.col(text), r"\n|(?<=[.!?])\s+(?=\p{Lu})")
+    return F.split(F.regexp_replace(text, r"([.!?])[^\S\n]+(?=\p{Lu})", "$1\n"), "\n")
 
 
 def train_classifier(docs: DataFrame, others: int = 5000) -> tuple[PipelineModel, float]:
@@ -126,10 +130,15 @@ def licence_notices(docs: DataFrame, agreement: float = 0.5) -> DataFrame:
     texts have no notices; repeated rows each have their own.
     """
     model, least = train_classifier(docs)
-    lower = F.lower("notice")
     telling = telling_words([n for texts in NOTICES.values() for n in texts], agreement)
-    rows = docs.select("doc_id", F.posexplode(paragraphs()).alias("paragraph", "notice")).filter(
-        reduce(lambda a, b: a | b, [F.contains(lower, F.lit(word)) for word in telling]))
+    # Lower case is a field of its own, made once for all words. Without "outer", Spark would
+    # split every text a second time to drop empty lists.
+    cased = F.transform(paragraphs(), lambda p: F.struct(p.alias("notice"), F.lower(p).alias("lower")))
+    rows = (docs.filter("text is not null")
+                .select("doc_id", F.posexplode_outer(cased).alias("paragraph", "_text"))
+                .filter(reduce(lambda a, b: a | b, [F.contains(F.col("_text.lower"), F.lit(word))
+                                                    for word in telling]))
+                .select("doc_id", "paragraph", "_text.notice"))
     likely = _classified(rows.withColumn("grams", word_grams(F.col("notice"))), model).filter(
         (F.col("family") != UNKNOWN) & (F.col("chance") >= least))
     share = F.transform("templates", lambda grams: F.size(F.array_intersect("grams", grams))
