@@ -4,6 +4,7 @@
 * A product name from its gender, category and fabric: ``Women's Coat Wool``.
 * A product description from category, fabric and season:
   ``Coat in wool, to wear in winter.``
+  Unknown parts are left out of both.
 * Timestamps written as a date only, to the second, or ISO with microseconds.
 """
 
@@ -26,14 +27,16 @@ def email_from_name(name: Column | str, domain: str = "mail.example") -> Column:
 
 
 def product_name(gender: Column | str, category: Column | str, fabric: Column | str) -> Column:
-    who = F.when(_c(gender) == "F", F.lit("Women")).otherwise(F.lit("Men"))
-    return F.concat(who, F.lit("'s "), _c(category), F.lit(" "), _c(fabric))
+    who = F.when(_c(gender) == "F", F.lit("Women's")).when(_c(gender) == "M", F.lit("Men's"))
+    return F.concat_ws(" ", who, _c(category), _c(fabric))
 
 
 def product_description(category: Column | str, fabric: Column | str,
                         season: Column | str) -> Column:
-    return F.concat(_c(category), F.lit(" in "), F.lower(_c(fabric)),
-                    F.lit(", to wear in "), F.lower(_c(season)), F.lit("."))
+    return F.concat(F.coalesce(_c(category), F.lit("Garment")),
+                    F.coalesce(F.concat(F.lit(" in "), F.lower(_c(fabric))), F.lit("")),
+                    F.coalesce(F.concat(F.lit(", to wear in "), F.lower(_c(season))), F.lit("")),
+                    F.lit("."))
 
 
 def parse_timestamp(text: Column | str) -> Column:

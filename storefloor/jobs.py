@@ -68,6 +68,11 @@ def daily_demand(spark: SparkSession, root: str) -> DataFrame:
     return sales.daily_demand(_fact(Store(spark, root), with_headers=True))
 
 
+def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return sales.order_reconciliation(store.purchases, store.purchase_lines)
+
+
 # --- customer reports ----------------------------------------------------------------------
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
@@ -90,6 +95,10 @@ def top_spenders(spark: SparkSession, root: str) -> DataFrame:
     return cust.top_spenders(customer_features(spark, root))
 
 
+def missing_emails(spark: SparkSession, root: str) -> DataFrame:
+    return cust.missing_emails(Store(spark, root).customer_master)
+
+
 # --- stock ---------------------------------------------------------------------------------
 
 def available_items(spark: SparkSession, root: str) -> DataFrame:
@@ -172,6 +181,12 @@ def weighted_item_sample(spark: SparkSession, root: str, seed: int = 0) -> DataF
     return inv.weighted_item_sample(Store(spark, root).stock_items, 3, seed)
 
 
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return inv.stock_turnover(store.stock_receipts, store.stock_items, store.purchase_lines,
+                              store.purchases)
+
+
 # --- catalogue and offers --------------------------------------------------------------------
 
 def catalogue_by_gender(spark: SparkSession, root: str, gender: str | None = None) -> DataFrame:
@@ -209,6 +224,10 @@ def offer_conversion(spark: SparkSession, root: str) -> DataFrame:
     return off.offer_conversion(store.offers, store.purchase_lines)
 
 
+def catalogue_labels(spark: SparkSession, root: str) -> DataFrame:
+    return off.catalogue_labels(Store(spark, root).products)
+
+
 # --- emotions --------------------------------------------------------------------------------
 
 def frustration_alerts(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
@@ -305,6 +324,11 @@ def customer_floor_cells(spark: SparkSession, root: str) -> DataFrame:
     return floor.customer_cells(Store(spark, root).bag_positions)
 
 
+def dwell_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    store = Store(spark, root)
+    return floor.dwell_by_zone(store.bag_positions, store.floor_areas)
+
+
 # --- faces -------------------------------------------------------------------------------------
 
 def largest_face_per_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -453,6 +477,12 @@ def segment_top_products(spark: SparkSession, root: str,
     return seg.segment_top_products(fact, seg.customer_profiles(model, fact))
 
 
+def segment_sales_mix(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    model, fact = _segments(spark, root, model_path)
+    return seg.segment_sales_mix(_fact(Store(spark, root), with_headers=True),
+                                 seg.customer_profiles(model, fact))
+
+
 # Purchases before this date form the saved segmentation; later ones are the update batch.
 UPDATE_CUTOFF = "2025-07-01"
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storefloor.functions.cleaning import CATEGORIES, FABRICS, SIZES, vocabulary_column
 from storefloor.functions.ids import format_id, id_number
+from storefloor.functions.labels import email_from_name
 from storefloor.functions.ranking import number_rows, top_k
 from storefloor.operators.sales import SALES_FACT_SQL
 
@@ -186,3 +187,27 @@ def register_customers(existing: DataFrame, batch: DataFrame, order: list[str])
     numbered = number_rows(batch, order=order, name="_i")
     return numbered.select(format_id("CUST", start + F.col("_i"), 5).alias("customer_id"),
                            "name", "email", "gender")
+
+
+def missing_emails(customers: DataFrame) -> DataFrame:
+    """A proposed address for every customer without one, and whether it is still free: nobody
+    has it stored, and it is proposed only once."""
+    people = customers.select("customer_id", "name", "email").dropDuplicates(["customer_id"])
+    proposed = people.filter("email is null").select(
+        "customer_id", email_from_name(F.trim("name")).alias("email"))
+    stored = people.filter("email is not null").select(F.lower(F.trim("email")).alias("email"))
+    uses = (proposed.select("email").unionAll(stored).groupBy("email")
+                    .agg(F.count(F.lit(1)).alias("uses")))
+    return proposed.join(uses, "email").select(
+        "customer_id", "email", (F.col("uses") == 1).alias("free"))
+
+
+MISSING_EMAILS_SQL = """
+WITH people AS (SELECT DISTINCT customer_id, name, email FROM customer_master),
+proposed AS (SELECT customer_id, replace(lower(trim(name)), ' ', '.') || '@mail.example' AS email
+             FROM people WHERE email IS NULL)
+SELECT customer_id, email,
+       count(*) OVER (PARTITION BY email) = 1 AND email NOT IN (
+         SELECT lower(trim(email)) FROM people WHERE email IS NOT NULL) AS free
+FROM proposed
+"""

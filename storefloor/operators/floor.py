@@ -7,7 +7,7 @@ the very end, from at most 400 cells per customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefloor.functions.grid import dense_grid, floor_bin
@@ -146,3 +146,47 @@ def buyer_sketches(lines: DataFrame, items: DataFrame, lg_k: int = HLL_LG_K) ->
 def approx_product_buyers(lines: DataFrame, items: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return buyer_sketches(lines, items, lg_k).select(
         "product_id", F.hll_sketch_estimate("buyers_sketch").alias("buyers"))
+
+
+def dwell_by_zone(positions: DataFrame, areas: DataFrame) -> DataFrame:
+    """Seconds that customers spend in each display area, with its visits and customers.
+
+    A reading lasts until the next one of its visit and counts for the area where it lies; the
+    last one lasts no time. An area holds its upper edges but not its lower ones, except at the
+    edge of the floor. Areas without readings are listed with zeros.
+    """
+    visit = Window.partitionBy("session_id").orderBy("timestamp", "x", "y")
+    lasting = F.lead(F.unix_micros("timestamp")).over(visit) - F.unix_micros("timestamp")
+    readings = (positions.filter("session_id is not null").dropDuplicates()
+                .select("session_id", "customer_id", "x", "y",
+                        F.coalesce(lasting, F.lit(0)).alias("micros")))
+    areas = areas.dropDuplicates(["area"])
+
+    def within(axis: str) -> Column:
+        low, high = F.col(f"{axis}_min"), F.col(f"{axis}_max")
+        return ((F.col(axis) > low) | ((F.col(axis) == 0) & (low == 0))) & (F.col(axis) <= high)
+
+    # A shop has a handful of display areas, however many readings there are.
+    spent = (readings.join(F.broadcast(areas), within("x") & within("y")).groupBy("area")
+             .agg(F.sum("micros").alias("micros"), F.count_distinct("session_id").alias("visits"),
+                  F.count_distinct("customer_id").alias("customers")))
+    return areas.select("area").join(spent, "area", "left").select(
+        "area", (F.coalesce("micros", F.lit(0)) / 1e6).alias("seconds"),
+        F.coalesce("visits", F.lit(0)).alias("visits"),
+        F.coalesce("customers", F.lit(0)).alias("customers"))
+
+
+DWELL_BY_ZONE_SQL = """
+WITH readings AS (
+  SELECT session_id, customer_id, x, y,
+         coalesce(epoch_us(lead("timestamp") OVER (PARTITION BY session_id
+                                                   ORDER BY "timestamp", x, y))
+                  - epoch_us("timestamp"), 0) AS micros
+  FROM (SELECT DISTINCT * FROM bag_positions WHERE session_id IS NOT NULL))
+SELECT a.area, coalesce(sum(r.micros), 0) / 1e6 AS seconds,
+       count(DISTINCT r.session_id) AS visits, count(DISTINCT r.customer_id) AS customers
+FROM (SELECT DISTINCT * FROM floor_areas) a LEFT JOIN readings r
+  ON (r.x > a.x_min OR (r.x = 0 AND a.x_min = 0)) AND r.x <= a.x_max
+ AND (r.y > a.y_min OR (r.y = 0 AND a.y_min = 0)) AND r.y <= a.y_max
+GROUP BY a.area
+"""

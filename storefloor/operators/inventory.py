@@ -7,7 +7,7 @@ produce a whole new stock table, so readers of the old one are never disturbed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefloor.functions.cleaning import SIZES, clean_size, clean_status, is_available
@@ -218,3 +218,47 @@ def weighted_item_sample(items: DataFrame, k: int = 3, seed: int = 0) -> DataFra
     keyed = pool.select("product_id", "item_id", (-F.log(u) / weight).alias("_key"))
     top = top_k_per_group(keyed, ["product_id"], k, [F.asc("_key"), F.asc("item_id")], "_rank")
     return top.select("product_id", "item_id")
+
+
+def stock_turnover(receipts: DataFrame, items: DataFrame, lines: DataFrame,
+                   purchases: DataFrame) -> DataFrame:
+    """Days from an item's restock to its sale, per product and size.
+
+    Restocks and sales of an item stand in one sequence of calendar days, a restock before a
+    sale of the same day. A restock is sold if a sale comes next, and unsold if another restock
+    or nothing does. So one shuffle on the item replaces a join of its restocks and sales.
+    """
+    headers = purchases.select("purchase_id", F.to_date("timestamp").alias("day")).dropDuplicates(
+        ["purchase_id"])
+    restocks = receipts.select("item_id", F.to_date("received_at").alias("day")).distinct()
+    sales = lines.select("purchase_id", "item_id").join(headers, "purchase_id")
+    events = restocks.withColumn("sale", F.lit(False)).unionByName(
+        sales.select("item_id", "day", F.lit(True).alias("sale")))
+    following = Window.partitionBy("item_id").orderBy("day", "sale")
+    days = F.when(F.lead("sale").over(following),
+                  F.date_diff(F.lead("day").over(following), F.col("day")))
+    shelf = items.select("item_id", "product_id", clean_size("size").alias("size"))
+    return (events.withColumn("days", days).filter(~F.col("sale")).join(shelf, "item_id")
+                  .groupBy("product_id", "size")
+                  .agg(F.count(F.lit(1)).alias("restocked"), F.count("days").alias("sold"),
+                       F.avg("days").alias("mean_days"),
+                       F.percentile("days", F.lit(0.5)).alias("median_days")))
+
+
+STOCK_TURNOVER_SQL = """
+WITH restocks AS (
+  SELECT item_id, day, lead(day) OVER (PARTITION BY item_id ORDER BY day) AS next_day
+  FROM (SELECT DISTINCT item_id, CAST(received_at AS DATE) AS day FROM stock_receipts)),
+sales AS (
+  SELECT DISTINCT l.item_id, CAST(h."timestamp" AS DATE) AS day
+  FROM purchase_lines l JOIN purchases h ON l.purchase_id = h.purchase_id),
+sold AS (
+  SELECT r.item_id, r.day, min(s.day) - r.day AS days
+  FROM restocks r LEFT JOIN sales s
+    ON s.item_id = r.item_id AND s.day >= r.day AND (r.next_day IS NULL OR s.day < r.next_day)
+  GROUP BY r.item_id, r.day)
+SELECT i.product_id, upper(trim(i.size)) AS size, count(*) AS restocked, count(days) AS sold,
+       avg(days) AS mean_days, median(days) AS median_days
+FROM sold JOIN stock_items i ON sold.item_id = i.item_id
+GROUP BY i.product_id, upper(trim(i.size))
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefloor.functions.labels import product_description, product_name
 from storefloor.operators.inventory import add_requests
 
 
@@ -193,3 +194,22 @@ SELECT p.offer_kind, count(*) AS offers, count(u.offer_id) AS converted,
 FROM p LEFT JOIN u ON p.offer_kind = u.offer_kind AND p.offer_id = u.offer_id
 GROUP BY p.offer_kind
 """
+
+
+def catalogue_labels(products: DataFrame) -> DataFrame:
+    """Display name and description of every product, and whether the stored name differs."""
+    name = product_name("gender", "category", "fabric")
+    return products.select(
+        "product_id", name.alias("name"),
+        product_description("category", "fabric", "season").alias("description"),
+        (~name.eqNullSafe(F.col("name"))).alias("changed"))
+
+
+CATALOGUE_LABELS_SQL = """
+SELECT product_id, label AS name,
+       coalesce(category, 'Garment') || coalesce(' in ' || lower(fabric), '')
+       || coalesce(', to wear in ' || lower(season), '') || '.' AS description,
+       label IS DISTINCT FROM name AS changed
+FROM (SELECT *, concat_ws(' ', CASE gender WHEN 'F' THEN 'Women''s' WHEN 'M' THEN 'Men''s' END,
+                          category, fabric) AS label FROM products)
+"""

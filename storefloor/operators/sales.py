@@ -159,3 +159,33 @@ FROM ({SALES_FACT_SQL}) f
 WHERE "timestamp" IS NOT NULL AND product_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def order_reconciliation(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order's stored total beside the sum of its lines, and whether they agree.
+
+    Amounts agree when they differ by less than half a cent. Orders that have only a header or
+    only lines are listed too.
+    """
+    headers = purchases.select("purchase_id", "total_amount").dropDuplicates(["purchase_id"])
+    sums = lines.dropDuplicates().groupBy("purchase_id").agg(
+        F.sum("unit_price").alias("line_total"), F.count(F.lit(1)).alias("lines"))
+    outcome = (F.when(F.col("total_amount").isNull(), "no header")
+                .when(F.col("lines").isNull(), "no lines")
+                .when(F.abs(F.col("total_amount") - F.col("line_total")) < 0.005, "agrees")
+                .otherwise("differs"))
+    return headers.join(sums, "purchase_id", "full").select(
+        "purchase_id", "total_amount", "line_total",
+        F.coalesce("lines", F.lit(0)).alias("lines"), outcome.alias("outcome"))
+
+
+ORDER_RECONCILIATION_SQL = """
+SELECT coalesce(h.purchase_id, l.purchase_id) AS purchase_id, h.total_amount, l.line_total,
+       coalesce(l.lines, 0) AS lines,
+       CASE WHEN h.purchase_id IS NULL THEN 'no header' WHEN l.purchase_id IS NULL THEN 'no lines'
+            WHEN abs(h.total_amount - l.line_total) < 0.005 THEN 'agrees' ELSE 'differs' END AS outcome
+FROM (SELECT DISTINCT purchase_id, total_amount FROM purchases) h
+FULL JOIN (SELECT purchase_id, sum(unit_price) AS line_total, count(*) AS lines
+           FROM (SELECT DISTINCT * FROM purchase_lines) GROUP BY purchase_id) l
+  ON h.purchase_id = l.purchase_id
+"""

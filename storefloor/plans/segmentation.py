@@ -262,3 +262,20 @@ def segment_top_products(fact: DataFrame, profiles: DataFrame, top_n: int = 8) -
     return (top.groupBy("cluster")
                .agg(F.array_sort(F.collect_list(F.struct("_r", "product_id"))).alias("_l"))
                .select("cluster", F.transform("_l", lambda s: s["product_id"]).alias("top_products")))
+
+
+def segment_sales_mix(fact: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Units and catalogue revenue per segment, month and category, and the category's share of
+    the segment's units in that month.
+
+    Lines are added up per customer before they meet the profiles, so a busy customer costs no
+    more than others. Lines without an order header or a category are left out.
+    """
+    bought = (fact.filter("timestamp is not null and category is not null")
+                  .groupBy("customer_id", F.trunc("timestamp", "month").alias("month"), "category")
+                  .agg(F.count(F.lit(1)).alias("units"), F.sum("current_price").alias("revenue")))
+    mix = (bought.join(profiles.select("customer_id", F.col("cluster").cast("long")), "customer_id")
+                 .groupBy("cluster", "month", "category")
+                 .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+    return mix.withColumn("unit_share", F.col("units") / F.sum("units").over(
+        Window.partitionBy("cluster", "month")))

@@ -52,6 +52,8 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("item_id", S), ("is_recom", B), ("is_prom", B), ("ts", TS)),
     "offers": _schema(("offer_kind", S), ("offer_id", L), ("customer_id", S), ("product_id", S),
                       ("weight", D), ("discount_percentage", D), ("created_at", TS)),
+    "stock_receipts": _schema(("item_id", S), ("received_at", TS)),
+    "floor_areas": _schema(("area", S), ("x_min", D), ("x_max", D), ("y_min", D), ("y_max", D)),
 }
 
 # The plaintext password column of the customer master; no job may carry it further.

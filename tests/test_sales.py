@@ -6,8 +6,10 @@ import pytest
 
 from storefloor import jobs
 from storefloor.operators import customers as cust
-from storefloor.operators import sales
-from tests.oracle import check
+from storefloor.operators import floor, sales
+from storefloor.operators import inventory as inv
+from storefloor.operators import offers as off
+from tests.oracle import assert_same, check, duck, rows
 
 CASES = [
     (jobs.sales_fact, sales.SALES_FACT_SQL),
@@ -21,6 +23,11 @@ CASES = [
     (jobs.profile_kpis, cust.PROFILE_KPIS_SQL),
     (jobs.preference_distribution, cust.PREFERENCE_DISTRIBUTION_SQL),
     (jobs.top_spenders, cust.TOP_SPENDERS_SQL),
+    (jobs.order_reconciliation, sales.ORDER_RECONCILIATION_SQL),
+    (jobs.missing_emails, cust.MISSING_EMAILS_SQL),
+    (jobs.stock_turnover, inv.STOCK_TURNOVER_SQL),
+    (jobs.dwell_by_zone, floor.DWELL_BY_ZONE_SQL),
+    (jobs.catalogue_labels, off.CATALOGUE_LABELS_SQL),
 ]
 
 
@@ -29,3 +36,18 @@ CASES = [
 def test_matches_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     check(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_segments_share_all_sales(spark, request, scale):
+    """Whatever the fit, the segments together have all lines of a month and category."""
+    root = request.getfixturevalue(scale)
+    mix = jobs.segment_sales_mix(spark, root).cache()
+    assert_same(rows(mix.groupBy("month", "category").agg({"units": "sum", "revenue": "sum"})
+                        .select("month", "category", "sum(units)", "sum(revenue)")),
+                duck(root, f"""SELECT CAST(date_trunc('month', "timestamp") AS DATE), category,
+                               count(*), sum(current_price) FROM ({sales.SALES_FACT_SQL})
+                               WHERE "timestamp" IS NOT NULL AND category IS NOT NULL
+                               GROUP BY ALL"""))
+    shares = mix.groupBy("cluster", "month").agg({"unit_share": "sum"}).collect()
+    assert all(abs(row[2] - 1) < 1e-9 for row in shares)
