@@ -47,9 +47,14 @@ NOTICES = {
 def word_grams(text: Column) -> Column:
     """Distinct words and word pairs of a text."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)"), lambda w: w != "")
-    after = F.slice(words, 2, F.greatest(F.size(words), F.lit(0)))
-    pairs = F.zip_with(words, after, lambda a, b: F.concat(a, F.lit(" "), b))  # null at the end
-    return F.array_distinct(F.array_compact(F.concat(words, pairs)))
+
+    def grams(words: Column) -> Column:
+        after = F.slice(words, 2, F.size(words))
+        pairs = F.zip_with(words, after, lambda a, b: F.concat(a, F.lit(" "), b))  # null at the end
+        return F.array_distinct(F.array_compact(F.concat(words, pairs)))
+
+    # As the one element of a list, the words are split once and not at each use.
+    return F.transform(F.array(words), grams)[0]
 
 
 def telling_words(notices: list[str], agreement: float) -> list[str]:
@@ -112,11 +117,17 @@ def train_classifier(docs: DataFrame, others: int = 5000) -> tuple[PipelineModel
 def _classified(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """``family`` and ``chance`` by the most likely class of ``grams``."""
     indexer, hashing, regression = model.stages
-    scored = regression.transform(hashing.transform(rows.drop("family")))
-    return scored.withColumn("family", F.element_at(
-        F.array(*map(F.lit, indexer.labels)), F.col("prediction").cast("int") + 1)).withColumn(
-        "chance", F.array_max(vector_to_array("probability"))).drop(
-        "features", "rawPrediction", "probability", "prediction")
+    only_chances = regression.copy({regression.rawPredictionCol: "", regression.predictionCol: ""})
+    scored = only_chances.transform(hashing.transform(rows.drop("family")))
+    # Filters are not pushed below an explode, so each paragraph is scored once and not again
+    # for every condition on the result.
+    scored = scored.withColumn("_chances", F.explode_outer(F.array(vector_to_array("probability"))))
+    chance = F.array_max("_chances")
+    return scored.withColumns({
+        "chance": chance,
+        "family": F.element_at(F.array(*map(F.lit, indexer.labels)),
+                               F.array_position("_chances", chance).cast("int")),
+    }).drop("features", "probability", "_chances")
 
 
 def licence_notices(docs: DataFrame, agreement: float = 0.5) -> DataFrame:
