@@ -74,16 +74,19 @@ class SeedIndex:
         own = self.words[item]
         low, high = max(0, -shift), min(len(own), len(words) - shift)
         same = own[low:high] == words[low + shift: high + shift]
-        # Each word in place scores 1 - s and each other one -s, so that a stretch with a
-        # positive sum has more than the share s in place.
+        # Each word in place scores 1 - s and each other one -s, so that a stretch has the share
+        # s in place if the sum does not fall from its start to its end. The earliest such start
+        # gives each end its most words in place.
         sums = np.concatenate([[0], np.cumsum(same - self.similarity)])
-        gain = sums - np.minimum.accumulate(sums)
-        end = int(np.argmax(gain))
-        start = int(np.argmin(sums[:end + 1]))
-        matched = int(same[start:end].sum())
+        begins = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-9)
+        placed = np.concatenate([[0], np.cumsum(same)])
+        end = int(np.argmax(placed - placed[begins]))
+        start = int(begins[end])
+        matched = int(placed[end] - placed[start])
         needed = min(self.min_words, math.ceil(self.similarity * len(own)))
         if matched >= needed:
-            return low + shift + start, low + shift + end, matched
+            inside = start + np.flatnonzero(same[start:end])
+            return low + shift + int(inside[0]), low + shift + int(inside[-1]) + 1, matched
         return None
 
 
