@@ -40,28 +40,35 @@ class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each different word only once.
 
     Such a tokenizer never joins characters across the pieces that ``PIECE`` finds, so the ids
-    of a text are those of its pieces in order. ``keep`` bounds the number of pieces remembered.
+    of a text are those of its pieces in order. Texts that hold one of the tokenizer's added tokens
+    are encoded whole. ``keep`` bounds the number of pieces remembered.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.end = end_id.to_bytes(self.width, "little")
         self.keep = keep
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        code = "H" if self.width == 2 else "I"
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield struct.pack(f"<{len(found.ids)}{code}", *found.ids)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, little-endian; null counts as empty."""
-        split = [PIECE.findall(text or "") for text in texts]
+        whole = [k for k, text in enumerate(texts) if text and any(t in text for t in self.added)]
+        apart = dict(zip(whole, self._ids([texts[k] for k in whole])))
+        split = [() if k in apart else PIECE.findall(text or "") for k, text in enumerate(texts)]
         if len(self.known) > self.keep:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
-        code = "H" if self.width == 2 else "I"
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = struct.pack(f"<{len(found.ids)}{code}", *found.ids)
-        return [b"".join(map(self.known.__getitem__, pieces)) + self.end for pieces in split]
+        self.known.update(zip(new, self._ids(new)))
+        return [apart.get(k, b"") + b"".join(map(self.known.__getitem__, pieces)) + self.end
+                for k, pieces in enumerate(split)]
 
 
 @cache
