@@ -45,17 +45,17 @@ def pair_cells(members: DataFrame, group: str, item: str, block: int = 1024) ->
     """Deal the members of every group to cells in which all pairs of the group meet.
 
     A group of more than ``block`` members is cut into blocks by a hash of ``item``, and each
-    pair of blocks is a cell (``group, low, high``). A row's own block is ``part``. Cells
-    never hold much more than two blocks, however large a group is; a pair of one block
+    pair of blocks is a cell (``group, low, high``). A row's own block is ``part``, one of
+    ``parts``. Cells never hold much more than two blocks, however large a group is; a pair of one block
     belongs to the cell with ``low = high``.
     """
     parts = members.groupBy(group).agg(
-        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_parts"))
+        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
     return (members.join(parts, group)
-            .withColumn("part", F.pmod(F.xxhash64(F.lit("part"), item), F.col("_parts")).cast("int"))
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+            .withColumn("part", F.pmod(F.xxhash64(F.lit("part"), item), F.col("parts")).cast("int"))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .withColumns({"low": F.least("part", "_other"), "high": F.greatest("part", "_other")})
-            .drop("_parts", "_other"))
+            .drop("_other"))
 
 
 def only_cell_pairs(linked: np.ndarray, part: np.ndarray) -> np.ndarray:

@@ -91,6 +91,21 @@ def _runs(flags: np.ndarray) -> list[dict]:
     return [{"low": a, "high": b} for a, b in zip(edges[::2], edges[1::2])]
 
 
+def search_blocks(held: DataFrame) -> DataFrame:
+    """Deal pieces (``anchor, piece, bytes``) to blocks in which all with one anchor meet.
+
+    Small groups share blocks of about ``BLOCK_BYTES``. Of a group of over 256 pieces, each pair
+    of its parts is a block by itself, in which the pieces of one part meet too.
+    """
+    blocks = (held.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BLOCK_BYTES + 1
+    shared = F.pmod(F.xxhash64("anchor"), F.lit(blocks))
+    return (pair_cells(held, "anchor", "piece", block=256)
+            .filter((F.col("parts") == 1) | (F.col("low") < F.col("high")))
+            .withColumn("block", F.when(F.col("parts") == 1, shared)
+                        .otherwise(F.xxhash64("anchor", "low", "high")))
+            .select("block", "anchor", "piece", "bytes"))
+
+
 def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """Bytes of each different ``text`` that a string of ``length`` bytes covers which stands
     elsewhere too: ``key`` (a hash of the text) and ``runs`` of repeated window starts.
@@ -120,10 +135,6 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
                                        (F.col("windows") + length - 1).cast("int")).alias("bytes"))
         .dropDuplicates(["anchor", "piece"]))
     held = staged(held, "contents")
-    blocks = (held.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BLOCK_BYTES + 1
-    cells = pair_cells(held, "anchor", "piece", block=256)
-    alone = F.pmod(F.xxhash64("anchor"), F.lit(blocks))
-    block = F.when(F.col("low") == F.col("high"), alone).otherwise(F.xxhash64("anchor", "low", "high"))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         repeated = repeated_starts(group["bytes"].tolist(), length)
@@ -131,7 +142,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         runs = [_runs(repeated[a: a + len(b) - length + 1]) for a, b in zip(first, group["bytes"])]
         return pd.DataFrame({"anchor": group["anchor"], "piece": group["piece"], "runs": runs})
 
-    found = (cells.withColumn("block", block).groupBy("block")
+    found = (search_blocks(held).groupBy("block")
              .applyInPandas(search, "anchor long, piece long, runs array<struct<low: long, high: long>>")
              .select("anchor", "piece", F.inline("runs")))
     # Copies of a piece repeat all of its windows.
