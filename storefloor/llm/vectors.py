@@ -15,7 +15,7 @@ from storefloor.llm.groups import (connected_components, local_roots, only_cell_
                                    staged)
 from storefloor.sources.tables import table_path
 
-EDGE = "node long, other long, cosine double"
+MET = "node long, other long, cosine double, joined boolean"
 PIVOTS_AT_ONCE = 256
 
 
@@ -31,15 +31,39 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _nearest(node: np.ndarray, other: np.ndarray, cosine: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best distinct neighbours of each node among these pairs."""
+def _nearest(node: np.ndarray, other: np.ndarray, cosine: np.ndarray, k: int, wide: int,
+             threshold: float) -> pd.DataFrame:
+    """The ``k`` best distinct neighbours of each node among these pairs, and up to ``wide``
+    while they are links."""
     edges = pd.DataFrame({"node": node, "other": other, "cosine": cosine}).drop_duplicates(
         ["node", "other"]).sort_values("cosine", ascending=False, kind="stable")
-    return edges[edges.groupby("node").cumcount() < k]
+    place = edges.groupby("node").cumcount()
+    return edges[(place < k) | (place < wide) & (edges["cosine"] >= threshold)]
 
 
-def first_graph(nodes: DataFrame, k: int, tables: int = 4) -> DataFrame:
-    """Neighbours among vectors that lie on the same side of random planes.
+def _best(edges: DataFrame, k: int, wide: int, threshold: float) -> DataFrame:
+    """The same choice as :func:`_nearest` for a whole graph."""
+    ranked = top_k_per_group(edges, ["node"], wide, [F.desc("cosine"), F.asc("other")])
+    return ranked.filter((F.col("rank") <= k) | (F.col("cosine") >= threshold)).drop("rank")
+
+
+def _joined(ids: np.ndarray, cosine: np.ndarray, threshold: float) -> pd.DataFrame:
+    """Pairs that join what the links among these vectors connect, one for each vector at most."""
+    linked = cosine >= threshold
+    np.fill_diagonal(linked, False)
+    some = np.flatnonzero(linked.any(axis=1))
+    roots = some[local_roots(linked[np.ix_(some, some)])]
+    return pd.DataFrame({"node": ids[some], "other": ids[roots]})[some != roots]
+
+
+def _met(near: pd.DataFrame, joined: list[pd.DataFrame]) -> pd.DataFrame:
+    groups = pd.concat(joined).drop_duplicates()
+    return pd.concat([near.assign(joined=False), groups.assign(cosine=0.0, joined=True)])
+
+
+def first_graph(nodes: DataFrame, k: int, threshold: float, tables: int = 4) -> DataFrame:
+    """Neighbours among vectors that lie on the same side of random planes, and the pairs
+    (``joined``) that hold together what links connect.
 
     Every table cuts a space into cells of about 64 vectors; crowded cells are dealt on.
     """
@@ -58,45 +82,47 @@ def first_graph(nodes: DataFrame, k: int, tables: int = 4) -> DataFrame:
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         units, ids = _units(cell["vector"]), cell["node"].to_numpy()
         cosine = units @ units.T
+        joined = _joined(ids, cosine, threshold)
         np.fill_diagonal(cosine, -2)
         best = np.argpartition(-cosine, min(k, len(ids) - 1), axis=1)[:, :k]
         row = np.repeat(np.arange(len(ids)), best.shape[1])
         found = cosine[row, best.ravel()]
-        return pd.DataFrame({"node": ids[row], "other": ids[best.ravel()], "cosine": found})[found > -2]
+        near = pd.DataFrame({"node": ids[row], "other": ids[best.ravel()], "cosine": found})
+        return _met(near[found > -2], [joined])
 
     dealt = nodes.withColumn("cell", F.explode(cells("vector"))).withColumn(
         "cell", F.xxhash64("space", "cell"))
-    edges = pair_cells(staged(dealt, "cells"), "cell", "node").groupBy("cell", "low", "high") \
-        .applyInPandas(compare, EDGE)
-    return top_k_per_group(edges.distinct(), ["node"], k, [F.desc("cosine"), F.asc("other")]).drop("rank")
+    return (pair_cells(staged(dealt, "cells"), "cell", "node").groupBy("cell", "low", "high")
+            .applyInPandas(compare, MET))
 
 
-def refine(edges: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
-    """One round of NN-descent: neighbours of a common neighbour are compared, and each node
-    keeps its ``k`` best."""
+def refine(edges: DataFrame, nodes: DataFrame, k: int, wide: int, threshold: float) -> DataFrame:
+    """One round of NN-descent: neighbours of a common neighbour are compared.
+
+    Returns the pairs met, like :func:`first_graph`. Lists full of links have up to ``wide``
+    entries instead of ``k``.
+    """
     back = edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "cosine")
-    around = top_k_per_group(edges.union(back).distinct(), ["node"], 2 * k,
-                             [F.desc("cosine"), F.asc("other")])
+    around = _best(edges.union(back).distinct(), 2 * k, 2 * wide, threshold)
     members = (around.select(F.col("node").alias("pivot"), F.col("other").alias("node"))
                      .join(nodes, "node"))
-    batches = max(1, nodes.count() // PIVOTS_AT_ONCE)
+    batches = max(1, nodes.count() // max(1, PIVOTS_AT_ONCE * k * k // (wide * wide)))
 
     def join_neighbours(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.sort_values("pivot", kind="stable")
         ids, pivots = batch["node"].to_numpy(), batch["pivot"].to_numpy()
         units = _units(batch["vector"])
         ends = [0, *(np.flatnonzero(pivots[1:] != pivots[:-1]) + 1), len(ids)]
-        pairs = []
+        pairs, joined = [], []
         for first, last in zip(ends, ends[1:]):
             cosine = units[first:last] @ units[first:last].T
             a, b = np.nonzero(~np.eye(last - first, dtype=bool))
             pairs.append((ids[first + a], ids[first + b], cosine[a, b]))
-        return _nearest(*map(np.concatenate, zip(*pairs)), k)
+            joined.append(_joined(ids[first:last], cosine, threshold))
+        return _met(_nearest(*map(np.concatenate, zip(*pairs)), k, wide, threshold), joined)
 
-    met = (members.withColumn("batch", F.pmod(F.xxhash64("pivot"), F.lit(batches))).groupBy("batch")
-                  .applyInPandas(join_neighbours, EDGE))
-    best = edges.union(met).groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
-    return top_k_per_group(best, ["node"], k, [F.desc("cosine"), F.asc("other")]).drop("rank")
+    return (members.withColumn("batch", F.pmod(F.xxhash64("pivot"), F.lit(batches))).groupBy("batch")
+                   .applyInPandas(join_neighbours, MET))
 
 
 def audit(nodes: DataFrame, groups: DataFrame, threshold: float, sample: int = 256) -> float:
@@ -150,9 +176,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, k: int =
     ``vec_id`` reachable through links) and ``kept`` (whether that is the vector itself).
 
     Equal vectors count as one node until the end. A graph of ``k`` neighbours is refined until
-    an audit finds ``recall`` of a sample's true links inside the groups that the graph joins,
-    for ``rounds`` rounds at most. Lists full of links would hide further ones, so they are
-    enlarged to their whole group: all its pairs are compared, in cells of bounded size.
+    an audit finds ``recall`` of a sample's true links inside the groups that all links met so
+    far join. Lists full of links would hide further ones, so they are doubled until no group
+    grows. In the end all pairs of a group are compared, in cells of bounded size; where
+    ``rounds`` rounds were not enough, all pairs of a label.
 
     Vectors without label, null or zero ones and those with null or non-finite components have
     no links. Vectors of different lengths are not compared.
@@ -164,13 +191,24 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, k: int =
         F.first("space").alias("space"), F.first("embedding").alias("vector"),
         F.count(F.lit(1)).alias("copies")), "nodes")
     plain = nodes.select("node", "space", "vector")
-    edges = staged(first_graph(plain, k), "graph")
+    near = threshold - 1e-9
+    met = staged(first_graph(plain, k, near), "met")
+    edges = staged(_best(met.filter("not joined").drop("joined").distinct(), k, k, near), "graph")
+    joined, wide, merged = met.filter("joined"), k, -1
     for _ in range(rounds):
-        edges = staged(refine(edges, plain, k), "graph")
-        groups = connected_components(edges.filter(F.col("cosine") >= threshold - 1e-9).select(
-            F.col("node").alias("a"), F.col("other").alias("b")))
-        if audit(plain, groups, threshold) >= recall:
+        met = staged(refine(edges, plain, k, wide, near), "met")
+        joined = joined.union(met.filter("joined"))
+        groups = connected_components(joined.select(F.col("node").alias("a"), F.col("other").alias("b")))
+        before, merged = merged, groups.filter("node != component").count()
+        seen = edges.union(met.filter("not joined").drop("joined")).groupBy("node", "other").agg(
+            F.max("cosine").alias("cosine"))
+        edges = staged(_best(seen, k, 2 * wide, near), "graph")
+        full = edges.filter(F.col("cosine") >= near).groupBy("node").count().filter(F.col("count") >= wide)
+        if (merged == before or full.isEmpty()) and audit(plain, groups, threshold) >= recall:
             break
+        wide *= 2
+    else:
+        groups = plain.select("node", F.col("space").alias("component"))
     compared = staged(pair_cells(staged(groups.join(nodes, "node"), "members"), "component", "node")
                       .groupBy("component", "low", "high")
                       .applyInPandas(_links_within(threshold), "node long, root long, links long"),
