@@ -17,6 +17,7 @@ from storefloor.sources.tables import table_path
 
 MET = "node long, other long, cosine double, joined boolean"
 PIVOTS_AT_ONCE = 256
+COMPARED_WHOLE = 1024
 
 
 def _usable(vector: str) -> Column:
@@ -61,21 +62,31 @@ def _met(near: pd.DataFrame, joined: list[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat([near.assign(joined=False), groups.assign(cosine=0.0, joined=True)])
 
 
+def _large_spaces(nodes: DataFrame) -> DataFrame:
+    """``space`` and ``size`` of the spaces too large to be one cell."""
+    return nodes.groupBy("space").agg(F.count(F.lit(1)).alias("size")).filter(
+        F.col("size") > COMPARED_WHOLE)
+
+
 def first_graph(nodes: DataFrame, k: int, threshold: float, tables: int = 4) -> DataFrame:
     """Neighbours among vectors that lie on the same side of random planes, and the pairs
     (``joined``) that hold together what links connect.
 
-    Every table cuts a space into cells of about 64 vectors; crowded cells are dealt on.
+    Every table cuts a space into cells of about 64 vectors; crowded cells are dealt on. Spaces
+    of up to ``COMPARED_WHOLE`` vectors are one cell.
     """
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    bits = max(0, round(math.log2(largest / 64)))
-
     @F.pandas_udf("array<long>")
-    def cells(vectors: pd.Series) -> pd.Series:
-        codes = []
-        for vector in vectors:
-            planes = np.random.default_rng(len(vector)).normal(size=(len(vector), tables * bits))
-            side = (vector @ planes > 0).reshape(tables, bits)
+    def cells(vectors: pd.Series, sizes: pd.Series) -> pd.Series:
+        codes, planes = [], {}
+        for vector, size in zip(vectors, sizes):
+            if not size > COMPARED_WHOLE:
+                codes.append(np.zeros(1, np.int64))
+                continue
+            bits = round(math.log2(size / 64))
+            shape = len(vector), tables * bits
+            if shape not in planes:
+                planes[shape] = np.random.default_rng(len(vector)).normal(size=shape)
+            side = (vector @ planes[shape] > 0).reshape(tables, bits)
             codes.append(side @ (1 << np.arange(bits)) * tables + np.arange(tables))
         return pd.Series(codes)
 
@@ -90,8 +101,9 @@ def first_graph(nodes: DataFrame, k: int, threshold: float, tables: int = 4) ->
         near = pd.DataFrame({"node": ids[row], "other": ids[best.ravel()], "cosine": found})
         return _met(near[found > -2], [joined])
 
-    dealt = nodes.withColumn("cell", F.explode(cells("vector"))).withColumn(
-        "cell", F.xxhash64("space", "cell"))
+    dealt = nodes.join(F.broadcast(_large_spaces(nodes)), "space", "left").withColumn(
+        "cell", F.explode(cells("vector", "size"))).withColumn(
+        "cell", F.xxhash64("space", "cell")).drop("size")
     return (pair_cells(staged(dealt, "cells"), "cell", "node").groupBy("cell", "low", "high")
             .applyInPandas(compare, MET))
 
@@ -125,16 +137,37 @@ def refine(edges: DataFrame, nodes: DataFrame, k: int, wide: int, threshold: flo
                    .applyInPandas(join_neighbours, MET))
 
 
-def audit(nodes: DataFrame, groups: DataFrame, threshold: float, sample: int = 256) -> float:
-    """Share of the true links of about ``sample`` vectors whose ends are in one group.
+def audit(nodes: DataFrame, groups: DataFrame, threshold: float, sample: int = 256,
+          most: int = 4096, enough: int = 300) -> float:
+    """Share of the true links of sampled vectors whose ends are in one group, in the class of
+    spaces of like size where it is lowest.
 
-    The sample is compared with all vectors by brute force.
+    Each class has a sample of its own, compared with all of its vectors by brute force. It
+    grows from ``sample`` vectors to ``most`` until it has ``enough`` links. Spaces that are one
+    cell have been compared in full and are left out.
     """
-    rate = sample / max(nodes.count(), sample)
-    picked = nodes.filter(F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(1_000_003))
-                          < rate * 1_000_003).toPandas()
-    if not len(picked):
-        return 1.0
+    large = _large_spaces(nodes).withColumn("level", F.floor(F.log2("size")))
+    sizes = dict(large.groupBy("level").agg(F.sum("size")).collect())
+    held = nodes.join(F.broadcast(large), "space")
+    lowest = 1.0
+    while sizes:
+        links = _sampled_links(held, groups, threshold, {k: sample / n for k, n in sizes.items()})
+        for level, size in list(sizes.items()):
+            found, total = links.get(level, (0, 0))
+            if total >= enough or sample >= min(size, most):
+                lowest = min(lowest, found / total if total else 1.0)
+                del sizes[level]
+        sample *= 4
+    return lowest
+
+
+def _sampled_links(held: DataFrame, groups: DataFrame, threshold: float,
+                   rates: dict[int, float]) -> dict[int, tuple[int, int]]:
+    """True links of a sample inside groups, and all of them, for each ``level`` in ``rates``."""
+    held = held.filter(F.col("level").isin(list(rates)))
+    rate = F.coalesce(*(F.when(F.col("level") == k, F.lit(x)) for k, x in rates.items()))
+    picked = held.filter(F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(1_000_003))
+                         < rate * 1_000_003).select("node", "space", "vector").toPandas()
     spaces = {space: (part["node"].to_numpy(), _units(part["vector"]))
               for space, part in picked.groupby("space")}
 
@@ -149,12 +182,12 @@ def audit(nodes: DataFrame, groups: DataFrame, threshold: float, sample: int = 2
                     yield pd.DataFrame({"a": ids[a][real], "b": other[b][real]})
 
     group = F.coalesce("component", "node")
-    mine = nodes.join(groups, "node", "left").select("node", group.alias("group"))
-    true = nodes.mapInPandas(search, "a long, b long")
-    found, total = (true.join(mine.select(F.col("node").alias("a"), F.col("group").alias("ga")), "a")
-                        .join(mine.select(F.col("node").alias("b"), F.col("group").alias("gb")), "b")
-                        .agg(F.count_if(F.col("ga") == F.col("gb")), F.count(F.lit(1))).first())
-    return found / total if total else 1.0
+    mine = held.join(groups, "node", "left").select("node", "level", group.alias("group"))
+    true = held.select("node", "space", "vector").mapInPandas(search, "a long, b long")
+    rows = (true.join(mine.select(F.col("node").alias("a"), "level", F.col("group").alias("ga")), "a")
+                .join(mine.select(F.col("node").alias("b"), F.col("group").alias("gb")), "b")
+                .groupBy("level").agg(F.count_if(F.col("ga") == F.col("gb")), F.count(F.lit(1))).collect())
+    return {level: (found, total) for level, found, total in rows}
 
 
 def _links_within(threshold: float):
