@@ -34,10 +34,10 @@ def folded(piece: str, digits: bool = True) -> np.ndarray:
 
 
 @cache
-def _powers() -> tuple[np.ndarray, np.ndarray]:
+def _powers(size: int = PIECE_CHARS) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``BASE`` modulo 2**64 and their inverses."""
-    up = np.full(PIECE_CHARS + 1, BASE, U64)
-    down = np.full(PIECE_CHARS + 1, pow(BASE, -1, 1 << 64), U64)
+    up = np.full(size + 1, BASE, U64)
+    down = np.full(size + 1, pow(BASE, -1, 1 << 64), U64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
