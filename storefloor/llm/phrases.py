@@ -25,7 +25,7 @@ KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 PIECE_BYTES = 1 << 19
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 18
 LONGEST = 4
 PAGE = 1 << 16  # counters in one page of the filter
 LARGEST_FILTER = 1 << 28  # counters; 32 MB as bits

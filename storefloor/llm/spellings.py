@@ -23,7 +23,7 @@ WORD = re.compile(f"[{LETTERS}]+")
 NO_LETTER = re.compile(f"[^{LETTERS}]")
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PIECE_CHARS = 1 << 20
-WORDS_KEPT = 400_000
+WORDS_KEPT = 150_000
 BLOCK_ROWS = 16_384
 TILE = 256
 
