@@ -13,6 +13,7 @@ Run one from the command line::
 from __future__ import annotations
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from storefloor.operators import affinity as aff
 from storefloor.operators import audit
+from storefloor.operators import baskets as bsk
 from storefloor.operators import customers as cust
 from storefloor.operators import emotions as emo
 from storefloor.operators import faces
@@ -28,6 +30,7 @@ from storefloor.operators import inventory as inv
 from storefloor.operators import offers as off
 from storefloor.operators import sales
 from storefloor.plans import checkout as chk
+from storefloor.plans import deliveries as dlv
 from storefloor.plans import demand as dem
 from storefloor.plans import refresh as refresh_plan
 from storefloor.plans import offers as offplan
@@ -73,6 +76,34 @@ def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return sales.order_reconciliation(store.purchases, store.purchase_lines)
 
 
+# --- products bought together ----------------------------------------------------------------
+
+def _rules(spark: SparkSession, store: Store) -> DataFrame:
+    sets, total = bsk.frequent_sets(bsk.baskets(store.purchase_lines, store.stock_items))
+    return bsk.association_rules(_stage(spark, sets, "frequent-sets"), total)
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which products are bought together, as rules with their support, confidence and lift."""
+    return _rules(spark, Store(spark, root)).select(
+        F.array_join("products", ",").alias("antecedent"), "consequent", "baskets", "support",
+        "confidence", "lift")
+
+
+def basket_recommendations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the stored recommendations from rules: up to five products for each customer."""
+    store = Store(spark, root)
+    rules = _stage(spark, _rules(spark, store), "rules")
+    return _write_table(spark, bsk.basket_recommendations(store.purchase_lines, store.stock_items, rules),
+                        "basket-recommendations", target)
+
+
+def recommendation_backtest(spark: SparkSession, root: str, start: str = "2025-10-01") -> DataFrame:
+    """How often customers later bought what rules or best sellers recommended before ``start``."""
+    store = Store(spark, root)
+    return bsk.backtest(store.purchase_lines, store.stock_items, store.purchases, start)
+
+
 # --- customer reports ----------------------------------------------------------------------
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +178,29 @@ def _add_rows(spark: SparkSession, new: DataFrame, table: DataFrame, name: str,
     return rows
 
 
+def stock_import(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Add a supplier's list of new garments to the stock; unusable rows are set aside."""
+    store, target = Store(spark, root), target or work_dir(spark, "new-stock")
+    items = dlv.standing(spark, store.stock_items, target, "stock_items")
+    judged = _stage(spark, dlv.judge_new_stock(store.new_stock, items, store.products), "judged-stock")
+    dlv.add_new_stock(spark, judged, target)
+    return judged
+
+
+def till_import(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Add newly delivered till sales to the stored history; unusable rows are set aside with
+    their raw text."""
+    return _import_sales(spark, Store(spark, root), target or work_dir(spark, "sales")).drop("raw")
+
+
+def _import_sales(spark: SparkSession, store: Store, target: str) -> DataFrame:
+    judged = _stage(spark, dlv.judge_till_sales(
+        store.till_sales, dlv.standing(spark, store.purchases, target, "purchases"),
+        dlv.standing(spark, store.purchase_lines, target, "purchase_lines")), "judged-sales")
+    dlv.add_till_sales(spark, judged, target)
+    return judged
+
+
 def mark_sold(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the stock table with sold items marked; return (item_id, status) of it."""
     store = Store(spark, root)
@@ -466,6 +520,30 @@ def customer_profiles(spark: SparkSession, root: str, model_path: str | None = N
     return _write_table(spark, seg.customer_profiles(model, fact), "profiles", target)
 
 
+def history_refit(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Add newly delivered till sales to the history, fit the segments anew and replace all
+    profiles.
+
+    Fit and profiles read one snapshot of the whole history. ``new_items`` counts a customer's
+    lines from deliveries. Orders, lines, segments and profiles lie under ``target``.
+    """
+    store, target = Store(spark, root), target or work_dir(spark, "history")
+    _import_sales(spark, store, target)
+    added = dlv.added(spark, target, "purchase_lines")
+    # Stored lines that are equal are copies; delivered lines were told apart when they were read.
+    lines = store.purchase_lines.unionByName(added.withColumn("row", F.monotonically_increasing_id()),
+                                             allowMissingColumns=True)
+    fact = _stage(spark, sales.sales_fact(lines, store.stock_items, store.products), "history-fact")
+    model = seg.fit_segments(spark, cust.customer_features(fact))
+    model.save(spark, f"{target}/segments/{uuid.uuid4().hex}")
+    new = added.groupBy("customer_id").agg(F.count(F.lit(1)).alias("new_items"))
+    profiles = seg.customer_profiles(model, fact).join(new, "customer_id", "left").select(
+        "customer_id", "total_purchases", "total_spent", "average_discount", "category_preference",
+        "fabric_preference", "size_preference",
+        F.coalesce("new_items", F.lit(0).cast("long")).alias("new_items"), "cluster")
+    return _write_table(spark, profiles, "profiles", f"{target}/profiles")
+
+
 def segment_overview(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     model, fact = _segments(spark, root, model_path)
     return seg.segment_overview(seg.customer_profiles(model, fact))

@@ -149,15 +149,14 @@ def fit_segments(spark: SparkSession, features: DataFrame, k: int = K, seed: int
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
     centres = best[1]
     width = len(names)
-    # Lloyd steps until centroids are the means of the customers nearest to them.
+    # Lloyd steps until no customer changes cluster; centroids are then the means of their members.
     for _ in range(max_lloyd):
         new, counts = _member_means(seg.assign(z, centres), len(centres), width)
         new = [n if n is not None else c for n, c in zip(new, centres)]
-        if all(abs(a - b) < 1e-12 for n, c in zip(new, centres) for a, b in zip(n, c)):
-            centres = new
-            break
+        moved = z.filter(nearest(F.col("z"), centres) != nearest(F.col("z"), new)).limit(1).count()
         centres = new
-    _, counts = _member_means(seg.assign(z, centres), len(centres), width)
+        if not moved:
+            break
     # Stable labels: clusters ordered by their (standardised) spend.
     spend = names.index("total_spent")
     order = sorted(range(len(centres)), key=lambda i: (centres[i][spend], centres[i]))

@@ -9,6 +9,7 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, D, L, I, B, TS = (T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(),
@@ -54,6 +55,17 @@ SCHEMAS: dict[str, T.StructType] = {
                       ("weight", D), ("discount_percentage", D), ("created_at", TS)),
     "stock_receipts": _schema(("item_id", S), ("received_at", TS)),
     "floor_areas": _schema(("area", S), ("x_min", D), ("x_max", D), ("y_min", D), ("y_max", D)),
+    # Deliveries as they come: raw text, and columns that the stored tables fill themselves.
+    "till_sales": _schema(("purchase_id", S), ("item_id", S), ("customer_id", S), ("session_id", S),
+                          ("unit_price", S), ("discount", S), ("sold_at", S)),
+    "new_stock": _schema(("item_id", S), ("product_id", S), ("rfid_tag", S), ("size", S)),
+}
+
+# What a stored table takes for a column that a new row leaves out; null where nothing is declared.
+DEFAULTS: dict[str, dict] = {
+    "products": {"popularity": 0.0},
+    "stock_items": {"times_tried": 0, "status": "Available"},
+    "purchase_lines": {"discount": 0.0},
 }
 
 # The plaintext password column of the customer master; no job may carry it further.
@@ -71,6 +83,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.drop(*secret) if secret else df
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` in the form of the stored table ``name``: its columns in order, with their types.
+
+    A column that ``rows`` lacks gets the table's default. Nulls that are there stay null.
+    """
+    defaults = DEFAULTS.get(name, {})
+    return rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS[name] if f.name not in SECRET_COLUMNS.get(name, ())])
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table without rows that has the declared columns."""
+    return conform(spark.createDataFrame([], SCHEMAS[name]), name)
+
+
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """Read a store table as a stream of the Parquet files in ``source_dir`` matching
