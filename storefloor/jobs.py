@@ -38,6 +38,7 @@ from storefloor.plans import segmentation as seg
 from storefloor.session import checkpoint_dir, model_dir, work_dir
 from storefloor.sources import warehouse
 from storefloor.sources.tables import SCHEMAS, Store, table_path
+from storefloor.streaming import jobs as live
 
 
 def _fact(store: Store, with_headers: bool = False) -> DataFrame:
@@ -313,6 +314,38 @@ def emotional_journey(spark: SparkSession, root: str) -> DataFrame:
     return emo.emotional_journey(Store(spark, root).emotion_events)
 
 
+def _streamed(spark: SparkSession, root: str, table: str, stream, out: str) -> str:
+    """Run a streaming job over all files that a table has now; return the folder of its results."""
+    stream(spark, f"{table_path(root, table)}*", out, work_dir(spark, "stream-progress"))
+    return out
+
+
+def emotion_peak_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Emotion peak events, detected while camera samples arrive."""
+    return live.peak_events(spark, _streamed(spark, root, "emotion_samples", live.emotion_peak_stream,
+                                             work_dir(spark, "peaks"))).drop("emotions")
+
+
+def scored_peak_events(spark: SparkSession, root: str) -> DataFrame:
+    """Newly detected emotion peaks as the session report reads them: from their stored scores."""
+    return emo.read_intensities(live.peak_events(spark, _streamed(
+        spark, root, "emotion_samples", live.emotion_peak_stream, work_dir(spark, "peaks"))))
+
+
+def heatmap_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per customer and floor cell, counted while bag readings arrive."""
+    return live.heatmap_cells(spark, _streamed(spark, root, "bag_positions", live.heatmap_stream,
+                                               work_dir(spark, "floor-cells")))
+
+
+def identity_confirmation_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Shopping sessions opened while face sightings arrive."""
+    out = _streamed(spark, root, "face_sightings", live.identity_confirmation_stream,
+                    work_dir(spark, "confirmations"))
+    return _write_table(spark, live.opened_sessions(spark, out, Store(spark, root).customer_master),
+                        "opened-sessions", None)
+
+
 def emotion_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Emotion peak events detected from stored samples (the batch form of the peak
     stream)."""

@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 
 from storefloor.functions.cleaning import clean_label
 from storefloor.functions.emotions import (GROUP_MEMBERS, GROUPS, clip, dominant_label,
-                                           group_score, json_number, label_group)
+                                           group_score, json_number, label_group, raw_score)
 from storefloor.functions.ranking import top_k
 from storefloor.functions.scan import KeyState, scan_sorted
+from storefloor.streaming.detectors import PeakDetector
 
 # --- stored events ----------------------------------------------------------------------------
 
@@ -399,26 +400,52 @@ def classification_report(pairs: DataFrame, labels: list[str] = EVAL_LABELS) ->
     return rows.select(F.inline(F.concat("rows", F.array(macro, weighted, overall))))
 
 
-# --- peaks (batch twin of the streaming detector) ---------------------------------------------
+# --- peaks -------------------------------------------------------------------------------------
+
+PEAK_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.StringType()), T.StructField("session_id", T.StringType()),
+    T.StructField("group_label", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("frame_no", T.LongType()), T.StructField("dominant_label", T.StringType()),
+    T.StructField("avg_window", T.DoubleType()), T.StructField("emotions", T.StringType())])
+
 
 class _PeakScan(KeyState):
     def __init__(self):
-        from storefloor.streaming.detectors import PeakDetector
-
         self.detector = PeakDetector()
 
     def step(self, row) -> list[tuple]:
         t_us = int(row.ts.value // 1000)
         fired = self.detector.step(t_us, (row.frustration, row.surprise, row.happiness))
         return [(row.customer_id, row.session_id, group, row.ts, row.frame_no,
-                 row.dominant_label, mean) for group, mean in fired]
+                 row.dominant_label, mean, row.emotions) for group, mean in fired]
+
+
+def scored_peaks(samples: DataFrame, every: int = 10) -> DataFrame:
+    """Peak events of known customers, with the raw scores of the sample that set each off as a
+    JSON object in ``emotions``.
+
+    Every ``every``-th camera frame counts. Times are cut to the second and window means are
+    rounded half-even.
+    """
+    s = F.col("scores")
+    scored = (distinct_samples(samples)
+              .filter((F.col("frame_no") % every == 0) & (F.col("customer_id") != "Unknown"))
+              .select("customer_id", "session_id", "frame_no", "ts",
+                      *[group_score(s, g).alias(g) for g in GROUPS], dominant_label(s).alias("dominant_label"),
+                      F.to_json(F.map_filter(s, lambda _, v: v.isNotNull())).alias("emotions")))
+    peaks = scan_sorted(scored, ["customer_id", "session_id"], ["ts", "frame_no"], _PeakScan, PEAK_SCHEMA)
+    return peaks.withColumns({"ts": F.date_trunc("second", "ts"), "avg_window": F.bround("avg_window", 2)})
 
 
 def emotion_peaks(samples: DataFrame) -> DataFrame:
-    """Peak events from stored samples, identical to what the streaming detector writes."""
-    from storefloor.streaming.jobs import PEAK_SCHEMA, finish_peaks, scored_samples
+    """Peak events without their scores."""
+    return scored_peaks(samples).drop("emotions")
+
 
-    scored = scored_samples(distinct_samples(samples))
-    peaks = scan_sorted(scored, ["customer_id", "session_id"], ["ts", "frame_no"],
-                        _PeakScan, PEAK_SCHEMA)
-    return finish_peaks(peaks)
+def read_intensities(events: DataFrame) -> DataFrame:
+    """Add the intensity of each emotion group, read from the raw scores in ``emotions``; a missing
+    label counts 0."""
+    scores = F.from_json("emotions", "map<string, double>")
+    return events.withColumn("_scores", scores).select(
+        *events.columns, *[group_score(F.col("_scores"), g).alias(g) for g in ("frustration", "happiness", "surprise")],
+        raw_score(F.col("_scores"), "neutral").alias("neutral"))

@@ -99,18 +99,16 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return conform(spark.createDataFrame([], SCHEMAS[name]), name)
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str,
-                 max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
-    """Read a store table as a stream of the Parquet files in ``source_dir`` matching
-    ``glob`` (default ``<name>*.parquet``).
+def stream_table(spark: SparkSession, source: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a store table as a stream of the Parquet files in ``source``, a folder or a pattern.
 
-    New files dropped into ``source_dir`` are picked up as later micro-batches, oldest first.
+    Files that arrive later are picked up as later micro-batches, oldest first.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(source_dir)
+    df = reader.parquet(source)
     secret = SECRET_COLUMNS.get(name)
     return df.drop(*secret) if secret else df
 

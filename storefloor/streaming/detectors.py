@@ -1,9 +1,4 @@
-"""Per-key state machines shared by the streaming jobs and their batch twins.
-
-Both the Structured Streaming jobs (through ``applyInPandasWithState``) and the batch jobs
-(through an ordered per-key scan) drive the same classes, so a stream and a batch over the
-same rows give the same output by construction. State is plain JSON-able data.
-"""
+"""Order-dependent rules for one session or visit, fed with its rows in time order."""
 
 from __future__ import annotations
 
@@ -31,15 +26,10 @@ class PeakDetector:
     among the session's ``HISTORY`` latest samples.
     """
 
-    def __init__(self, state: dict | None = None):
-        s = state or {}
-        self.streak = s.get("streak", {g: 0 for g in PEAK_GROUPS})
-        self.last_fire = s.get("last_fire", {g: None for g in PEAK_GROUPS})
-        self.history = deque((tuple(h) for h in s.get("history", [])), maxlen=HISTORY)
-
-    def to_state(self) -> dict:
-        return {"streak": self.streak, "last_fire": self.last_fire,
-                "history": [list(h) for h in self.history]}
+    def __init__(self):
+        self.streak = {g: 0 for g in PEAK_GROUPS}
+        self.last_fire = {g: None for g in PEAK_GROUPS}
+        self.history = deque(maxlen=HISTORY)
 
     def step(self, t_us: int, scores: tuple[float, float, float]) -> list[tuple[str, float]]:
         """Feed one sample; return (group, window mean) for every group that fires."""
@@ -65,14 +55,9 @@ class Debouncer:
     has passed since that report. Two reports in a row of the same token are a confirmation.
     """
 
-    def __init__(self, gap_us: int, state: dict | None = None):
-        s = state or {}
+    def __init__(self, gap_us: int):
         self.gap_us = gap_us
-        self.last_token = s.get("last_token")
-        self.last_us = s.get("last_us")
-
-    def to_state(self) -> dict:
-        return {"last_token": self.last_token, "last_us": self.last_us}
+        self.last_token = self.last_us = None
 
     def step(self, t_us: int, token: str) -> tuple[bool, bool]:
         """Feed one usable token; return (reported, confirmed)."""

@@ -1,253 +1,122 @@
 """Structured Streaming jobs: live floor heatmaps, emotion peaks and mirror check-ins.
 
-Each job reads a folder of Parquet files as a stream with a declared schema and keeps its
-state in the checkpoint folder it is given. Append-only results (peak events, check-in
-confirmations) go to Spark's Parquet file sink, whose commit log makes a restart from the
-checkpoint write nothing twice. The heatmap change log is written per micro-batch with the
-batch id; a replayed batch repeats identical rows, which the reader's latest-per-cell pick
-ignores. Nothing is ever deleted.
-
-Rules that depend on order buffer their rows in state until the watermark has passed them,
-then apply them in event-time order: late rows are placed by their time, not by arrival.
-A key whose buffer is empty is evicted after an idle hour of event time.
+Rows may arrive in any order and however late. Each micro-batch is added to a stored input,
+partitioned by day, and whatever it touches - a session, a visit, a customer's day - is worked out
+anew from all its rows with the batch rule. Results are never changed: those of a later batch
+stand in for those of an earlier one. Each job writes three folders under ``out``:
+
+* ``input``: the rows as they arrived;
+* ``touched``: which keys each batch had rows of, and on which days;
+* ``results``: what was found for these keys, with the number of the batch.
+
+Progress is kept in the checkpoint folder. A batch that is repeated after a stop stores its rows
+again; all rules count equal rows once, so it gives the same results. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from storefloor.functions.emotions import GROUPS, dominant_label, group_score
-from storefloor.functions.grid import floor_bin
-from storefloor.operators import faces
-from storefloor.sources.tables import stream_table
-from storefloor.streaming.detectors import Debouncer, PeakDetector
+from storefloor.operators import emotions, faces, floor
+from storefloor.sources.tables import SCHEMAS, stream_table
+
+DAY = "day"
 
-IDLE_EVICT_US = 3600 * 1_000_000
-DEFAULT_LATENESS = "30 minutes"
 
+def _revise(spark: SparkSession, table: str, keys: list[str], time: str, out: str,
+            rule: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """What is done with a micro-batch: store it, then apply ``rule`` to all rows of its keys."""
+    schema = T.StructType([*SCHEMAS[table], T.StructField(DAY, T.DateType())])
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(path)
-    return write
+    def revise(batch: DataFrame, number: int) -> None:
+        dated = batch.withColumn(DAY, F.to_date(time))
+        dated.hint("rebalance", DAY).write.mode("append").partitionBy(DAY).parquet(f"{out}/input")
+        (dated.select(*{*keys, DAY}).distinct().withColumn("batch", F.lit(number))
+              .write.mode("append").parquet(f"{out}/touched"))
+        touched = spark.read.parquet(f"{out}/touched")
+        now = touched.filter(F.col("batch") == number).select(*keys).distinct()
+        # Days, unlike keys, are few: they choose the folders that are read.
+        days = [r[0] for r in touched.join(now, keys, "left_semi").select(DAY).distinct().collect()]
+        stored = spark.read.schema(schema).parquet(f"{out}/input").filter(F.col(DAY).isin(days))
+        found = rule(stored.join(now, keys, "left_semi").select(*SCHEMAS[table].names))
+        found.withColumn("batch", F.lit(number)).write.mode("append").parquet(f"{out}/results")
 
+    return revise
 
-def _run(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append",
-         available_now: bool = True, file_sink: bool = False):
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if file_sink:
-        writer = writer.format("parquet").option("path", path)
-    else:
-        writer = writer.foreachBatch(_batch_writer(path))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+
+def _follow(spark: SparkSession, source: str, table: str, keys: list[str], time: str, out: str,
+            checkpoint: str, rule: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None,
+            available_now: bool):
+    rows = stream_table(spark, source, table, max_files_per_trigger)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _revise(spark, table, keys, time, out, rule))
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query
 
 
-def _us(series: pd.Series) -> pd.Series:
-    return series.astype("datetime64[us]").astype("int64")
+def _latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The results that stand: those of the last batch that touched their key."""
+    last = spark.read.parquet(f"{out}/touched").groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{out}/results").join(last, [*keys, "batch"], "left_semi").drop("batch").distinct()
 
 
 # --- live heatmaps ----------------------------------------------------------------------------
 
-def heatmap_stream(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
-                   lateness: str = "1 day", glob: str = "*.parquet",
+def heatmap_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Per-customer floor-cell counts, kept up to date from arriving bag readings.
+    """Keep per-customer floor-cell counts up to date from arriving bag readings.
 
-    Exact repeats are dropped while they are within ``lateness`` of the newest reading; the
-    cell counts are stateful aggregates emitted as updates, one change log row per changed
-    cell and batch. ``heatmap_cells`` reads the current counts back.
+    Counts are kept by day, so a late reading costs no more than its customer's day.
     """
-    readings = stream_table(spark, source_dir, "bag_positions", max_files_per_trigger, glob)
-    distinct = readings.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark()
-    cells = (distinct.select("customer_id", floor_bin("x").alias("x_bin"),
-                             floor_bin("y").alias("y_bin"))
-                     .filter(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
-                     .groupBy("customer_id", "x_bin", "y_bin")
-                     .agg(F.count(F.lit(1)).alias("points")))
-    return _run(cells, out_path, checkpoint, "update", available_now)
+    def cells(readings: DataFrame) -> DataFrame:
+        return (floor.binned_readings(readings)
+                .groupBy("customer_id", F.to_date("timestamp").alias(DAY), "x_bin", "y_bin")
+                .agg(F.count(F.lit(1)).alias("points")))
+
+    return _follow(spark, source, "bag_positions", ["customer_id", DAY], "timestamp", out, checkpoint,
+                   cells, max_files_per_trigger, available_now)
 
 
-def heatmap_cells(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current per-customer cell counts: the latest update of every cell (a replayed batch
-    wrote the same rows again, so picking by batch id is unaffected)."""
-    log = spark.read.parquet(out_path)
-    return (log.groupBy("customer_id", "x_bin", "y_bin")
-               .agg(F.max_by("points", "batch").alias("points")))
+def heatmap_cells(spark: SparkSession, out: str) -> DataFrame:
+    """Current readings per customer and floor cell."""
+    return (_latest(spark, out, ["customer_id", DAY]).groupBy("customer_id", "x_bin", "y_bin")
+            .agg(F.sum("points").alias("points")))
 
 
 # --- emotion peaks ----------------------------------------------------------------------------
 
-PEAK_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()), T.StructField("session_id", T.StringType()),
-    T.StructField("group_label", T.StringType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("frame_no", T.LongType()), T.StructField("dominant_label", T.StringType()),
-    T.StructField("avg_window", T.DoubleType())])
-
-_STATE = T.StructType([T.StructField("buffer", T.StringType()),
-                       T.StructField("machine", T.StringType()),
-                       T.StructField("last_t", T.LongType()),
-                       T.StructField("last_f", T.LongType())])
-
-
-def scored_samples(samples: DataFrame, every: int = 10) -> DataFrame:
-    """Every ``every``-th camera frame of known customers with group scores and the
-    dominant raw label."""
-    s = F.col("scores")
-    return (samples.filter((F.col("frame_no") % every == 0) & (F.col("customer_id") != "Unknown"))
-                   .select("customer_id", "session_id", "frame_no", "ts",
-                           *[group_score(s, g).alias(g) for g in GROUPS],
-                           dominant_label(s).alias("dominant_label")))
-
-
-def finish_peaks(peaks: DataFrame) -> DataFrame:
-    """Peak events as stored: time to the second, window mean rounded half-even."""
-    return peaks.select("customer_id", "session_id", "group_label",
-                        F.date_trunc("second", "ts").alias("ts"), "frame_no",
-                        "dominant_label", F.bround("avg_window", 2).alias("avg_window"))
-
-
-def _load(state) -> tuple[dict, dict, int, int]:
-    if not state.exists:
-        return {}, {}, -1, -1
-    buffer, machine, last_t, last_f = state.get
-    return json.loads(buffer), json.loads(machine), last_t, last_f
-
-
-def _save(state, buffer: dict, machine: dict, last_t: int, last_f: int,
-          watermark_us: int) -> None:
-    """Keep the buffer and machine; wake up when the watermark passes the buffered rows, or
-    evict the key once it has been idle for an hour of event time."""
-    if not buffer and last_t + IDLE_EVICT_US < watermark_us:
-        state.remove()
-        return
-    state.update((json.dumps(buffer), json.dumps(machine), last_t, last_f))
-    if buffer:
-        state.setTimeoutTimestamp(max(r[0] for r in buffer.values()) // 1000 + 1)
-    else:
-        state.setTimeoutTimestamp((last_t + IDLE_EVICT_US) // 1000 + 1)
-
-
-def _peak_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    customer_id, session_id = key
-    buffer, machine, last_t, last_f = _load(state)
-    for pdf in batches:
-        times = _us(pdf["ts"])
-        for t, f, fr, su, ha, dom in zip(times, pdf["frame_no"], pdf["frustration"],
-                                         pdf["surprise"], pdf["happiness"], pdf["dominant_label"]):
-            if (int(t), int(f)) > (last_t, last_f):
-                buffer[str(int(f))] = [int(t), int(f), float(fr), float(su), float(ha), dom]
-    watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-    ready = sorted((r for r in buffer.values() if r[0] < watermark_us), key=lambda r: (r[0], r[1]))
-    detector = PeakDetector(machine)
-    out = []
-    for t, f, fr, su, ha, dom in ready:
-        for group, mean in detector.step(t, (fr, su, ha)):
-            out.append((customer_id, session_id, group, t, f, dom, mean))
-        del buffer[str(f)]
-        last_t, last_f = t, f
-    _save(state, buffer, detector.to_state(), last_t, last_f, watermark_us)
-    if out:
-        frame = pd.DataFrame(out, columns=PEAK_SCHEMA.fieldNames())
-        frame["ts"] = pd.to_datetime(frame["ts"], unit="us")
-        yield frame
-
-
-def emotion_peak_stream(spark: SparkSession, source_dir: str, events_path: str,
-                        checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                        glob: str = "*.parquet", max_files_per_trigger: int | None = None,
-                        available_now: bool = True):
-    """Detect emotion peaks per customer session from the camera score stream and append
-    the peak events to ``events_path`` through the Parquet file sink."""
-    samples = stream_table(spark, source_dir, "emotion_samples", max_files_per_trigger, glob)
-    scored = scored_samples(samples.withWatermark("ts", lateness))
-    peaks = scored.groupBy("customer_id", "session_id").applyInPandasWithState(
-        _peak_state, PEAK_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return _run(finish_peaks(peaks), events_path, checkpoint, "append", available_now,
-                file_sink=True)
-
-
-def peak_events(spark: SparkSession, events_path: str) -> DataFrame:
-    return spark.read.parquet(events_path)
+def emotion_peak_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Detect emotion peaks per customer session from arriving camera scores, and store each with
+    the scores of the sample that set it off."""
+    return _follow(spark, source, "emotion_samples", ["customer_id", "session_id"], "ts", out, checkpoint,
+                   emotions.scored_peaks, max_files_per_trigger, available_now)
+
+
+def peak_events(spark: SparkSession, out: str) -> DataFrame:
+    """The peak events that stand, with their scores as JSON in ``emotions``."""
+    return _latest(spark, out, ["customer_id", "session_id"])
 
 
 # --- mirror check-ins -------------------------------------------------------------------------
 
-CONFIRMATION_SCHEMA = T.StructType([
-    T.StructField("visit_id", T.StringType()), T.StructField("frame_no", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("token", T.StringType())])
-
-
-def _confirm_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (visit_id,) = key
-    buffer, machine, last_t, last_f = _load(state)
-    for pdf in batches:
-        times = _us(pdf["ts"])
-        for t, f, box, area, token in zip(times, pdf["frame_no"], pdf["box_no"], pdf["area"],
-                                          pdf["token"]):
-            if (int(t), int(f)) > (last_t, last_f):
-                buffer[f"{int(f)}/{int(box)}"] = [int(t), int(f), int(box), int(area),
-                                                  None if pd.isna(token) else token]
-    watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-    frames: dict[int, list] = {}
-    for key_, r in list(buffer.items()):
-        if r[0] < watermark_us:
-            best = frames.get(r[1])
-            if best is None or (-r[3], r[2]) < (-best[3], best[2]):
-                frames[r[1]] = r
-            del buffer[key_]
-    debouncer = Debouncer(int(faces.DEBOUNCE_SECONDS * 1_000_000), machine)
-    out = []
-    for t, f, _box, _area, token in sorted(frames.values(), key=lambda r: (r[0], r[1])):
-        last_t, last_f = t, f
-        token = faces.UNKNOWN if token is None else token.strip()
-        if token in ("", faces.UNKNOWN):
-            continue
-        _, confirmed = debouncer.step(t, token)
-        if confirmed:
-            out.append((visit_id, f, t, token))
-    _save(state, buffer, debouncer.to_state(), last_t, last_f, watermark_us)
-    if out:
-        frame = pd.DataFrame(out, columns=CONFIRMATION_SCHEMA.fieldNames())
-        frame["ts"] = pd.to_datetime(frame["ts"], unit="us")
-        yield frame
-
-
-def identity_confirmation_stream(spark: SparkSession, source_dir: str, confirmations_path: str,
-                                 checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                                 glob: str = "*.parquet",
-                                 max_files_per_trigger: int | None = None,
-                                 available_now: bool = True):
-    """Confirm who is at the mirror from face sightings.
-
-    The per-visit state (debouncing over the largest face of each frame) appends every
-    confirmation to ``confirmations_path``; ``opened_sessions`` resolves their tokens
-    against the customer table and keeps, per visit, the first one that resolves, which
-    opens the shopping session and ends the visit's search.
+def identity_confirmation_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                                 max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Confirm who is at the mirror from arriving face sightings.
+
+    Stores every confirmation of a visit; :func:`opened_sessions` resolves their tokens.
     """
-    sightings = stream_table(spark, source_dir, "face_sightings", max_files_per_trigger, glob)
-    rows = sightings.select("visit_id", "frame_no", "ts", "box_no",
-                            faces.box_area().alias("area"), "identity"
-                            ).withColumnRenamed("identity", "token")
-    confirmed = (rows.withWatermark("ts", lateness).groupBy("visit_id")
-                     .applyInPandasWithState(_confirm_state, CONFIRMATION_SCHEMA, _STATE,
-                                             "append", GroupStateTimeout.EventTimeTimeout))
-    return _run(confirmed, confirmations_path, checkpoint, "append", available_now,
-                file_sink=True)
-
-
-def opened_sessions(spark: SparkSession, confirmations_path: str,
-                    customers: DataFrame) -> DataFrame:
+    return _follow(spark, source, "face_sightings", ["visit_id"], "ts", out, checkpoint,
+                   faces.confirmations, max_files_per_trigger, available_now)
+
+
+def opened_sessions(spark: SparkSession, out: str, customers: DataFrame) -> DataFrame:
     """One opened session per confirmed visit: its first confirmation whose token resolves
     to a customer."""
-    return faces.first_resolved(spark.read.parquet(confirmations_path), customers)
+    return faces.first_resolved(_latest(spark, out, ["visit_id"]), customers)

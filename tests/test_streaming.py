@@ -1,11 +1,13 @@
-"""Streams equal their batch twins, also when stopped and restarted from the checkpoint."""
+"""Streams equal their batch rules, whatever the order of arrival and after a restart."""
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from storefloor import jobs
 from storefloor.operators import emotions as emo
 from storefloor.operators import faces, floor
 from storefloor.sources.tables import Store, read_table
@@ -13,78 +15,59 @@ from storefloor.streaming import jobs as live
 from storefloor.streaming.detectors import PeakDetector
 
 
-def _chunks(spark, root, table, n=4):
-    df = read_table(spark, root, table).withColumn("_o", F.monotonically_increasing_id())
-    cuts = df.approxQuantile("_o", [i / n for i in range(1, n)], 0.0)
-    edges = [None, *cuts, None]
-    out = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.filter(F.col("_o") > lo)
-        if hi is not None:
-            part = part.filter(F.col("_o") <= hi)
-        out.append(part.drop("_o"))
-    return out, df.drop("_o")
-
-
-def _beats(spark, df, time_col, values, after_days=0):
-    # Made-up closing rows that only move the watermark forward.
-    last = df.select(F.max(time_col)).first()[0]
-    return [spark.createDataFrame([{**values, time_col: last + dt.timedelta(days=after_days + d)}],
-                                  df.schema) for d in (1, 2)]
-
-
-def _feed(parts, src):
-    for p in parts:
-        p.coalesce(1).write.mode("append").parquet(src)
-
-
 def _same(a, b):
-    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
-
-
-def test_heatmap_stream_survives_restart(spark, small, tmp_path):
-    parts, _ = _chunks(spark, small, "bag_positions")
-    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
-    _feed(parts[:2], src)
-    live.heatmap_stream(spark, src, out, ck, max_files_per_trigger=1)
-    _feed(parts[2:] + parts[1:2], src)  # the replayed chunk must not count twice
-    live.heatmap_stream(spark, src, out, ck, max_files_per_trigger=1)
-    _same(live.heatmap_cells(spark, out).select("customer_id", "x_bin", "y_bin", "points"),
-          floor.customer_cells(Store(spark, small).bag_positions))
-
-
-def test_peak_stream_survives_restart(spark, small, tmp_path):
-    parts, whole = _chunks(spark, small, "emotion_samples")
-    beats = _beats(spark, whole, "ts", {"camera_id": "beat", "customer_id": "beat",
-                                        "session_id": "beat", "frame_no": 10, "scores": {}})
-    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
-    _feed(parts[:2], src)
-    live.emotion_peak_stream(spark, src, out, ck, max_files_per_trigger=1)
-    _feed(parts[2:] + beats, src)
-    live.emotion_peak_stream(spark, src, out, ck, max_files_per_trigger=1)
-    _same(live.peak_events(spark, out), emo.emotion_peaks(Store(spark, small).emotion_samples))
-
-
-def test_confirmation_stream_survives_restart(spark, small, tmp_path):
-    parts, whole = _chunks(spark, small, "face_sightings")
-    beats = _beats(spark, whole, "ts", {"camera_id": "beat", "visit_id": "beat", "frame_no": 30,
-                                        "box_no": 0, "x1": 0, "y1": 0, "x2": 1, "y2": 1,
-                                        "frame_width": 640, "frame_height": 480,
-                                        "pose": "frontal", "sharpness": 0.0, "identity": None},
-                   after_days=366)
-    store = Store(spark, small)
-    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
-    # Stored sightings come visit by visit in no time order, so the replay allows a year.
-    _feed(parts[:2], src)
-    live.identity_confirmation_stream(spark, src, out, ck, lateness="366 days",
-                                      max_files_per_trigger=1)
-    _feed(parts[2:] + beats, src)
-    live.identity_confirmation_stream(spark, src, out, ck, lateness="366 days",
-                                      max_files_per_trigger=1)
-    _same(live.opened_sessions(spark, out, store.customer_master),
-          faces.confirmed_visits(store.face_sightings, store.customer_master))
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.select(a.columns).collect()))
+
+
+STREAMS = {
+    "bag_positions": (live.heatmap_stream, lambda spark, out, store: live.heatmap_cells(spark, out),
+                      lambda store: floor.customer_cells(store.bag_positions)),
+    "emotion_samples": (live.emotion_peak_stream, lambda spark, out, store: live.peak_events(spark, out),
+                        lambda store: emo.scored_peaks(store.emotion_samples)),
+    "face_sightings": (live.identity_confirmation_stream,
+                       lambda spark, out, store: live.opened_sessions(spark, out, store.customer_master),
+                       lambda store: faces.confirmed_visits(store.face_sightings, store.customer_master)),
+}
+
+
+@pytest.mark.parametrize("table", STREAMS)
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_rows_in_any_order_and_a_restart(spark, table, scale, request, tmp_path):
+    # Rows are dealt to three files by a hash, so each key has rows in all of them, and one file
+    # arrives twice.
+    root = request.getfixturevalue(scale)
+    stream, read, batch = STREAMS[table]
+    rows = read_table(spark, root, table)
+    rows = rows.withColumn("_part", F.pmod(F.hash(*[c for c, kind in rows.dtypes if "map" not in kind]), F.lit(3)))
+    parts = [rows.filter(F.col("_part") == k).drop("_part").coalesce(1) for k in range(3)]
+    src, out, progress = (str(tmp_path / n) for n in ("src", "out", "progress"))
+    parts[0].write.mode("append").parquet(src)
+    stream(spark, src, out, progress)
+    for part in (parts[1], parts[2], parts[1]):
+        part.write.mode("append").parquet(src)
+    stream(spark, src, out, progress, max_files_per_trigger=2)
+    store = Store(spark, root)
+    _same(read(spark, out, store), batch(store))
+
+
+def test_a_repeated_batch_changes_nothing(spark, small, tmp_path):
+    store, out = Store(spark, small), str(tmp_path / "out")
+    revise = live._revise(spark, "emotion_samples", ["customer_id", "session_id"], "ts", out, emo.scored_peaks)
+    for _ in range(2):  # the first run stopped before its progress was noted
+        revise(store.emotion_samples, 0)
+    _same(live.peak_events(spark, out), emo.scored_peaks(store.emotion_samples))
+
+
+def test_stored_scores_are_those_of_the_sample(spark, small):
+    samples = {(r.session_id, r.frame_no): r.scores for r in Store(spark, small).emotion_samples.collect()}
+    events = jobs.scored_peak_events(spark, small).collect()
+    least = {"frustration": 50, "surprise": 60, "happiness": 60}
+    assert events
+    for event in events:
+        scores = {k: v for k, v in samples[event.session_id, event.frame_no].items() if v is not None}
+        assert json.loads(event.emotions) == scores
+        assert event[event.group_label] >= least[event.group_label]
+        assert event.frustration == pytest.approx(sum(scores.get(k, 0) for k in ("angry", "disgust", "fear", "sad")))
 
 
 def test_peak_rules_golden():
