@@ -17,6 +17,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,11 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across the pieces that ``PIECE`` finds, so the ids
     of a text are those of its pieces in order. Texts that hold one of the tokenizer's added tokens
-    are encoded whole. ``keep`` bounds the number of pieces remembered.
+    are encoded whole. ``keep`` bounds the number of pieces remembered; beyond it, those learned
+    first stay, among which are the common ones.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 1_200_000):
+    def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -52,21 +54,32 @@ class WordEncoder:
         self.end = end_id.to_bytes(self.width, "little")
         self.keep = keep
         self.known: dict[str, bytes] = {}
+        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         code = "H" if self.width == 2 else "I"
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield struct.pack(f"<{len(found.ids)}{code}", *found.ids)
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces as lines of one text, which costs less than one by one."""
+        words = [piece for piece in pieces if not piece.isspace()]
+        spaces = list(pieces.difference(words))
+        self.known.update(zip(spaces, self._ids(spaces)))
+        if words:
+            lines = np.frombuffer(next(self._ids(["\n".join(words)])), f"<u{self.width}")
+            data, ends = lines.tobytes(), (np.flatnonzero(lines == self.line) * self.width).tolist()
+            starts = [0, *(end + self.width for end in ends)]
+            self.known.update((w, data[a:b]) for w, a, b in zip(words, starts, [*ends, len(data)]))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, little-endian; null counts as empty."""
         whole = [k for k, text in enumerate(texts) if text and any(t in text for t in self.added)]
         apart = dict(zip(whole, self._ids([texts[k] for k in whole])))
         split = [() if k in apart else PIECE.findall(text or "") for k, text in enumerate(texts)]
         if len(self.known) > self.keep:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
+            self.known = dict(islice(self.known.items(), self.keep // 2))
+        self._learn(set().union(*split).difference(self.known))
         return [apart.get(k, b"") + b"".join(map(self.known.__getitem__, pieces)) + self.end
                 for k, pieces in enumerate(split)]
 
