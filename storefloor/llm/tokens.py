@@ -46,7 +46,7 @@ class WordEncoder:
     first stay, among which are the common ones.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 500_000):
+    def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
