@@ -15,8 +15,14 @@ from storefloor.llm.groups import staged
 from storefloor.sources.tables import table_path
 
 
+def _long_texts(spark: SparkSession) -> None:
+    """Send few rows at a time to Python workers, which keep the memory of their largest batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; documents without one go."""
+    _long_texts(spark)
     found = language.detect_languages(docs, language.fit_languages(docs))
     return (found.filter(F.col("lang_pred") != language.UNKNOWN)
                  .withColumn("lang", F.col("lang_pred")).select(docs.columns))
@@ -24,11 +30,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents with similar wording."""
+    _long_texts(spark)
     return similar.keep_one_of_each(docs)
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    _long_texts(spark)
     return leaks.without_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
@@ -41,6 +49,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the corpus as token ids and return the index of its documents."""
+    _long_texts(spark)
     return tokens.token_index(docs, tokens.tokenizer_path())
 
 
