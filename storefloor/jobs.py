@@ -29,9 +29,12 @@ from storefloor.operators import floor
 from storefloor.operators import inventory as inv
 from storefloor.operators import offers as off
 from storefloor.operators import sales
+from storefloor.operators import stockouts as outs
+from storefloor.operators import visits
 from storefloor.plans import checkout as chk
 from storefloor.plans import deliveries as dlv
 from storefloor.plans import demand as dem
+from storefloor.plans import erasure
 from storefloor.plans import refresh as refresh_plan
 from storefloor.plans import offers as offplan
 from storefloor.plans import segmentation as seg
@@ -77,6 +80,41 @@ def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return sales.order_reconciliation(store.purchases, store.purchase_lines)
 
 
+def stockouts(spark: SparkSession, root: str) -> DataFrame:
+    """Days out of stock and missed cart requests of each product and size in 2025."""
+    store = Store(spark, root)
+    return outs.stockouts(store.stock_items, store.stock_receipts, store.purchase_lines, store.purchases,
+                          store.cart_requests)
+
+
+def shopping_sessions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the table of shopping sessions that the other tables refer to."""
+    store = Store(spark, root)
+    return _write_table(spark, visits.shopping_sessions(
+        store.purchases, store.cart_requests, store.bag_positions, store.emotion_samples,
+        store.emotion_events), "sessions", target)
+
+
+ERASED = ["CUST-00001", "CUST-00013", "CUST-00020"]
+
+
+def customer_erasure(spark: SparkSession, root: str, customer_ids: list[str] | None = None,
+                     target: str | None = None) -> DataFrame:
+    """Rewrite all tables without the listed customers and report what changed in each.
+
+    New versions go to folders under ``target``, from which a repeated run starts. The customer
+    table is written last: until then, names still lead to the sightings of a listed customer.
+    """
+    store, target = Store(spark, root), target or work_dir(spark, "erased")
+    names = [n for n in [*erasure.REMOVED, *erasure.RENAMED] if n != "customer_master"] + ["customer_master"]
+    tables = {n: _standing(spark, getattr(store, n), f"{target}/{n}") for n in names}
+    written, report = erasure.erase(tables, customer_ids or ERASED)
+    report = _stage(spark, report, "erasure-report")
+    for name, df in written.items():
+        warehouse.write_version(spark, df, f"{target}/{name}")
+    return report
+
+
 # --- products bought together ----------------------------------------------------------------
 
 def _rules(spark: SparkSession, store: Store) -> DataFrame:

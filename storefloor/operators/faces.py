@@ -265,6 +265,7 @@ def _nearest_in_cell(cell: pd.DataFrame) -> pd.DataFrame:
     if gallery.empty or probes.empty:
         return pd.DataFrame({"probe_id": [], "g_id": [], "g_identity": [], "distance": []})
     distance = 1.0 - _unit_rows(probes["embedding"]) @ _unit_rows(gallery["embedding"]).T
+    distance[np.isnan(distance)] = np.inf  # a broken vector is near to nobody
     best = distance.argmin(axis=1)
     return pd.DataFrame({"probe_id": probes["vector_id"].to_numpy(),
                          "g_id": gallery["vector_id"].to_numpy()[best],

@@ -166,8 +166,7 @@ def dwell_by_zone(positions: DataFrame, areas: DataFrame) -> DataFrame:
         low, high = F.col(f"{axis}_min"), F.col(f"{axis}_max")
         return ((F.col(axis) > low) | ((F.col(axis) == 0) & (low == 0))) & (F.col(axis) <= high)
 
-    # A shop has a handful of display areas, however many readings there are.
-    spent = (readings.join(F.broadcast(areas), within("x") & within("y")).groupBy("area")
+    spent = (readings.join(areas, within("x") & within("y")).groupBy("area")
              .agg(F.sum("micros").alias("micros"), F.count_distinct("session_id").alias("visits"),
                   F.count_distinct("customer_id").alias("customers")))
     return areas.select("area").join(spent, "area", "left").select(

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from storefloor.operators.inventory import STOCK_ALLOCATION_SQL, add_requests, allocate_stock
 from storefloor.operators.offers import ATTRIBUTED_REQUESTS_SQL, attribute_offers
@@ -70,16 +69,9 @@ def headers(lines: DataFrame) -> DataFrame:
                       F.date_trunc("day", F.min("ts")).alias("timestamp")))
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _append_new(spark: SparkSession, df: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows of ``df`` whose keys are not in the table at ``path`` yet."""
-    old = _existing(spark, path)
+    old = spark.read.parquet(path) if warehouse.path_exists(spark, path) else None
     new = df if old is None else df.join(old.select(*keys).distinct(), keys, "left_anti")
     new.write.mode("append").parquet(path)
 

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from storefloor.operators.customers import (NUMERIC_FEATURES, count_columns,
                                             customer_features, customer_summary)
+from storefloor.sources.warehouse import path_exists
 
 K = 4
 SEED = 42
@@ -65,12 +65,10 @@ class Segmentation:
     @staticmethod
     def load(spark: SparkSession, path: str) -> Segmentation | None:
         p = path.rstrip("/")
-        try:
-            scaler = spark.read.parquet(f"{p}/scaler").collect()
-            vocab = spark.read.parquet(f"{p}/vocabulary").collect()
-            cents = spark.read.parquet(f"{p}/centroids").collect()
-        except AnalysisException:
+        if not path_exists(spark, f"{p}/centroids"):  # written last
             return None
+        scaler, vocab, cents = (spark.read.parquet(f"{p}/{t}").collect()
+                                for t in ("scaler", "vocabulary", "centroids"))
         features = [r.feature for r in scaler]
         order = {f: i for i, f in enumerate(features)}
         k = max(r.cluster for r in cents) + 1

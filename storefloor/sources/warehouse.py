@@ -111,11 +111,9 @@ def current_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_version(spark: SparkSession, root: str) -> int:
-    try:
-        latest = spark.read.parquet(root).select(F.max(VERSION)).first()[0]
-    except AnalysisException:
+    if not path_exists(spark, root):
         return 1
-    return (latest or 0) + 1
+    return (spark.read.parquet(root).select(F.max(VERSION)).first()[0] or 0) + 1
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> int:
