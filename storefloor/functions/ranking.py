@@ -92,6 +92,22 @@ def running_total(df: DataFrame, value: str, order: list[str], keys: list[str] |
             .drop("_pos", "_slice", "_within", "_before"))
 
 
+def overlapping_parts(df: DataFrame, keys: list[str], order: list[str], rows: int, overlap: int) -> DataFrame:
+    """Cut every ``keys`` group, in ``order``, into parts of ``rows`` rows, so that rules which look
+    back at most ``overlap`` rows can work on parts instead of groups of any length.
+
+    Adds ``part``, and ``lead``: true for the copies of a part's last ``overlap`` rows that stand
+    before the next part, which need them but give no result there.
+    """
+    place = F.col("_n") - 1
+    own = F.struct((place / rows).cast("long").alias("part"), F.lit(False).alias("lead"))
+    ahead = F.struct(((place / rows).cast("long") + 1).alias("part"), F.lit(True).alias("lead"))
+    return (number_rows(df, order, keys, "_n")
+            .withColumn("_part", F.explode(F.when(place % rows >= rows - overlap, F.array(own, ahead))
+                                           .otherwise(F.array(own))))
+            .select(*df.columns, "_part.*"))
+
+
 def _earlier(value: str, keys: list[str]) -> Column:
     """The sum of ``value`` over the group's earlier slices (one row per slice and group)."""
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(

@@ -7,6 +7,8 @@ trailing window means, smoothed curves and a check of the recogniser against rev
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 from storefloor.functions.cleaning import clean_label
 from storefloor.functions.emotions import (GROUP_MEMBERS, GROUPS, clip, dominant_label,
                                            group_score, json_number, label_group, raw_score)
-from storefloor.functions.ranking import top_k
+from storefloor.functions.ranking import overlapping_parts, top_k
 from storefloor.functions.scan import KeyState, scan_sorted
 from storefloor.streaming.detectors import PeakDetector
 
@@ -220,20 +222,26 @@ WINDOW_SECONDS = {"frustration": 4, "surprise": 2, "happiness": 5}
 HISTORY = 100
 
 
+# Samples of a session that are worked on together; longer sessions are cut.
+PART_ROWS = 20_000
+
+
 def trailing_means(scores: DataFrame, windows: dict[str, float] = WINDOW_SECONDS,
-                   history: int = HISTORY) -> DataFrame:
+                   history: int = HISTORY, part_rows: int = PART_ROWS) -> DataFrame:
     """Per sample and group: the mean score over the trailing ``window`` seconds among the
     session's ``history`` latest samples up to and including it.
 
     The ``history`` frame is a bounded row window; inside it, samples older than the time
-    window are filtered out, so each row costs at most ``history`` additions.
+    window are filtered out, so each row costs at most ``history`` additions. Long sessions are
+    cut into parts of ``part_rows`` samples that overlap by the frame.
     """
+    scores = overlapping_parts(scores, ["session_id"], ["ts", "frame_no"], part_rows, history - 1)
     micros = F.unix_micros("ts")
-    w = (Window.partitionBy("session_id").orderBy("ts", "frame_no")
+    w = (Window.partitionBy("session_id", "part").orderBy("ts", "frame_no")
          .rowsBetween(-(history - 1), 0))
     recent = F.collect_list(F.struct(micros.alias("t"), *[F.col(g) for g in GROUPS])).over(w)
-    with_recent = scores.select("session_id", "frame_no", micros.alias("_t"),
-                                *GROUPS, recent.alias("_recent"))
+    with_recent = scores.select("session_id", "frame_no", "lead", micros.alias("_t"),
+                                *GROUPS, recent.alias("_recent")).filter("not lead")
     groups = []
     for g in GROUPS:
         bound = F.col("_t") - int(windows[g] * 1_000_000)
@@ -286,7 +294,7 @@ class _Smoother(KeyState):
         else:
             a = self.alpha
             self.level = tuple((1 - a) * s + a * v for s, v in zip(self.level, x))
-        return [(row.session_id, row.frame_no, *self.level)]
+        return [] if row.lead else [(row.session_id, row.frame_no, *self.level)]
 
 
 SMOOTHED_SCHEMA = T.StructType([
@@ -296,11 +304,18 @@ SMOOTHED_SCHEMA = T.StructType([
     T.StructField("happiness_smoothed", T.DoubleType())])
 
 
-def smoothed_scores(scores: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
+def smoothed_scores(scores: DataFrame, alpha: float = SMOOTHING_ALPHA,
+                    part_rows: int = PART_ROWS) -> DataFrame:
     """Exponentially smoothed group scores per session: ``s = (1 - a) s + a x``, starting
-    at the first score, in time order."""
-    cols = scores.select("session_id", "frame_no", "ts", *GROUPS)
-    return scan_sorted(cols, ["session_id"], ["ts", "frame_no"],
+    at the first score, in time order.
+
+    Long sessions are cut into parts of ``part_rows`` samples. Each part begins with as many samples
+    of the one before as it takes for older ones to weigh less than a double can tell.
+    """
+    forgotten = math.ceil(math.log(1e-18) / math.log(1 - alpha))
+    parts = overlapping_parts(scores.select("session_id", "frame_no", "ts", *GROUPS), ["session_id"],
+                              ["ts", "frame_no"], part_rows, forgotten)
+    return scan_sorted(parts, ["session_id", "part"], ["ts", "frame_no"],
                        lambda: _Smoother(alpha), SMOOTHED_SCHEMA)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from storefloor.functions.emotions import json_number
 from storefloor.functions.grid import dense_grid, floor_bin
-from storefloor.functions.ranking import number_rows
+from storefloor.functions.ranking import number_rows, overlapping_parts
 from storefloor.operators import customers as cust
 from storefloor.operators import emotions as emo
 from storefloor.operators import faces, inventory, sales
@@ -174,6 +174,22 @@ def test_smoothing_matches_the_recurrence(spark, small):
                                        g.happiness_smoothed))
 
 
+def test_long_sessions_are_cut_into_overlapping_parts(spark):
+    # One session holds most rows; cutting it changes no result.
+    start = dt.datetime(2025, 1, 1)
+    rows = [("long" if k % 5 else f"short{k % 3}", k, start + dt.timedelta(seconds=k // 3),
+             *np.random.default_rng(k).uniform(0, 100, 3).tolist()) for k in range(3000)]
+    df = spark.createDataFrame(rows, "session_id string, frame_no long, ts timestamp, "
+                                     "frustration double, surprise double, happiness double")
+    parts = overlapping_parts(df, ["session_id"], ["ts", "frame_no"], 400, 170)
+    sizes = parts.groupBy("session_id", "part").count().collect()
+    assert max(r["count"] for r in sizes) == 570 and sum(r.session_id == "long" for r in sizes) >= 6
+    for rule in (emo.smoothed_scores, emo.trailing_means):
+        whole, cut = (sorted(map(tuple, rule(df, part_rows=n).collect())) for n in (100_000, 400))
+        assert [r[:2] for r in whole] == [r[:2] for r in cut]
+        assert np.allclose([r[-1] for r in whole], [r[-1] for r in cut], rtol=1e-12)
+
+
 def test_debounce_golden(spark):
     base = dt.datetime(2025, 1, 1, 12, 0, 0)
     seq = [("A", 0.0), ("A", 0.3), ("A", 0.5), ("A", 0.6), ("Unknown", 0.7), ("B", 0.8), ("B", 1.4)]
