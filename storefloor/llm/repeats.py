@@ -19,12 +19,18 @@ from storefloor.sources.tables import table_path
 
 STARTS_AT_ONCE = 1 << 18
 BLOCK_BYTES = 1 << 18
-CUT = "array<struct<anchor: long, piece: long, start: long, windows: long, folds: boolean>>"
+CUT = ("array<struct<anchor: long, piece: long, start: long, windows: long, folds: boolean, "
+       "left: long, right: long>>")
 
 
-def cut(text: bytes, length: int) -> list[tuple[int, int, int, int, bool]]:
-    """Anchor, hash, first byte and number of windows of each piece of a text, and whether its
-    anchor stands in it twice, so that it may repeat itself."""
+def cut(text: bytes, length: int) -> list[tuple[int, int, int, int, bool, int, int]]:
+    """Anchor, hash, first byte and number of windows of each piece of a text, whether its anchor
+    stands in it twice, so that it may repeat itself, and the hashes of its anchor together with the
+    bytes on the left and on the right.
+
+    A window has half of its other bytes or more on one side of its anchor, so equal windows agree
+    in one of the two. They are 0 where the piece has too few bytes on that side.
+    """
     short = length // 4
     up, down = _powers()
     found = []
@@ -43,11 +49,18 @@ def cut(text: bytes, length: int) -> list[tuple[int, int, int, int, bool]]:
         first = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
         windows = np.diff(np.append(first, len(least)))
         last = first + windows + length - 1
-        folds = [np.count_nonzero(grams[a: b - short + 1] == anchor) > 1
-                 for a, b, anchor in zip(first.tolist(), last.tolist(), least[first])]
+        at = [np.flatnonzero(grams[a: b - short + 1] == anchor)
+              for a, b, anchor in zip(first.tolist(), last.tolist(), least[first])]
+        folds = [len(places) > 1 for places in at]
+        place, side = first + np.array([places[0] for places in at]), (length - short) // 2
+        ends = []
+        for a, b in ((place - side, place + short), (place, place + short + side)):
+            inside = (a >= first) & (b <= last)
+            a, b = np.where(inside, a, 0), np.where(inside, b, 0)
+            ends.append((mixed((total[b] - total[a]) * down[a] + U64(len(ends))) * inside).astype(np.int64))
         piece = mixed((total[last] - total[first]) * down[first] + windows.astype(U64))
         found += zip(least[first].astype(np.int64).tolist(), piece.astype(np.int64).tolist(),
-                     (first + offset).tolist(), windows.tolist(), folds)
+                     (first + offset).tolist(), windows.tolist(), folds, *(e.tolist() for e in ends))
     return found
 
 
@@ -103,7 +116,9 @@ def search_blocks(held: DataFrame) -> DataFrame:
             .filter((F.col("parts") == 1) | (F.col("low") < F.col("high")))
             .withColumn("block", F.when(F.col("parts") == 1, shared)
                         .otherwise(F.xxhash64("anchor", "low", "high")))
-            .select("block", "anchor", "piece", "bytes"))
+            .select("block", "anchor", "piece", "bytes")
+            # Blocks are dealt by number: their cost is time, which Spark cannot see in their size.
+            .repartition(min(blocks, 20_000), "block"))
 
 
 def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -114,7 +129,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     @F.pandas_udf(CUT)
     def pieces_of(texts: pd.Series) -> pd.Series:
-        names = ("anchor", "piece", "start", "windows", "folds")
+        names = ("anchor", "piece", "start", "windows", "folds", "left", "right")
         return pd.Series([[dict(zip(names, p)) for p in cut((t or "").encode(), length)] for t in texts])
 
     keyed = docs.select(F.xxhash64("text").alias("key"), "text")
@@ -124,12 +139,20 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     pieces = staged(cuts.dropDuplicates(["key"]).join(copies, "key")
                     .select("key", "copies", F.inline("pieces")), "pieces")
     kinds = pieces.groupBy("anchor", "piece").agg(
-        F.sum("copies").alias("n"), F.first("folds").alias("folds"), F.min(F.struct("key", "start", "windows")).alias("at"))
-    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("all"))
+        F.sum("copies").alias("n"), F.max("folds").alias("folds"), F.max("left").alias("left"),
+        F.max("right").alias("right"), F.min(F.struct("key", "start", "windows")).alias("at"))
+    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("all"),
+                                         F.max("folds").alias("any_folds"))
     kinds = staged(kinds.join(shared, "anchor").filter("all > 1 or folds").select(
-        "anchor", "piece", "n", "kinds", "folds", "at.*"), "kinds")
-
-    unlike = kinds.filter("kinds > 1 or folds")
+        "anchor", "piece", "n", "kinds", "any_folds", "left", "right", "at.*"), "kinds")
+
+    # Only pieces that agree with another one beside their anchor can share a window with it.
+    ends = kinds.filter("kinds > 1 and not any_folds").select(
+        "anchor", "piece", F.explode(F.array("left", "right")).alias("end")).filter("end != 0")
+    agreeing = ends.join(ends.groupBy("end").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "end")
+    asked = agreeing.select("anchor", "piece").union(
+        kinds.filter("any_folds").select("anchor", "piece")).distinct()
+    unlike = kinds.join(asked, ["anchor", "piece"])
     held = (keyed.join(unlike.hint("merge"), "key").select(
         "anchor", "piece", F.substring(F.encode("text", "UTF-8"), F.col("start").cast("int") + 1,
                                        (F.col("windows") + length - 1).cast("int")).alias("bytes"))
