@@ -192,7 +192,7 @@ def _phrase_texts(docs: DataFrame, counted: DataFrame, seed: int) -> DataFrame:
                         span = words[START:, at[k]: at[k] + n].T.tolist()
                         data = b" ".join(texts[text[k]][a:b] for a, b in span).lower()
                         found.append((prints[k].astype(np.int64), langs[text[k]], data.decode()))
-            yield pd.DataFrame(found, columns=["print", "lang", "phrase"])
+            yield pd.DataFrame(found, columns=["print", "lang", "phrase"], dtype=object)
 
     held = docs.dropDuplicates(["key"]).join(wanted.hint("merge"), "key")
     return (held.mapInPandas(find, "print long, lang string, phrase string").groupBy("print").agg(

@@ -42,6 +42,10 @@ def _parts(text: str) -> Iterator[str]:
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word stands in all texts: ``word, n``. Only the letters A to Z are
     lowered; a null text has no words."""
+    def table(seen: Counter) -> pd.DataFrame:
+        # Plain objects: Arrow may cut text columns of pandas' own type into several chunks.
+        return pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": list(seen.values())})
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = Counter()
         for frame in frames:
@@ -49,9 +53,9 @@ def count_words(docs: DataFrame) -> DataFrame:
                 for part in _parts(text or ""):
                     seen.update(WORD.findall(part))
                 if len(seen) > WORDS_KEPT:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                    yield table(seen)
                     seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+        yield table(seen)
 
     return (docs.select("text").mapInPandas(count, "word string, n long")
                 .groupBy(F.translate("word", CAPITALS, SMALL).alias("word")).agg(F.sum("n").alias("n")))
@@ -118,7 +122,7 @@ def _compare(block: pd.DataFrame) -> pd.DataFrame:
         for k in np.flatnonzero(near):
             top = order[best[k]]
             found.append((words[k], near[k], n[top], words[top]))
-    return pd.DataFrame(found, columns=["word", "near", "top_n", "top"])
+    return pd.DataFrame(found, columns=["word", "near", "top_n", "top"], dtype=object)
 
 
 def near_words(words: DataFrame) -> DataFrame:
