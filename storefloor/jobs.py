@@ -384,6 +384,14 @@ def identity_confirmation_stream(spark: SparkSession, root: str) -> DataFrame:
                         "opened-sessions", None)
 
 
+def live_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, customer mood and received stock of each day, kept while all four tables arrive."""
+    out = work_dir(spark, "daily-figures")
+    live.daily_figures_stream(spark, {t: f"{table_path(root, t)}*" for t in live.FIGURE_TABLES}, out,
+                              work_dir(spark, "stream-progress"))
+    return live.daily_figures(spark, out)
+
+
 def emotion_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Emotion peak events detected from stored samples (the batch form of the peak
     stream)."""

@@ -13,6 +13,7 @@ from storefloor.operators import faces, floor
 from storefloor.sources.tables import Store, read_table
 from storefloor.streaming import jobs as live
 from storefloor.streaming.detectors import PeakDetector
+from tests.oracle import check
 
 
 def _same(a, b):
@@ -50,6 +51,26 @@ def test_rows_in_any_order_and_a_restart(spark, table, scale, request, tmp_path)
     _same(read(spark, out, store), batch(store))
 
 
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_daily_figures_in_any_order_and_after_a_restart(spark, scale, request, tmp_path):
+    root = request.getfixturevalue(scale)
+    sources = {table: str(tmp_path / table) for table in live.FIGURE_TABLES}
+    out, progress = str(tmp_path / "out"), str(tmp_path / "progress")
+    for part in range(3):  # lines and their purchases mostly arrive in different batches
+        for table, folder in sources.items():
+            rows = read_table(spark, root, table)
+            rows = rows.filter(F.pmod(F.hash(*rows.columns), F.lit(3)) == part).coalesce(1)
+            for _ in range(1 + (part == 1 and table in ("purchases", "purchase_lines", "stock_receipts"))):
+                rows.write.mode("append").parquet(folder)
+        if part != 1:
+            live.daily_figures_stream(spark, sources, out, progress, max_files_per_trigger=1)
+    check(live.daily_figures(spark, out), root, live.DAILY_FIGURES_SQL)
+
+
+def test_daily_figures_of_whole_tables(spark, small):
+    check(jobs.live_kpis(spark, small), small, live.DAILY_FIGURES_SQL)
+
+
 def test_a_repeated_batch_changes_nothing(spark, small, tmp_path):
     store, out = Store(spark, small), str(tmp_path / "out")
     revise = live._revise(spark, "emotion_samples", ["customer_id", "session_id"], "ts", out, emo.scored_peaks)
