@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -16,6 +13,8 @@ from storefloor.llm.groups import staged
 from storefloor.sources.tables import table_path
 
 UNKNOWN = "unknown"
+# Texts with these words may hold a notice, so they don't show what other paragraphs look like.
+NAMED = r"(?i)licen[sc]|copyright|rights\s+reserved|permission\s+is|permitted"
 # Usual wording of the notices of each licence family.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
@@ -57,29 +56,12 @@ def word_grams(text: Column) -> Column:
     return F.transform(F.array(words), grams)[0]
 
 
-def telling_words(notices: list[str], agreement: float) -> list[str]:
-    """A few long words without which a paragraph agrees with none of the notices: what is left
-    of each one's words and word pairs is less than the share ``agreement``."""
-    grams = []
-    for notice in notices:
-        words = [w for w in re.split(r"[^\w.-]+|[.-]+(?=\s|$)", notice.lower()) if w]
-        grams.append({(w,) for w in words} | set(zip(words, words[1:])))
-    def holds(gram: tuple[str, ...], word: str) -> bool:
-        return any(word in other for other in gram)
-
-    telling: list[str] = []
-    left = [(g, agreement * len(g)) for g in grams]
-    while left := [(g, least) for g, least in left if len(g) >= least]:
-        words = sorted({word for g, _ in left for gram in g for word in gram})
-        telling.append(max(words, key=lambda w: (
-            min(len(w), 6), sum(holds(gram, w) for g, _ in left for gram in g))))
-        left = [({gram for gram in g if not holds(gram, telling[-1])}, least) for g, least in left]
-    return telling
-
-
 def paragraphs(text: str = "text") -> Column:
-    """The lines of a text, cut after sentences."""
-    return F.split(F.regexp_replace(text, r"([.!?])[^\S\n]+(?=\p{Lu})", "$1\n"), "\n")
+    """The lines of a text, cut after sentences; a line that ends inside a sentence goes on in the
+    next one, up to a blank line."""
+    joined = F.regexp_replace(text, r"(?<=\p{L}-)\n[^\S\n]*(?=\p{L})", "")  # cut at a hyphen
+    whole = F.regexp_replace(joined, r"(?<![.!?:;\s])[^\S\n]*\n[^\S\n]*(?=\S)", " ")
+    return F.split(F.regexp_replace(whole, r"([.!?])[^\S\n]+(?=\p{Lu})", "$1\n"), "\n")
 
 
 def train_classifier(docs: DataFrame, others: int = 5000) -> tuple[PipelineModel, float]:
@@ -98,8 +80,8 @@ def train_classifier(docs: DataFrame, others: int = 5000) -> tuple[PipelineModel
     texts = docs.select("text").filter("text is not null")
     rate = others / 10 / max(texts.count(), others / 10)
     plain = staged(texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < rate * 1_000_003)
+                   .filter(~F.col("text").rlike(NAMED))
                    .select(F.explode(paragraphs()).alias("text"))
-                   .filter(~F.col("text").rlike("(?i)licen[sc]|copyright|rights reserved"))
                    .select(F.lit(UNKNOWN).alias("family"), "text"), "paragraphs")
     held = F.pmod(F.xxhash64(F.lit("held"), "text"), F.lit(2)) == 0
     rows = staged(notices.union(thinned).union(plain.filter(~held)).select(
@@ -134,22 +116,15 @@ def licence_notices(docs: DataFrame, agreement: float = 0.5) -> DataFrame:
     """Licence notices in ``docs`` (``doc_id, text``): ``doc_id, paragraph, family, chance,
     agreement, notice``.
 
-    Every paragraph that could be confirmed is classified: the others, which lack all telling
-    words of the notices, would be dropped in the end. A family is believed from the chance that
-    :func:`train_classifier` calibrates, and confirmed if the paragraph holds at least the share
-    ``agreement`` of the words and word pairs of one of the family's notices. Null and empty
-    texts have no notices; repeated rows each have their own.
+    Every paragraph of every text is classified, however long. A family is believed from the
+    chance that :func:`train_classifier` calibrates, and confirmed if the paragraph holds at least
+    the share ``agreement`` of the words and word pairs of one of the family's notices. Null and
+    empty texts have no notices; repeated rows each have their own.
     """
     model, least = train_classifier(docs)
-    telling = telling_words([n for texts in NOTICES.values() for n in texts], agreement)
-    # Lower case is a field of its own, made once for all words. Without "outer", Spark would
-    # split every text a second time to drop empty lists.
-    cased = F.transform(paragraphs(), lambda p: F.struct(p.alias("notice"), F.lower(p).alias("lower")))
+    # Without "outer", Spark would split every text a second time to drop empty lists.
     rows = (docs.filter("text is not null")
-                .select("doc_id", F.posexplode_outer(cased).alias("paragraph", "_text"))
-                .filter(reduce(lambda a, b: a | b, [F.contains(F.col("_text.lower"), F.lit(word))
-                                                    for word in telling]))
-                .select("doc_id", "paragraph", "_text.notice"))
+                .select("doc_id", F.posexplode_outer(paragraphs()).alias("paragraph", "notice")))
     likely = _classified(rows.withColumn("grams", word_grams(F.col("notice"))), model).filter(
         (F.col("family") != UNKNOWN) & (F.col("chance") >= least))
     share = F.transform("templates", lambda grams: F.size(F.array_intersect("grams", grams))
