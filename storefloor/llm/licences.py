@@ -44,13 +44,13 @@ NOTICES = {
 
 
 def word_grams(text: Column) -> Column:
-    """Distinct words and word pairs of a text."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)"), lambda w: w != "")
+    """Words and word pairs of a text."""
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+|[.-]+(?=\s|$)"), "")
 
     def grams(words: Column) -> Column:
         after = F.slice(words, 2, F.size(words))
         pairs = F.zip_with(words, after, lambda a, b: F.concat(a, F.lit(" "), b))  # null at the end
-        return F.array_distinct(F.array_compact(F.concat(words, pairs)))
+        return F.concat(words, F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
     # As the one element of a list, the words are split once and not at each use.
     return F.transform(F.array(words), grams)[0]
@@ -137,7 +137,7 @@ def licence_notices(docs: DataFrame, agreement: float = 0.5) -> DataFrame:
 
 def _templates(spark: SparkSession) -> DataFrame:
     """The words and word pairs of every notice, a row for each family."""
-    return (_notices(spark).select("family", word_grams(F.col("text")).alias("grams"))
+    return (_notices(spark).select("family", F.array_distinct(word_grams(F.col("text"))).alias("grams"))
             .groupBy("family").agg(F.collect_list("grams").alias("templates")))
 
 
