@@ -659,22 +659,34 @@ def segment_update(spark: SparkSession, root: str, model_path: str | None = None
     return spark.read.parquet(f"{out}/centroids")
 
 
-def personalised_offers(spark: SparkSession, root: str, model_path: str | None = None,
-                        target: str | None = None) -> DataFrame:
-    """Replace the stored recommendations and promotions with this run's offers."""
+def _ranked_offers(spark: SparkSession, root: str, model_path: str | None) -> DataFrame:
     store = Store(spark, root)
     model, fact = _segments(spark, root, model_path)
     # Profiles feed several branches; they are written once to the shared folder (a small
     # table, one row per customer) so the history is not re-joined for each branch.
     profiles = _stage(spark, seg.customer_profiles(model, fact), "profiles")
     segments = seg.segment_profiles(spark, model, cust.customer_features(fact), profiles)
-    offers = offplan.personalised_offers(profiles, segments,
-                                         seg.segment_top_products(fact, profiles),
-                                         store.stock_items, store.products,
-                                         stage=lambda df: _stage(spark, df, "ranked-offers"))
-    written = _write_table(spark, offers, "offers", target)
-    return written.select("offer_kind", "offer_id", "customer_id", "product_id", "rank",
-                          "weight", "discount_percentage")
+    return offplan.ranked_offers(profiles, segments, seg.segment_top_products(fact, profiles),
+                                 store.stock_items, store.products)
+
+
+def personalised_offers(spark: SparkSession, root: str, model_path: str | None = None,
+                        target: str | None = None) -> DataFrame:
+    """Replace the stored recommendations and promotions with this run's offers."""
+    offers = offplan.numbered_offers(_ranked_offers(spark, root, model_path),
+                                     stage=lambda df: _stage(spark, df, "ranked-offers"))
+    return _write_table(spark, offers, "offers", target)
+
+
+def context_offers(spark: SparkSession, root: str, model_path: str | None = None,
+                   target: str | None = None) -> DataFrame:
+    """Personal offers changed by each customer's last visit to the floor and latest mood."""
+    store = Store(spark, root)
+    ranked = offplan.offers_in_context(
+        _ranked_offers(spark, root, model_path), store.products,
+        floor.stays(store.bag_positions, store.floor_areas), store.emotion_events)
+    offers = offplan.numbered_offers(ranked, stage=lambda df: _stage(spark, df, "ranked-offers"))
+    return _write_table(spark, offers, "context-offers", target)
 
 
 # --- demand and prices -----------------------------------------------------------------------

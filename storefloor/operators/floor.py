@@ -148,28 +148,39 @@ def approx_product_buyers(lines: DataFrame, items: DataFrame, lg_k: int = HLL_LG
         "product_id", F.hll_sketch_estimate("buyers_sketch").alias("buyers"))
 
 
-def dwell_by_zone(positions: DataFrame, areas: DataFrame) -> DataFrame:
-    """Seconds that customers spend in each display area, with its visits and customers.
+def area_readings(positions: DataFrame, areas: DataFrame) -> DataFrame:
+    """Bag readings that lie in a display area, with the area and how long they last (``micros``).
 
     A reading lasts until the next one of its visit and counts for the area where it lies; the
     last one lasts no time. An area holds its upper edges but not its lower ones, except at the
-    edge of the floor. Areas without readings are listed with zeros.
+    edge of the floor.
     """
     visit = Window.partitionBy("session_id").orderBy("timestamp", "x", "y")
     lasting = F.lead(F.unix_micros("timestamp")).over(visit) - F.unix_micros("timestamp")
     readings = (positions.filter("session_id is not null").dropDuplicates()
-                .select("session_id", "customer_id", "x", "y",
+                .select("session_id", "customer_id", "timestamp", "x", "y",
                         F.coalesce(lasting, F.lit(0)).alias("micros")))
-    areas = areas.dropDuplicates(["area"])
 
     def within(axis: str) -> Column:
         low, high = F.col(f"{axis}_min"), F.col(f"{axis}_max")
         return ((F.col(axis) > low) | ((F.col(axis) == 0) & (low == 0))) & (F.col(axis) <= high)
 
-    spent = (readings.join(areas, within("x") & within("y")).groupBy("area")
+    return readings.join(areas.dropDuplicates(["area"]), within("x") & within("y"))
+
+
+def stays(positions: DataFrame, areas: DataFrame) -> DataFrame:
+    """Time that each visit spent in each display area, and when it was last there."""
+    return area_readings(positions, areas).groupBy("customer_id", "session_id", "area").agg(
+        F.sum("micros").alias("micros"), F.max("timestamp").alias("last"))
+
+
+def dwell_by_zone(positions: DataFrame, areas: DataFrame) -> DataFrame:
+    """Seconds that customers spend in each display area, with its visits and customers.
+    Areas without readings are listed with zeros."""
+    spent = (area_readings(positions, areas).groupBy("area")
              .agg(F.sum("micros").alias("micros"), F.count_distinct("session_id").alias("visits"),
                   F.count_distinct("customer_id").alias("customers")))
-    return areas.select("area").join(spent, "area", "left").select(
+    return areas.select("area").distinct().join(spent, "area", "left").select(
         "area", (F.coalesce("micros", F.lit(0)) / 1e6).alias("seconds"),
         F.coalesce("visits", F.lit(0)).alias("visits"),
         F.coalesce("customers", F.lit(0)).alias("customers"))

@@ -20,7 +20,7 @@ Scores are kept in integer tenths so ties are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefloor.functions.cleaning import clean_size
@@ -97,26 +97,33 @@ def signature_offers(profiles: DataFrame, segments: DataFrame, top_products: Dat
             .select(*SIGNATURE, "product_id", "rank", weight.alias("weight")))
 
 
-def personalised_offers(profiles: DataFrame, segments: DataFrame, top_products: DataFrame,
-                        items: DataFrame, products: DataFrame, stage=None) -> DataFrame:
-    """Offers for every profiled customer, numbered per kind by customer and rank.
+def ranked_offers(profiles: DataFrame, segments: DataFrame, top_products: DataFrame,
+                  items: DataFrame, products: DataFrame) -> DataFrame:
+    """The eight offers of every profiled customer: ``customer_id, product_id, rank, weight`` and
+    the ``discount`` that an offer of full weight would get."""
+    per_signature = signature_offers(profiles, segments, top_products, items, products)
+    seg_discount = segments.select("cluster", F.col("average_discount").alias("_seg_disc"))
+    return (_null_safe(profiles.select("customer_id", "average_discount", *SIGNATURE),
+                       per_signature, SIGNATURE)
+            .join(seg_discount, "cluster", "left")
+            .select("customer_id", "product_id", "rank", "weight",
+                    ((F.col("average_discount") + F.col("_seg_disc")) / 2).alias("discount")))
+
+
+def numbered_offers(ranked: DataFrame, stage=None) -> DataFrame:
+    """Promotions and recommendations from :func:`ranked_offers`, numbered per kind by customer
+    and rank.
 
     ``stage`` (a function from DataFrame to DataFrame, e.g. write-and-read-back in the
-    shared folder) materialises the ranked offers before they are numbered, since the
+    shared folder) materialises the offers before they are numbered, since the
     numbering reads its input twice.
     """
-    per_signature = signature_offers(profiles, segments, top_products, items, products)
-    seg_discount = segments.select("cluster", F.col("average_discount").alias("_seg_disc"))
-    offers = (_null_safe(profiles.select("customer_id", "average_discount", *SIGNATURE),
-                         per_signature, SIGNATURE)
-              .join(seg_discount, "cluster", "left"))
     promo = F.col("rank") <= PROMOTIONS
-    offers = offers.select(
+    offers = ranked.select(
         F.when(promo, F.lit("promotion")).otherwise(F.lit("recommendation")).alias("offer_kind"),
         "customer_id", "product_id", "rank",
         F.when(~promo, F.col("weight")).alias("weight"),
-        F.when(promo, (F.col("average_discount") + F.col("_seg_disc")) / 2 * F.col("weight"))
-         .alias("discount_percentage"))
+        F.when(promo, F.col("discount") * F.col("weight")).alias("discount_percentage"))
     if stage is not None:
         offers = stage(offers)
     numbered = number_rows(offers, order=["customer_id", "rank"], keys=["offer_kind"],
@@ -125,6 +132,54 @@ def personalised_offers(profiles: DataFrame, segments: DataFrame, top_products:
                            "weight", "discount_percentage")
 
 
+def personalised_offers(profiles: DataFrame, segments: DataFrame, top_products: DataFrame,
+                        items: DataFrame, products: DataFrame, stage=None) -> DataFrame:
+    """Offers for every profiled customer, numbered per kind by customer and rank."""
+    return numbered_offers(ranked_offers(profiles, segments, top_products, items, products), stage)
+
+
+# What a customer's mood makes of their discounts, and the share of the price that a raised
+# discount may reach.
+MOOD_DISCOUNTS = {"frustration": 1.5, "happiness": 0.75}
+MOST_RAISED = 0.5
+
+
+def offers_in_context(ranked: DataFrame, products: DataFrame, stays: DataFrame, events: DataFrame,
+                      recent_days: int = 30) -> DataFrame:
+    """:func:`ranked_offers` changed by where customers were in the shop and how they felt.
+
+    ``stays`` holds the time of each visit by display area (``customer_id, session_id, area, micros,
+    last``). A product shown where a customer spent the share ``s`` of their last visit has
+    ``s`` of what its weight lacks to 1 added, and offers are ranked anew. The customer's latest
+    emotion event, unless it is over ``recent_days`` older than that visit, scales their discounts.
+    Customers without visits or events keep their offers as they are.
+    """
+    visit = stays.groupBy("customer_id").agg(F.max(F.struct("last", "session_id")).alias("_visit"))
+    visit = visit.select("customer_id", F.col("_visit.session_id").alias("session_id"),
+                         F.col("_visit.last").alias("_last"))
+    whole = F.sum("micros").over(Window.partitionBy("customer_id"))
+    shares = (stays.join(visit, ["customer_id", "session_id"])
+                   .select("customer_id", F.col("area").alias("location"),
+                           F.try_divide("micros", whole).alias("_share")))
+    moods = (events.groupBy("customer_id")
+                   .agg(F.max(F.struct("timestamp", "emotion_id", "group_label")).alias("_event"))
+                   .join(visit, "customer_id", "left")
+                   .filter(F.col("_last").isNull() | (
+                       F.col("_event.timestamp") >= F.col("_last") - F.make_dt_interval(F.lit(recent_days))))
+                   .select("customer_id", F.lower(F.trim("_event.group_label")).alias("_mood")))
+    factors = F.create_map(*[F.lit(x) for pair in MOOD_DISCOUNTS.items() for x in pair])
+    scaled = F.col("discount") * F.coalesce(F.try_element_at(factors, F.col("_mood")), F.lit(1.0))
+    share = F.coalesce("_share", F.lit(0.0))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "rank")
+    return (ranked.join(products.select("product_id", "location"), "product_id", "left")
+                  .join(shares, ["customer_id", "location"], "left")
+                  .join(moods, "customer_id", "left")
+                  .withColumn("weight", F.col("weight") + (1 - F.col("weight")) * share)
+                  .withColumn("discount", F.least(scaled, F.greatest("discount", F.lit(MOST_RAISED))))
+                  .withColumn("rank", F.row_number().over(order))
+                  .select("customer_id", "product_id", "rank", "weight", "discount"))
+
+
 PERSONALISED_OFFERS_SQL = """
 WITH e AS (SELECT DISTINCT s.product_id, upper(trim(s.size)) AS size, p.category, p.fabric
            FROM stock_items s JOIN products p ON s.product_id = p.product_id),

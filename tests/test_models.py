@@ -163,3 +163,35 @@ def test_demand_update_does_not_raise_batch_error(spark, small, tmp_path):
     before = sum(abs(r.units_sold - r.predicted_before) for r in got)
     after = sum(abs(r.units_sold - r.predicted_after) for r in got)
     assert after <= before
+
+
+def test_offers_follow_the_last_visit_and_mood(spark):
+    ranked = spark.createDataFrame(
+        [(c, f"p{k}", k, (8 - k) / 8, 0.2) for c in ("a", "b", "c") for k in range(1, 9)],
+        "customer_id string, product_id string, rank int, weight double, discount double")
+    products = spark.createDataFrame([(f"p{k}", "Till" if k == 8 else "Aisle" if k == 7 else None)
+                                      for k in range(1, 9)], "product_id string, location string")
+    stays = spark.sql("""SELECT * FROM VALUES
+        ('a', 's1', 'Aisle', 90L, timestamp'2025-03-01 10:00:00'),
+        ('a', 's2', 'Till', 75L, timestamp'2025-03-09 10:00:00'),
+        ('a', 's2', 'Aisle', 25L, timestamp'2025-03-09 10:05:00'),
+        ('b', 's3', 'Till', 0L, timestamp'2025-03-09 10:00:00') t(customer_id, session_id, area, micros, last)""")
+    events = spark.sql("""SELECT * FROM VALUES
+        ('a', 1L, ' Frustration', timestamp'2025-03-08 10:00:00'),
+        ('a', 2L, 'happiness', timestamp'2025-03-01 10:00:00'),
+        ('b', 3L, 'frustration', timestamp'2025-01-01 10:00:00'),
+        ('c', 4L, 'happiness', timestamp'2025-01-01 10:00:00') t(customer_id, emotion_id, group_label, timestamp)""")
+    rows = offplan.offers_in_context(ranked, products, stays, events).collect()
+    found = {c: [(r.product_id, r.weight) for r in sorted(rows, key=lambda r: r["rank"]) if r.customer_id == c]
+             for c in "abc"}
+    plain = [(f"p{k}", (8 - k) / 8) for k in range(1, 9)]
+    assert found["b"] == found["c"] == plain
+    assert found["a"] == [("p1", 0.875), ("p2", 0.75), ("p8", 0.75), ("p3", 0.625), ("p4", 0.5),
+                          ("p5", 0.375), ("p7", 0.125 + 0.875 / 4), ("p6", 0.25)]
+    assert {(r.customer_id, round(r.discount, 9)) for r in rows} == {("a", 0.3), ("b", 0.2), ("c", 0.15)}
+
+
+def test_context_offers_are_the_personal_ones_ranked_anew(spark, small):
+    personal = {(r.customer_id, r.product_id) for r in jobs.personalised_offers(spark, small).collect()}
+    rows = jobs.context_offers(spark, small).collect()
+    assert {(r.customer_id, r.product_id) for r in rows} == personal and len(rows) == len(personal)
