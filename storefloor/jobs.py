@@ -38,7 +38,7 @@ from storefloor.plans import erasure
 from storefloor.plans import refresh as refresh_plan
 from storefloor.plans import offers as offplan
 from storefloor.plans import segmentation as seg
-from storefloor.session import checkpoint_dir, model_dir, work_dir
+from storefloor.session import checkpoint_dir, model_dir, stored, work_dir
 from storefloor.sources import warehouse
 from storefloor.sources.tables import SCHEMAS, Store, table_path
 from storefloor.streaming import jobs as live
@@ -119,7 +119,7 @@ def customer_erasure(spark: SparkSession, root: str, customer_ids: list[str] | N
 
 def _rules(spark: SparkSession, store: Store) -> DataFrame:
     sets, total = bsk.frequent_sets(bsk.baskets(store.purchase_lines, store.stock_items))
-    return bsk.association_rules(_stage(spark, sets, "frequent-sets"), total)
+    return bsk.association_rules(sets, total)
 
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -575,9 +575,7 @@ def _segments(spark: SparkSession, root: str, model_path: str | None):
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint folder and read it back,
     cutting its lineage."""
-    path = work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return stored(df, name)
 
 
 def customer_segmentation(spark: SparkSession, root: str,

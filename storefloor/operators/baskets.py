@@ -1,34 +1,61 @@
 """Products bought together: association rules and recommendations from them.
 
-Frequent sets come from Spark's FP-growth, which mines groups of conditional baskets in separate
-tasks and sets no limit to the size of a set. Rules and recommendations are joins over its result.
+Frequent sets grow by one product at a time: each basket offers the products that may follow a
+frequent set it holds, and the longer sets are counted. All of it is joins and grouped counts, so
+no task has to hold the baskets of a product, and the size of a set has no limit.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefloor.functions.ranking import top_k, top_k_per_group
+from storefloor.session import stored
 
 
 def baskets(lines: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct ``products`` of each purchase; lines of unknown items are ignored."""
-    return (lines.select("purchase_id", "item_id").join(items.select("item_id", "product_id"), "item_id")
-                 .filter("product_id is not null")
-                 .groupBy("purchase_id").agg(F.collect_set("product_id").alias("products")))
+    return (_with_products(lines.select("purchase_id", "item_id"), items)
+            .groupBy("purchase_id").agg(F.collect_set("product_id").alias("products")))
+
+
+def _with_products(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Lines of known items with their ``product_id``. The stock grows with the sales, so it is
+    shuffled to them and never broadcast."""
+    known = items.select("item_id", "product_id").filter("product_id is not null")
+    return lines.join(known.hint("merge"), "item_id")
 
 
 def frequent_sets(bought: DataFrame, least: int = 5) -> tuple[DataFrame, int]:
     """Sets of ``products`` (sorted) that ``baskets`` baskets hold, ``least`` at least; and the
     number of all baskets."""
-    total = bought.count()
-    # FP-growth takes a share and rounds it up to a number of baskets.
-    share = min((least - 0.5) / total, 1.0) if total else 1.0
-    found = FPGrowth(itemsCol="products", minSupport=share).fit(bought).freqItemsets
-    return found.select(F.array_sort("items").alias("products"), F.col("freq").alias("baskets")).filter(
-        F.col("baskets") >= least), total
+    # Equal baskets are counted once, with their number.
+    kinds = stored(bought.groupBy(F.array_sort("products").alias("products")).agg(F.count(F.lit(1)).alias("n"))
+                         .withColumn("basket", F.monotonically_increasing_id()), "baskets")
+    total = kinds.agg(F.sum("n")).first()[0] or 0
+
+    def frequent(rows: DataFrame) -> DataFrame:
+        return stored(rows.groupBy("products").agg(F.sum("n").alias("baskets"))
+                          .filter(F.col("baskets") >= least), "frequent-sets")
+
+    held = kinds.select("basket", "n", F.explode("products").alias("product_id"))
+    levels = [frequent(held.select("n", F.array("product_id").alias("products")))]
+    single = levels[0].select(F.col("products")[0].alias("product_id"))
+    held = stored(held.join(single.hint("merge"), "product_id", "left_semi"), "frequent-products")
+    found = held.select("basket", F.array("product_id").alias("products"))
+    while True:
+        longer = (found.join(held.hint("merge"), "basket")
+                       .filter(F.col("product_id") > F.element_at("products", -1))
+                       .select("basket", "n", F.concat("products", F.array("product_id")).alias("products")))
+        level = frequent(longer)
+        if level.isEmpty():
+            return reduce(DataFrame.unionByName, levels), total
+        levels.append(level)
+        found = stored(longer.join(level.select("products").hint("merge"), "products", "left_semi")
+                             .select("basket", "products"), "held-sets")
 
 
 def association_rules(sets: DataFrame, total: int) -> DataFrame:

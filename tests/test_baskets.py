@@ -11,6 +11,7 @@ from storefloor import jobs
 from storefloor.operators import baskets
 from storefloor.sources.tables import Store
 from tests.oracle import assert_same, duck, rows
+from tests.test_plans import plan
 
 
 def brute_rules(root: str, where: str = "") -> list[tuple]:
@@ -84,3 +85,12 @@ def test_no_baskets(spark, small):
     store = Store(spark, small)
     sets, total = baskets.frequent_sets(baskets.baskets(store.purchase_lines.limit(0), store.stock_items))
     assert total == 0 and baskets.association_rules(sets, total).count() == 0
+
+
+def test_frequent_sets_are_counted_from_stored_baskets(spark, small):
+    store = Store(spark, small)
+    bought = baskets.baskets(store.purchase_lines, store.stock_items)
+    assert "Broadcast" not in plan(bought)
+    sets, _ = baskets.frequent_sets(bought)
+    text = plan(sets)
+    assert "frequent-sets" in text and "ExistingRDD" not in text
