@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefloor.functions.ranking import top_k, top_k_per_group
@@ -78,35 +78,53 @@ def association_rules(sets: DataFrame, total: int) -> DataFrame:
 
 def basket_recommendations(lines: DataFrame, items: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` products for each customer from the rules whose whole antecedent, but not whose
-    consequent, the customer has bought; the highest ``confidence`` first, ties by product.
+    consequent, the customer has bought; the highest ``confidence`` first, ties by product."""
+    owned = stored(_with_products(lines.select("customer_id", "item_id"), items)
+                   .filter("customer_id is not null").select("customer_id", "product_id").distinct(), "owned")
+    scored = (leading_rules(antecedents_held(owned, rules.select("products").distinct()), owned, rules, k)
+              .groupBy("customer_id", F.col("consequent").alias("product_id"))
+              .agg(F.max("confidence").alias("confidence"))
+              .join(owned.hint("merge"), ["customer_id", "product_id"], "left_anti"))
+    return top_k_per_group(scored, ["customer_id"], k, [F.desc("confidence"), F.asc("product_id")]).select(
+        "customer_id", "rank", "product_id", "confidence")
+
+
+def antecedents_held(owned: DataFrame, antecedents: DataFrame) -> DataFrame:
+    """Each customer with every one of the ``antecedents`` whose ``products`` they all have.
 
-    A rule is looked up by the product of its antecedent that the fewest customers have. Only
-    customers with that product are compared with the others, which are counted by a join.
+    Longer ones are looked up by the product that the fewest customers have. Only customers with
+    that product are compared with the others, which are counted by a join.
     """
-    owned = (lines.select("customer_id", "item_id").join(items.select("item_id", "product_id"), "item_id")
-                  .filter("customer_id is not null and product_id is not null")
-                  .select("customer_id", "product_id").distinct())
+    alone = antecedents.filter(F.size("products") == 1).withColumn("product_id", F.col("products")[0])
+    longer = antecedents.filter(F.size("products") > 1)
     owners = owned.groupBy("product_id").agg(F.count(F.lit(1)).alias("owners"))
-    named = rules.select(F.xxhash64("products", "consequent").alias("rule"), "products", "consequent",
-                         "confidence")
-    rarest = (named.select("rule", F.explode("products").alias("product_id")).join(owners, "product_id")
-                   .groupBy("rule").agg(F.min_by("product_id", F.struct("owners", "product_id")).alias("rarest")))
-    keyed = named.join(rarest, "rule").withColumn("others", F.array_remove("products", F.col("rarest")))
-    met = owned.join(keyed, F.col("product_id") == F.col("rarest")).select(
-        "customer_id", "rule", "others", "consequent", "confidence")
-    # All rules from one product need nothing more; of the rest, the other products are counted.
-    alone = met.filter(F.size("others") == 0).select("customer_id", "consequent", "confidence")
-    longer = (met.filter(F.size("others") > 0)
-                 .withColumn("product_id", F.explode("others")).join(owned, ["customer_id", "product_id"])
-                 .groupBy("customer_id", "rule").agg(
-                     F.count(F.lit(1)).alias("has"), F.first(F.size("others")).alias("needs"),
-                     F.first("consequent").alias("consequent"), F.first("confidence").alias("confidence"))
-                 .filter("has = needs").select("customer_id", "consequent", "confidence"))
-    scored = (alone.union(longer).groupBy("customer_id", F.col("consequent").alias("product_id"))
-                   .agg(F.max("confidence").alias("confidence"))
-                   .join(owned, ["customer_id", "product_id"], "left_anti"))
-    return top_k_per_group(scored, ["customer_id"], k, [F.desc("confidence"), F.asc("product_id")]).select(
-        "customer_id", "rank", "product_id", "confidence")
+    rarest = (longer.select("products", F.explode("products").alias("product_id")).join(owners, "product_id")
+                    .groupBy("products").agg(F.min_by("product_id", F.struct("owners", "product_id")).alias("product_id")))
+    whole = (owned.join(rarest, "product_id")
+                  .select("customer_id", "products", F.explode(F.array_remove("products", F.col("product_id")))
+                          .alias("product_id"))
+                  .join(owned.hint("merge"), ["customer_id", "product_id"])
+                  .groupBy("customer_id", "products").agg(F.count(F.lit(1)).alias("_others"))
+                  .filter(F.col("_others") == F.size("products") - 1))
+    return owned.join(alone, "product_id").select("customer_id", "products").union(
+        whole.select("customer_id", "products"))
+
+
+def leading_rules(held: DataFrame, owned: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """The rules that can give a customer one of their ``k`` best products.
+
+    A customer with m products has at most m of an antecedent's consequents, so its first m + k
+    rules hold the best k of the others. Places are joined by their power of two: a customer with
+    few products never meets the thousands of rules that a popular product has.
+    """
+    place = F.row_number().over(Window.partitionBy("products").orderBy(F.desc("confidence"), "consequent"))
+    placed = rules.withColumn("_place", place).select(
+        "products", "consequent", "confidence", "_place", F.floor(F.log2("_place")).cast("int").alias("_power"))
+    reach = owned.groupBy("customer_id").agg((F.count(F.lit(1)) + k).alias("_reach"))
+    powers = F.sequence(F.lit(0), F.floor(F.log2("_reach")).cast("int"))
+    return (held.join(reach, "customer_id").withColumn("_power", F.explode(powers))
+                .join(placed, ["products", "_power"]).filter(F.col("_place") <= F.col("_reach"))
+                .select("customer_id", "consequent", "confidence"))
 
 
 def backtest(lines: DataFrame, items: DataFrame, purchases: DataFrame, start: str, least: int = 5,

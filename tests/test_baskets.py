@@ -94,3 +94,13 @@ def test_frequent_sets_are_counted_from_stored_baskets(spark, small):
     sets, _ = baskets.frequent_sets(bought)
     text = plan(sets)
     assert "frequent-sets" in text and "ExistingRDD" not in text
+
+
+def test_customers_meet_only_rules_within_their_reach(spark):
+    rules = spark.createDataFrame([(["P"], f"C{i:03}", 1 / (1 + i)) for i in range(500)],
+                                  "products array<string>, consequent string, confidence double")
+    owned = spark.createDataFrame([("one", "P"), ("three", "P"), ("three", "C000"), ("three", "C002")],
+                                  "customer_id string, product_id string")
+    held = baskets.antecedents_held(owned, rules.select("products").distinct())
+    met = Counter(r.customer_id for r in baskets.leading_rules(held, owned, rules, 2).collect())
+    assert met == {"one": 3, "three": 5}
