@@ -137,20 +137,22 @@ def backtest(lines: DataFrame, items: DataFrame, purchases: DataFrame, start: st
     that rank, ``hits`` who bought it later, and ``hit_rate``.
     """
     orders = purchases.select("purchase_id", "timestamp").dropDuplicates(["purchase_id"])
-    dated = (lines.distinct().join(orders, "purchase_id")
-                  .join(items.select("item_id", F.col("product_id").alias("_product")), "item_id"))
+    sold = lines.distinct().join(orders, "purchase_id")
+    dated = stored(sold.join(items.select("item_id", F.col("product_id").alias("_product")).hint("merge"), "item_id"),
+                   "dated-lines")
     old, new = dated.filter(F.col("timestamp") < start), dated.filter(F.col("timestamp") >= start)
     sets, total = frequent_sets(baskets(old, items), least)
-    rules = basket_recommendations(old, items, association_rules(sets, total), k)
+    rules = stored(association_rules(sets, total), "rules")
+    rules = stored(basket_recommendations(old, items, rules, k), "recommendations")
     later = new.select("customer_id", F.col("_product").alias("product_id")).distinct()
-    judged = rules.select("customer_id").distinct().join(later, "customer_id", "left_semi")
+    judged = stored(rules.select("customer_id").distinct().join(later, "customer_id", "left_semi"), "judged")
 
     # A customer with m products finds k others among the first m + k best sellers.
     had = old.select("customer_id", F.col("_product").alias("product_id")).distinct().join(
         judged, "customer_id", "left_semi")
     counts = had.groupBy("customer_id").count()
-    sold = old.groupBy(F.col("_product").alias("product_id")).agg(F.count(F.lit(1)).alias("units"))
-    top = top_k(sold, (counts.agg(F.max("count")).first()[0] or 0) + k, [F.desc("units"), F.asc("product_id")],
+    units = old.groupBy(F.col("_product").alias("product_id")).agg(F.count(F.lit(1)).alias("units"))
+    top = top_k(units, (counts.agg(F.max("count")).first()[0] or 0) + k, [F.desc("units"), F.asc("product_id")],
                 "place").select("place", "product_id")
     offered = (counts.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count").cast("int") + k)))
                      .join(top, "place").join(had, ["customer_id", "product_id"], "left_anti"))

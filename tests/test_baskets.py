@@ -104,3 +104,8 @@ def test_customers_meet_only_rules_within_their_reach(spark):
     held = baskets.antecedents_held(owned, rules.select("products").distinct())
     met = Counter(r.customer_id for r in baskets.leading_rules(held, owned, rules, 2).collect())
     assert met == {"one": 3, "three": 5}
+
+
+def test_backtest_does_not_work_out_its_steps_again(spark, small):
+    text = plan(jobs.recommendation_backtest(spark, small))
+    assert "recommendations" in text and "purchase_lines.parquet" not in text
