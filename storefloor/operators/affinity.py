@@ -6,8 +6,8 @@ weight = max(0.01, (1 + 1.5 category match + 1.3 fabric match + 1.2 season match
 
 A weight depends on the customer only through their *taste signature* (category, fabric,
 season, price sensitivity, promotion propensity), and a store has few of those, so products
-are scored once per signature and customers look their signature up. Signatures are dealt to
-blocks that the catalogue meets one by one, so their number has no limit.
+are scored once per signature and customers look their signature up. The catalogue is dealt to
+blocks that the signatures meet one by one, so neither side has to fit into memory.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Preference weights of a category, fabric and season match.
 CATEGORY_WEIGHT, FABRIC_WEIGHT, SEASON_WEIGHT = 1.5, 1.3, 1.2
 MIN_WEIGHT = 0.01
-BLOCKS = 64  # signatures are dealt to so many blocks
+BLOCKS = 256  # products are dealt to so many blocks
 TASTE = ["category", "fabric", "season", "price_sensitivity", "promo_propensity"]
 
 
@@ -32,7 +32,7 @@ def signature_affinity(tastes: DataFrame, products: DataFrame) -> DataFrame:
     """Weight of every product for every taste signature."""
     signatures = taste_signatures(tastes).select(
         *[F.col(c).alias(f"t_{c}") for c in ["signature_id", *TASTE]],
-        F.pmod("signature_id", F.lit(BLOCKS)).cast("int").alias("_block"))
+        F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_block"))
     top_base = products.select(F.max("base_price")).scalar()
     markdown = F.coalesce(F.lit(1.0) - F.try_divide(F.col("current_price"), F.col("base_price")),
                           F.lit(0.0))
@@ -47,8 +47,9 @@ def signature_affinity(tastes: DataFrame, products: DataFrame) -> DataFrame:
     weight = F.greatest(pref * price * promo * F.col("popularity"), F.lit(MIN_WEIGHT))
     return (products.select("product_id", "category", "fabric", "season", "current_price",
                             "base_price", "popularity",
-                            F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("_block"))
-                    .join(signatures, "_block")
+                            F.pmod(F.xxhash64("product_id"), F.lit(BLOCKS)).cast("int").alias("_block"))
+                    # Spark sizes a table of copies by its originals and would broadcast it.
+                    .join(signatures.hint("merge"), "_block")
                     .select(F.col("t_signature_id").alias("signature_id"), "product_id",
                             weight.alias("weight")))
 

@@ -279,6 +279,21 @@ def test_affinity_matches_its_formula(spark):
                         max(0.01, (1 + 1.5 + 1.2) * math.exp(-0.5 * 20 / 100) * 0.2))
 
 
+def test_affinity_broadcasts_no_copies_of_the_catalogue(spark):
+    from storefloor.operators.affinity import signature_affinity
+    from tests.test_plans import plan
+
+    products = spark.createDataFrame(
+        [("P1", "Coat", "Wool", "Winter", 80.0, 100.0, 0.5)],
+        "product_id string, category string, fabric string, season string, "
+        "current_price double, base_price double, popularity double")
+    tastes = spark.createDataFrame([("C1", "Coat", "Wool", "Winter", 2.0, 0.7)],
+                                   "customer_id string, category string, fabric string, "
+                                   "season string, price_sensitivity double, promo_propensity double")
+    text = plan(signature_affinity(tastes, products))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
 def test_labelled_scan_keeps_known_labels(spark, tmp_path):
     from storefloor.sources.images import scan_labelled_images
 
