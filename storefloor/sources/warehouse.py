@@ -120,11 +120,16 @@ def write_version(spark: SparkSession, df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; older versions stay
     readable until they are retired."""
     version = next_version(spark, root)
-    (df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION)
-       .parquet(root))
+    _write_into(df, root, version)
     return version
 
 
+def _write_into(df: DataFrame, root: str, version: int) -> None:
+    """Add rows to one version. Its folder is named here: a write that finds the folders from a
+    column sorts every task's rows first, in memory that grows with the table."""
+    df.write.mode("append").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
+
+
 def append_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
     """A table with a new batch of rows, aligned by column name; missing columns are null
     and repeated rows are kept."""
@@ -141,7 +146,6 @@ def save_table(spark: SparkSession, df: DataFrame, root: str, if_exists: str = "
     if if_exists == "fail" and current > 0:
         raise FileExistsError(root)
     if if_exists == "append" and current > 0:
-        (df.withColumn(VERSION, F.lit(current)).write.mode("append").partitionBy(VERSION)
-           .parquet(root))
+        _write_into(df, root, current)
         return
     write_version(spark, df, root)

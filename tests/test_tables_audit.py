@@ -83,3 +83,16 @@ def test_delimited_files_keep_empty_texts_apart_from_nulls(spark, tmp_path):
     df = spark.createDataFrame(rows, "id int, a string, b string")
     write_delimited(df, str(tmp_path / "out"))
     assert sorted(map(tuple, read_delimited(spark, str(tmp_path / "out"), df.schema).collect())) == rows
+
+
+def test_new_versions_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from storefloor.sources import warehouse
+
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")  # it sorts the rows of every task
+    root = str(tmp_path / "t")
+    warehouse.write_version(spark, spark.range(5).toDF("x"), root)
+    warehouse.save_table(spark, spark.range(2).toDF("x"), root)
+    warehouse.save_table(spark, spark.range(7, 8).toDF("x"), root, "append")
+    assert sorted(r.x for r in warehouse.current_version(spark, root).collect()) == [0, 1, 7]
