@@ -145,7 +145,8 @@ def _noted(table: str, rows: DataFrame) -> DataFrame:
 
 def _figures(noted: DataFrame) -> DataFrame:
     """Figures of each purchase, emotion event and received item by day, from distinct rows."""
-    rows = noted.select("topic", "key", "date", "label", "amount", "row").distinct()
+    # Whole rows tell copies from others; their digests do so in a fraction of the memory.
+    rows = noted.select("topic", "key", "date", "label", "amount", F.unhex(F.sha2("row", 256)).alias("row")).distinct()
     sales = (rows.filter("topic = 'sale'").groupBy("topic", "key")
                  .agg(F.min("date").alias("date"), F.max("amount").alias("sales"),
                       F.count_if(F.col("label") == "line").alias("units"))
@@ -169,8 +170,8 @@ def daily_figures_stream(spark: SparkSession, sources: dict[str, str], out: str,
     keys = ["topic", "key"]
 
     def revise(batch: DataFrame, number: int) -> None:
-        (batch.withColumn("batch", F.lit(number)).write.mode("append")
-              .partitionBy("batch").parquet(f"{out}/input"))
+        # The batch's folder is named here: finding it from a column would sort all rows first.
+        batch.write.mode("append").parquet(f"{out}/input/batch={number}")
         stored = spark.read.parquet(f"{out}/input")
         now = stored.filter(F.col("batch") == number).select(*keys).distinct()
         earlier = [r[0] for r in stored.select(*keys, "batch").join(now, keys, "left_semi")

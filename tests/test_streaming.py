@@ -71,6 +71,13 @@ def test_daily_figures_of_whole_tables(spark, small):
     check(jobs.live_kpis(spark, small), small, live.DAILY_FIGURES_SQL)
 
 
+def test_daily_figures_store_their_input_without_sorting(spark, small, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")  # it sorts the rows of every task
+    check(jobs.live_kpis(spark, small), small, live.DAILY_FIGURES_SQL)
+
+
 def test_a_repeated_batch_changes_nothing(spark, small, tmp_path):
     store, out = Store(spark, small), str(tmp_path / "out")
     revise = live._revise(spark, "emotion_samples", ["customer_id", "session_id"], "ts", out, emo.scored_peaks)
