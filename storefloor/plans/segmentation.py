@@ -15,6 +15,8 @@ member-mean centroid. Clusters are renumbered by centroid spend so labels are st
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from storefloor.sources.warehouse import path_exists
 
 K = 4
 SEED = 42
+# Customers per task of a fit. Its hundreds of passes send a report from every task to the driver,
+# so small slices cost more than they save.
+CUSTOMERS_PER_TASK = 100_000
 
 
 class Segmentation:
@@ -136,7 +141,8 @@ def fit_segments(spark: SparkSession, features: DataFrame, k: int = K, seed: int
     names = NUMERIC_FEATURES + [c for c, _, _ in count_columns()]
     means, stds = scaler_stats(features, names)
     seg = Segmentation(names, means, stds, count_columns(), [], [])
-    z = seg.standardised(features).persist()
+    whole = seg.standardised(features).persist()
+    z = whole.coalesce(max(1, math.ceil(whole.count() / CUSTOMERS_PER_TASK)))
     vectors = z.select(array_to_vector("z").alias("features"))
     best = None
     for r in range(runs):
@@ -160,7 +166,7 @@ def fit_segments(spark: SparkSession, features: DataFrame, k: int = K, seed: int
     order = sorted(range(len(centres)), key=lambda i: (centres[i][spend], centres[i]))
     seg.centroids = [centres[i] for i in order]
     seg.members = [counts[i] for i in order]
-    z.unpersist()
+    whole.unpersist()
     return seg
 
 

@@ -102,6 +102,15 @@ def test_offers_match_brute_force(spark, small, tmp_path):
     assert_same(rows(offers), duck(str(tmp_path), offplan.PERSONALISED_OFFERS_SQL))
 
 
+def test_segment_fit_of_few_customers_takes_one_task_a_pass(spark, small, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    fit, slices = KMeans.fit, []
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: slices.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    seg.fit_segments(spark, jobs.customer_features(spark, small), runs=1)
+    assert slices == [1]
+
+
 def test_segment_update_follows_from_saved_state(spark, small, tmp_path):
     path = str(tmp_path / "seg")
     updated = {(r.cluster, r.feature): (r.centroid, r.members)
