@@ -5,9 +5,10 @@ retrying client count once) with its garment, catalogue product and order header
 are lazy DataFrames over it, so each one reads only the columns it needs.
 
 Plan shape: lines are hash-partitioned on ``item_id`` once; the de-duplication and the join
-to the stock table both reuse that partitioning. The catalogue is a dimension table that
-adaptive execution broadcasts when it measures it small, and the order headers are
-de-duplicated and joined on ``purchase_id`` in one shuffle.
+to the stock table both reuse that partitioning. The catalogue grows with the store, and its
+compressed files say little of its size in memory, so it is never broadcast; adaptive execution
+splits the lines of a best seller. The order headers are de-duplicated and joined on
+``purchase_id`` in one shuffle.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def sales_fact(lines: DataFrame, items: DataFrame, products: DataFrame,
     product_cols = products.select("product_id", *PRODUCT_ATTRIBUTES)
     fact = (distinct_lines(lines)
             .join(item_cols, "item_id", "left")
-            .join(product_cols, "product_id", "left"))
+            .join(product_cols.hint("merge"), "product_id", "left"))
     if purchases is None:
         return fact.select(*[c for c in FACT_COLUMNS if c != "timestamp"])
     headers = purchases.select("purchase_id", "timestamp").dropDuplicates(["purchase_id"])

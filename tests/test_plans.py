@@ -54,3 +54,7 @@ def test_filters_reach_the_scan(spark, small):
 def test_fact_shuffles_lines_once_for_dedup_and_stock_join(spark, small):
     text = plan(jobs.customer_features(spark, small))
     assert text.count("hashpartitioning(item_id") == 1
+
+
+def test_sales_fact_shuffles_the_catalogue(spark, small):
+    assert "hashpartitioning(product_id" in plan(jobs.customer_features(spark, small))
