@@ -305,6 +305,22 @@ def test_labelled_scan_keeps_known_labels(spark, tmp_path):
     assert got == [("happiness", 12), ("surprise", 12)]
 
 
+def test_labelled_scan_lists_folders_in_tasks(spark, tmp_path):
+    from storefloor.sources.images import scan_labelled_images
+
+    for k in range(40):  # made-up images, some in folders below others
+        folder = tmp_path / ("deep/happiness" if k % 2 else "surprise")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{'_' if k == 7 else ''}é {k}.{'pgm' if k % 5 else 'txt'}").write_bytes(bytes(k))
+    for pattern in ("*", "*.{pgm,png}", "?[^1]*"):
+        got = scan_labelled_images(spark, f"file:{tmp_path}", ["happiness", "surprise"], pattern)
+        listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                       .option("pathGlobFilter", pattern).load(str(tmp_path)))
+        assert (sorted((r.path, r.length, bytes(r.content)) for r in got.collect())
+                == sorted((r.path, r.length, bytes(r.content)) for r in listed.collect()))
+        assert not any(name.endswith(("pgm", "txt")) for name in got.inputFiles())
+
+
 def test_restock_ids_continue_and_pad(spark):
     products = spark.createDataFrame([("PRD-2",), ("PRD-1",), ("PRD-1",)], "product_id string")
     items = spark.createDataFrame([("ITEM-9998",), ("ITEM-x",), ("junk",)], "item_id string")
