@@ -1,9 +1,11 @@
 """Demand model and price optimisation.
 
 The demand model is a boosted regression of daily units sold per product on the product's
-attributes and prices (MLlib gradient-boosted trees in one ``Pipeline`` used for both fitting
-and scoring, so the feature order can never drift). An update continues boosting on a newer
-batch: further trees are fitted to the saved model's residuals and added to its output.
+attributes and prices (MLlib gradient-boosted trees in one ``PipelineModel`` that also prepares
+the features, so their order can never drift). Trees only see which range a number falls in, so
+the ranges are cut first and days alike in all features become one weighted row with their mean:
+for squared errors this gives the same trees from fewer rows. An update continues boosting on a
+newer batch: further trees are fitted to the saved model's residuals and added to its output.
 
 Prices are chosen from a ten-point grid per product: the whole grid (ten rows per product)
 is scored in one pass and the most profitable point kept with a grouped ``max_by``.
@@ -36,24 +38,55 @@ def _training_rows(daily: DataFrame) -> DataFrame:
                         *cols, *nums)
 
 
-def demand_pipeline(max_bins: int, rounds: int = ROUNDS, rate: float = RATE,
-                    depth: int = DEPTH, label: str = "label", seed: int = 42):
+INDEXED = [f"{c}_ix" for c in CATEGORICAL]
+FILLED = [f"{c}_filled" for c in NUMERIC]
+RANGES = [f"{c}_range" for c in NUMERIC]
+
+
+def feature_pipeline(ranges: int):
+    """Numbers for the categories and, for each numeric column, which of ``ranges`` it falls in."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.feature import Imputer, QuantileDiscretizer, StringIndexer
 
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
     # Missing costs or popularity take the training median.
-    imputer = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_filled" for c in NUMERIC],
-                      strategy="median")
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL]
-                                + [f"{c}_filled" for c in NUMERIC],
-                                outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                       maxIter=rounds, stepSize=rate, maxDepth=depth, maxBins=max_bins,
-                       seed=seed)
-    return Pipeline(stages=[*indexers, imputer, assembler, gbt])
+    return Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORICAL, outputCols=INDEXED, handleInvalid="keep"),
+        Imputer(inputCols=NUMERIC, outputCols=FILLED, strategy="median"),
+        QuantileDiscretizer(inputCols=FILLED, outputCols=RANGES, numBuckets=ranges,
+                            handleInvalid="keep")])
+
+
+def alike_days(prepared: DataFrame, label: str = "label") -> DataFrame:
+    """One row for all days alike in every feature: mean ``label`` and their number, ``weight``."""
+    return prepared.groupBy(*INDEXED, *RANGES).agg(
+        F.avg(label).alias("label"), F.count(label).cast("double").alias("weight"))
+
+
+def _boost(rows: DataFrame, label: str, rounds: int, rate: float, depth: int = DEPTH,
+           seed: int = 42):
+    """A pipeline of features and boosted trees fitted to ``label``."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    rows = rows.persist()
+    try:
+        bins = _max_bins(rows)
+        features = feature_pipeline(bins).fit(rows)
+        assembler = VectorAssembler(inputCols=[*INDEXED, *RANGES], outputCol="features",
+                                    handleInvalid="keep")
+        trees = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight",
+                             predictionCol="prediction", maxIter=rounds, stepSize=rate,
+                             maxDepth=depth, maxBins=bins, seed=seed)
+        prepared = features.transform(rows)
+        alike = alike_days(prepared, label)
+        if alike.limit(bins).count() < bins:  # trees ask for at least one row per bin
+            alike = prepared.select(*INDEXED, *RANGES, F.col(label).alias("label"),
+                                    F.lit(1.0).alias("weight"))
+        with _cached(assembler.transform(alike).select("features", "label", "weight")) as days:
+            return PipelineModel([*features.stages, assembler, trees.fit(days)])
+    finally:
+        rows.unpersist()
 
 
 def _max_bins(rows: DataFrame) -> int:
@@ -80,8 +113,7 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def fit_demand(daily: DataFrame, rounds: int = ROUNDS, rate: float = RATE):
     """Fit the demand pipeline on ``daily_demand`` rows."""
-    with _cached(_training_rows(daily)) as rows:
-        return demand_pipeline(_max_bins(rows), rounds, rate).fit(rows)
+    return _boost(_training_rows(daily), "label", rounds, rate)
 
 
 def fit_or_load(daily: DataFrame, path: str, rounds: int = ROUNDS):
@@ -111,7 +143,7 @@ class BoostedUpdate:
     def transform(self, rows: DataFrame) -> DataFrame:
         before = self.base.transform(rows).withColumnRenamed("prediction", "_before")
         keep = [c for c in before.columns
-                if not c.endswith(("_ix", "_filled")) and c != "features"]
+                if c not in (*INDEXED, *FILLED, *RANGES, "features")]
         after = self.residual.transform(before.select(*keep))
         return after.withColumn("prediction", F.col("_before") + F.col("prediction"))
 
@@ -126,9 +158,7 @@ def update_demand(model, batch: DataFrame, rounds: int = UPDATE_ROUNDS,
     rows = _training_rows(batch)
     base = model.transform(rows).select(*rows.columns, F.col("prediction").alias("_before"))
     missed = base.withColumn("residual", F.col("label") - F.col("_before")).drop("_before")
-    with _cached(missed) as resid:
-        residual = demand_pipeline(_max_bins(resid), rounds, rate, label="residual").fit(resid)
-    return BoostedUpdate(model, residual)
+    return BoostedUpdate(model, _boost(missed, "residual", rounds, rate))
 
 
 def price_grid(products: DataFrame, points: int = GRID_POINTS, low: float = GRID_LOW,
