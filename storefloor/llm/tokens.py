@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from storefloor.session import work_dir
 from storefloor.sources.tables import table_path
@@ -33,8 +34,46 @@ from storefloor.sources.tables import table_path
 SHARD_BYTES = 4 << 20
 SHARDS = ("slice int, shard int, start long, n_tokens long, digest string, width int, "
           "doc_ids array<bigint>, offsets array<bigint>, lengths array<bigint>, payload binary")
+# A word of Latin letters ends before a character that is surely no letter.
+WORD = r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+(?=[\x00-@\[-`{-\x7f]|\Z)"
 # White space as byte-level tokenizers see it: the separators 1C to 1F do not count.
-PIECE = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+PIECE = re.compile(WORD + r"| ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+")
+
+
+def byte_letters() -> dict[int, str]:
+    """The printable character by which byte-level vocabularies write each byte."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+class _Pieces(dict):
+    """The ids of every piece asked for, encoded when it is first met."""
+
+    def __init__(self, tokenizer: Tokenizer, width: int):
+        super().__init__()
+        self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, "H" if width == 2 else "I"
+        self.letters, self.is_word = byte_letters(), re.compile(WORD).fullmatch
+        split = tokenizer.pre_tokenizer
+        self.plain = (tokenizer.normalizer is None and isinstance(split, ByteLevel)
+                      and split.use_regex and not split.add_prefix_space)
+
+    def whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        bare = piece.lstrip(" ")
+        if self.plain and (bare.isascii() and bare.isalpha() or self.is_word(piece)):
+            # There is nothing to split, and the model alone is faster.
+            shown = (piece.replace(" ", self.letters[32]) if piece.isascii() else
+                     piece.encode().decode("latin-1").translate(self.letters))
+            found = self.model.tokenize(shown)
+            ids = struct.pack(f"<{len(found)}{self.code}", *[token.id for token in found])
+        else:
+            ids = self.whole(piece)
+        self[piece] = ids
+        return ids
 
 
 class WordEncoder:
@@ -42,46 +81,26 @@ class WordEncoder:
 
     Such a tokenizer never joins characters across the pieces that ``PIECE`` finds, so the ids
     of a text are those of its pieces in order. Texts that hold one of the tokenizer's added tokens
-    are encoded whole. ``keep`` bounds the number of pieces remembered; beyond it, those learned
-    first stay, among which are the common ones.
+    are encoded whole. ``keep`` bounds the number of pieces remembered from one call to the next;
+    beyond it, those learned first stay, among which are the common ones.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int = 0, keep: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.end = end_id.to_bytes(self.width, "little")
         self.keep = keep
-        self.known: dict[str, bytes] = {}
-        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        code = "H" if self.width == 2 else "I"
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield struct.pack(f"<{len(found.ids)}{code}", *found.ids)
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces as lines of one text, which costs less than one by one."""
-        words = [piece for piece in pieces if not piece.isspace()]
-        spaces = list(pieces.difference(words))
-        self.known.update(zip(spaces, self._ids(spaces)))
-        if words:
-            lines = np.frombuffer(next(self._ids(["\n".join(words)])), f"<u{self.width}")
-            data, ends = lines.tobytes(), (np.flatnonzero(lines == self.line) * self.width).tolist()
-            starts = [0, *(end + self.width for end in ends)]
-            self.known.update((w, data[a:b]) for w, a, b in zip(words, starts, [*ends, len(data)]))
+        self.known = _Pieces(tokenizer, self.width)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text and the end id, little-endian; null counts as empty."""
-        whole = [k for k, text in enumerate(texts) if text and any(t in text for t in self.added)]
-        apart = dict(zip(whole, self._ids([texts[k] for k in whole])))
-        split = [() if k in apart else PIECE.findall(text or "") for k, text in enumerate(texts)]
-        if len(self.known) > self.keep:
-            self.known = dict(islice(self.known.items(), self.keep // 2))
-        self._learn(set().union(*split).difference(self.known))
-        return [apart.get(k, b"") + b"".join(map(self.known.__getitem__, pieces)) + self.end
-                for k, pieces in enumerate(split)]
+        for piece in list(islice(self.known, self.keep // 2, None)) if len(self.known) > self.keep else ():
+            del self.known[piece]
+        return [(self.known.whole(text) if any(t in text for t in self.added)
+                 else b"".join(map(self.known.__getitem__, PIECE.findall(text)))) + self.end
+                for text in (text or "" for text in texts)]
 
 
 @cache
@@ -106,12 +125,11 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, documents: int = 2000
                      longest: int = 8000, size: int = 64 << 10) -> bytes:
     """A Zstandard dictionary for id arrays.
 
-    It learns from about ``documents`` texts of at most ``longest`` characters, picked by a
-    hash. Where these are too few to learn from, the dictionary is empty.
+    It learns from those of about ``documents`` texts, picked by a hash, that have at most
+    ``longest`` characters. Where these are too few to learn from, the dictionary is empty.
     """
-    short = docs.select("text").filter(F.length("text").between(1, longest))
-    rate = documents / max(short.count(), documents)
-    sample = short.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < rate * 1_000_003)
+    rate = documents / max(docs.count(), documents)  # a count of rows need not read the texts
+    sample = docs.select("text").filter(F.length("text").between(1, longest)).filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < rate * 1_000_003)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_file)
