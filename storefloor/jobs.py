@@ -690,7 +690,8 @@ def context_offers(spark: SparkSession, root: str, model_path: str | None = None
 # --- demand and prices -----------------------------------------------------------------------
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
-    return daily_demand(spark, root)
+    """Daily demand, worked out once for all the steps that read it."""
+    return _write_table(spark, daily_demand(spark, root), "daily-demand", None)
 
 
 def demand_model_fit(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:

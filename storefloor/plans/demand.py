@@ -1,9 +1,11 @@
 """Demand model and price optimisation.
 
 The demand model is a boosted regression of daily units sold per product on the product's
-attributes and prices (MLlib gradient-boosted trees in one ``Pipeline`` used for both fitting
-and scoring, so the feature order can never drift). An update continues boosting on a newer
-batch: further trees are fitted to the saved model's residuals and added to its output.
+attributes and prices (MLlib gradient-boosted trees in one ``PipelineModel`` that also prepares
+the features, so their order can never drift). Trees only see which range a number falls in, so
+the ranges are cut first and days alike in all features become one weighted row with their mean:
+for squared errors this gives the same trees from fewer rows. An update continues boosting on a
+newer batch: further trees are fitted to the saved model's residuals and added to its output.
 
 Prices are chosen from a ten-point grid per product: the whole grid (ten rows per product)
 is scored in one pass and the most profitable point kept with a grouped ``max_by``.
@@ -36,24 +38,45 @@ def _training_rows(daily: DataFrame) -> DataFrame:
                         *cols, *nums)
 
 
-def demand_pipeline(max_bins: int, rounds: int = ROUNDS, rate: float = RATE,
-                    depth: int = DEPTH, label: str = "label", seed: int = 42):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+INDEXED = [f"{c}_ix" for c in CATEGORICAL]
+FILLED = [f"{c}_filled" for c in NUMERIC]
+RANGES = [f"{c}_range" for c in NUMERIC]
+
+
+def _borders(rows: DataFrame, column: str, ranges: int) -> list[float]:
+    """Where a numeric column is cut: halfway between its values if there are at most ``ranges``
+    of them, else where each range holds about as many rows."""
+    present = rows.select(column).filter(~F.isnan(column))
+    values = sorted(r[0] for r in present.distinct().limit(ranges + 1).collect())
+    if len(values) <= ranges:
+        inner = [(low + high) / 2 for low, high in zip(values, values[1:])]
+    else:
+        inner = rows.approxQuantile(column, [k / ranges for k in range(1, ranges)], 0.001)
+    return [-math.inf, *sorted({b for b in inner if math.isfinite(b)} or {0.0}), math.inf]
+
+
+def _features(rows: DataFrame, ranges: int):
+    """Numbers for the categories and, for each numeric column, which range it falls in."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import Bucketizer, Imputer, StringIndexer, VectorAssembler
 
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
     # Missing costs or popularity take the training median.
-    imputer = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_filled" for c in NUMERIC],
-                      strategy="median")
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL]
-                                + [f"{c}_filled" for c in NUMERIC],
-                                outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                       maxIter=rounds, stepSize=rate, maxDepth=depth, maxBins=max_bins,
-                       seed=seed)
-    return Pipeline(stages=[*indexers, imputer, assembler, gbt])
+    filled = Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORICAL, outputCols=INDEXED, handleInvalid="keep"),
+        Imputer(inputCols=NUMERIC, outputCols=FILLED, strategy="median")]).fit(rows)
+    known = filled.transform(rows)
+    cuts = Bucketizer(splitsArray=[_borders(known, c, ranges) for c in FILLED], inputCols=FILLED,
+                      outputCols=RANGES, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*INDEXED, *RANGES], outputCol="features",
+                                handleInvalid="keep")
+    return PipelineModel([*filled.stages, cuts, assembler])
+
+
+def alike_days(prepared: DataFrame, label: str = "label") -> DataFrame:
+    """One row for all days alike in every feature: mean ``label`` and their number, ``weight``."""
+    return prepared.groupBy(*INDEXED, *RANGES).agg(
+        F.first("features").alias("features"), F.avg(label).alias("label"),
+        F.count(F.lit(1)).cast("double").alias("weight"))
 
 
 def _max_bins(rows: DataFrame) -> int:
@@ -63,25 +86,44 @@ def _max_bins(rows: DataFrame) -> int:
 
 # Training rows per task: boosting runs several small Spark jobs per round, so tasks over
 # small slices cost more in scheduling than they save in parallel work.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 100_000
 
 
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` cached for the rounds of one fit, in as many partitions as its size calls for
-    (at most one per core)."""
+    """``rows`` kept for as long as one fit needs them."""
     rows = rows.persist()
     try:
-        parallelism = rows.sparkSession.sparkContext.defaultParallelism
-        yield rows.coalesce(max(1, min(parallelism, math.ceil(rows.count() / ROWS_PER_TASK))))
+        yield rows
     finally:
         rows.unpersist()
 
 
+def _boost(rows: DataFrame, label: str, rounds: int, rate: float, depth: int = DEPTH,
+           seed: int = 42):
+    """A pipeline of features and boosted trees fitted to ``label``."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.regression import GBTRegressor
+
+    with _cached(rows) as rows:
+        bins = _max_bins(rows)
+        features = _features(rows, bins)
+        prepared = features.transform(rows)
+        with _cached(alike_days(prepared, label).select("features", "label", "weight")) as days:
+            count = days.count()
+            if count < bins:  # trees need a row for each category
+                days = prepared.select("features", F.col(label).alias("label"),
+                                       F.lit(1.0).alias("weight"))
+            tasks = min(rows.sparkSession.sparkContext.defaultParallelism,
+                        math.ceil(count / ROWS_PER_TASK))
+            trees = GBTRegressor(weightCol="weight", maxIter=rounds, stepSize=rate,
+                                 maxDepth=depth, maxBins=bins, seed=seed)
+            return PipelineModel([*features.stages, trees.fit(days.repartition(max(1, tasks)))])
+
+
 def fit_demand(daily: DataFrame, rounds: int = ROUNDS, rate: float = RATE):
     """Fit the demand pipeline on ``daily_demand`` rows."""
-    with _cached(_training_rows(daily)) as rows:
-        return demand_pipeline(_max_bins(rows), rounds, rate).fit(rows)
+    return _boost(_training_rows(daily), "label", rounds, rate)
 
 
 def fit_or_load(daily: DataFrame, path: str, rounds: int = ROUNDS):
@@ -111,7 +153,7 @@ class BoostedUpdate:
     def transform(self, rows: DataFrame) -> DataFrame:
         before = self.base.transform(rows).withColumnRenamed("prediction", "_before")
         keep = [c for c in before.columns
-                if not c.endswith(("_ix", "_filled")) and c != "features"]
+                if c not in (*INDEXED, *FILLED, *RANGES, "features")]
         after = self.residual.transform(before.select(*keep))
         return after.withColumn("prediction", F.col("_before") + F.col("prediction"))
 
@@ -120,15 +162,21 @@ class BoostedUpdate:
         self.residual.write().save(f"{path.rstrip('/')}/residual")
 
 
+def predict_both(updated: BoostedUpdate, batch: DataFrame) -> DataFrame:
+    """Units predicted for each row of ``batch`` before and after an update."""
+    scored = updated.transform(_training_rows(batch))
+    return scored.select("date", "product_id", F.col("label").cast("bigint").alias(TARGET),
+                         F.col("_before").alias("predicted_before"),
+                         F.col("prediction").alias("predicted_after"))
+
+
 def update_demand(model, batch: DataFrame, rounds: int = UPDATE_ROUNDS,
                   rate: float = UPDATE_RATE) -> BoostedUpdate:
     """Continue boosting ``model`` on ``batch`` with ``rounds`` more trees at ``rate``."""
     rows = _training_rows(batch)
     base = model.transform(rows).select(*rows.columns, F.col("prediction").alias("_before"))
     missed = base.withColumn("residual", F.col("label") - F.col("_before")).drop("_before")
-    with _cached(missed) as resid:
-        residual = demand_pipeline(_max_bins(resid), rounds, rate, label="residual").fit(resid)
-    return BoostedUpdate(model, residual)
+    return BoostedUpdate(model, _boost(missed, "residual", rounds, rate))
 
 
 def price_grid(products: DataFrame, points: int = GRID_POINTS, low: float = GRID_LOW,

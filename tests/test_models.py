@@ -167,6 +167,21 @@ def test_demand_model_beats_the_mean_on_held_out_days(spark, small):
     assert mae < baseline
 
 
+def test_demand_trees_train_on_one_weighted_row_for_days_alike(spark):
+    shirts = [("Shirt", 10.0 + k % 40, 1.0 + k % 3) for k in range(1200)]
+    daily = spark.createDataFrame(shirts, "name string, price double, units_sold double").select(
+        F.lit(None).cast("date").alias("date"), F.lit("P").alias("product_id"), "name", "units_sold",
+        *[F.lit("x").alias(c) for c in ("category", "gender", "fabric", "season")],
+        F.col("price").alias("mean_unit_price"), F.lit(4.0).alias("cost"),
+        F.lit(0.5).alias("popularity"), F.lit(20.0).alias("base_price"))
+    rows = dem._training_rows(daily)
+    days = dem.alike_days(dem._features(rows, 64).transform(rows)).collect()
+    assert len(days) == 40 and {d.weight for d in days} == {30.0}
+    assert all(math.isclose(d.label, 2.0) for d in days)
+    few = dem.alike_days(dem._features(rows, 8).transform(rows)).collect()
+    assert len(few) <= 8 and sum(d.weight for d in few) == 1200
+
+
 def test_demand_update_does_not_raise_batch_error(spark, small, tmp_path):
     got = jobs.demand_model_update(spark, small, model_path=str(tmp_path / "m")).collect()
     before = sum(abs(r.units_sold - r.predicted_before) for r in got)
