@@ -717,10 +717,7 @@ def demand_model_update(spark: SparkSession, root: str, model_path: str | None =
     batch = daily.filter(~early)
     updated = dem.update_demand(saved, batch)
     updated.save(work_dir(spark, "demand-updated"))
-    before = dem.predict(saved, batch, "predicted_before")
-    after = dem.predict(updated, batch, "predicted_after")
-    return before.join(after.select("date", "product_id", "predicted_after"),
-                       ["date", "product_id"])
+    return dem.predict_both(updated, batch)
 
 
 def price_optimisation(spark: SparkSession, root: str, model_path: str | None = None,
