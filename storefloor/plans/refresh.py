@@ -49,7 +49,9 @@ def full_refresh(spark: SparkSession, root: str, target: str | None = None) -> D
                                          store.products, stage=stage)
     write_version(spark, offers, f"{out}/offers")
 
-    daily = sales.daily_demand(fact)
+    daily_path = work_dir(spark, "daily-demand")
+    sales.daily_demand(fact).write.mode("errorifexists").parquet(daily_path)
+    daily = spark.read.parquet(daily_path)
     demand_model = dem.fit_or_load(daily, model_dir(spark, "demand", root))
     prices = dem.optimise_prices(demand_model, daily, store.products)
     write_version(spark, dem.reprice(store.products, prices), f"{out}/products")
