@@ -83,21 +83,28 @@ def _exact(similarity: float):
         """Links by the Jaccard similarity of whole sets: their number and one star each."""
         sets = [shingles(word_hashes(text)[0]) for text in cell["text"]]
         nodes, sizes = cell["node"].to_numpy(), np.array([len(s) for s in sets])
-        _, column = np.unique(np.concatenate(sets), return_inverse=True)
-        row = np.repeat(np.arange(len(sets)), sizes)
+        _, column, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(sets)), sizes), held_by > 1
+        # Shingles of one set only are common to no pair.
+        inside = shared[column]
+        row, column = row[inside], (np.cumsum(shared) - 1)[column[inside]]
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
         common = np.zeros((len(sets), len(sets)), np.float32)
-        width = 4096
-        for first in range(0, column[-1] + 1, width):
+        width = 1024
+        for first in range(0, int(shared.sum()), width):
             part = slice(*np.searchsorted(column, [first, first + width]))
             held = np.zeros((len(sets), width), np.float32)
             held[row[part], column[part] - first] = 1
             common += held @ held.T
-        linked = only_cell_pairs(common >= similarity * (sizes[:, None] + sizes - common) - 1e-3,
-                                 cell["part"].to_numpy())
+        # A few rows at a time: whole matrices of 64-bit numbers would take most of the memory.
+        strips = [slice(k, k + 128) for k in range(0, len(sets), 128)]
+        linked = np.concatenate([
+            common[s] >= similarity * (sizes[s, None] + sizes - common[s]) - 1e-3 for s in strips])
+        linked = only_cell_pairs(linked, cell["part"].to_numpy())
+        copies = cell["copies"].to_numpy()
         return pd.DataFrame({"node": nodes, "root": _forest(nodes, linked),
-                             "links": linked @ cell["copies"].to_numpy()})
+                             "links": np.concatenate([linked[s] @ copies for s in strips])})
 
     return compare
 

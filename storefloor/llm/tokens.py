@@ -146,6 +146,13 @@ def _zstd_dictionary(data: bytes) -> dict:
     return {"dict_data": zstandard.ZstdCompressionDict(data)} if data else {}
 
 
+def dictionary_row(spark: SparkSession, digest: str, data: bytes) -> DataFrame:
+    """The dictionary as a table of one row, made of literals: local rows would start more
+    Python workers on every executor, which stay there."""
+    return spark.range(1, numPartitions=1).select(F.lit(digest).alias("digest"),
+                                                  F.lit(data).alias("data"))
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Write all documents to a new token store at ``path``, in rising order of ``doc_id``.
 
@@ -156,8 +163,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     spark = docs.sparkSession
     data = train_dictionary(docs, tokenizer_file)
     digest = hashlib.sha256(data).hexdigest()
-    spark.createDataFrame([(digest, data)], "digest string, data binary").write.parquet(
-        f"{path}/dictionary")
+    dictionary_row(spark, digest, data).write.parquet(f"{path}/dictionary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_file, end_id)
