@@ -48,18 +48,23 @@ def _best(edges: DataFrame, k: int, wide: int, threshold: float) -> DataFrame:
     return ranked.filter((F.col("rank") <= k) | (F.col("cosine") >= threshold)).drop("rank")
 
 
-def _joined(ids: np.ndarray, cosine: np.ndarray, threshold: float) -> pd.DataFrame:
+def _joined(ids: np.ndarray, cosine: np.ndarray, threshold: float) -> np.ndarray:
     """Pairs that join what the links among these vectors connect, one for each vector at most."""
     linked = cosine >= threshold
     np.fill_diagonal(linked, False)
     some = np.flatnonzero(linked.any(axis=1))
+    if not len(some):
+        return np.empty((0, 2), np.int64)
     roots = some[local_roots(linked[np.ix_(some, some)])]
-    return pd.DataFrame({"node": ids[some], "other": ids[roots]})[some != roots]
+    return np.column_stack([ids[some], ids[roots]])[some != roots]
 
 
-def _met(near: pd.DataFrame, joined: list[pd.DataFrame]) -> pd.DataFrame:
-    groups = pd.concat(joined).drop_duplicates()
-    return pd.concat([near.assign(joined=False), groups.assign(cosine=0.0, joined=True)])
+def _met(node: np.ndarray, other: np.ndarray, cosine: np.ndarray, joined: np.ndarray) -> pd.DataFrame:
+    """Neighbours and, after them, the pairs that join groups."""
+    return pd.DataFrame({
+        "node": np.concatenate([node, joined[:, 0]]), "other": np.concatenate([other, joined[:, 1]]),
+        "cosine": np.concatenate([cosine, np.zeros(len(joined))]),
+        "joined": np.repeat([False, True], [len(node), len(joined)])})
 
 
 def _large_spaces(nodes: DataFrame) -> DataFrame:
@@ -98,8 +103,8 @@ def first_graph(nodes: DataFrame, k: int, threshold: float, tables: int = 4) ->
         best = np.argpartition(-cosine, min(k, len(ids) - 1), axis=1)[:, :k]
         row = np.repeat(np.arange(len(ids)), best.shape[1])
         found = cosine[row, best.ravel()]
-        near = pd.DataFrame({"node": ids[row], "other": ids[best.ravel()], "cosine": found})
-        return _met(near[found > -2], [joined])
+        real = found > -2
+        return _met(ids[row][real], ids[best.ravel()][real], found[real], joined)
 
     dealt = nodes.join(F.broadcast(_large_spaces(nodes)), "space", "left").withColumn(
         "cell", F.explode(cells("vector", "size"))).withColumn(
@@ -108,30 +113,42 @@ def first_graph(nodes: DataFrame, k: int, threshold: float, tables: int = 4) ->
             .applyInPandas(compare, MET))
 
 
+def _entry_bars(edges: DataFrame, k: int, threshold: float) -> DataFrame:
+    """The cosine (``bar``) below which a pair cannot enter a node's list any more: links always
+    can, and other pairs only while they are no worse than ``k`` neighbours already there."""
+    full = F.size(F.collect_set("other")) >= k
+    return edges.groupBy("node").agg(
+        F.when(full, F.least(F.min("cosine"), F.lit(threshold))).alias("bar"))
+
+
 def refine(edges: DataFrame, nodes: DataFrame, k: int, wide: int, threshold: float) -> DataFrame:
     """One round of NN-descent: neighbours of a common neighbour are compared.
 
-    Returns the pairs met, like :func:`first_graph`. Lists full of links have up to ``wide``
-    entries instead of ``k``.
+    Returns the pairs met, like :func:`first_graph`, without those that cannot change the lists
+    in ``edges``. Lists full of links have up to ``wide`` entries instead of ``k``.
     """
     back = edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "cosine")
     around = _best(edges.union(back).distinct(), 2 * k, 2 * wide, threshold)
+    known = nodes.join(_entry_bars(edges, k, threshold), "node", "left").withColumn(
+        "bar", F.coalesce("bar", F.lit(-2.0)))
     members = (around.select(F.col("node").alias("pivot"), F.col("other").alias("node"))
-                     .join(nodes, "node"))
+                     .join(known, "node"))
     batches = max(1, nodes.count() // max(1, PIVOTS_AT_ONCE * k * k // (wide * wide)))
 
     def join_neighbours(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.sort_values("pivot", kind="stable")
         ids, pivots = batch["node"].to_numpy(), batch["pivot"].to_numpy()
-        units = _units(batch["vector"])
+        units, bars = _units(batch["vector"]), batch["bar"].to_numpy()[:, None]
         ends = [0, *(np.flatnonzero(pivots[1:] != pivots[:-1]) + 1), len(ids)]
         pairs, joined = [], []
         for first, last in zip(ends, ends[1:]):
             cosine = units[first:last] @ units[first:last].T
-            a, b = np.nonzero(~np.eye(last - first, dtype=bool))
-            pairs.append((ids[first + a], ids[first + b], cosine[a, b]))
             joined.append(_joined(ids[first:last], cosine, threshold))
-        return _met(_nearest(*map(np.concatenate, zip(*pairs)), k, wide, threshold), joined)
+            np.fill_diagonal(cosine, -3)
+            a, b = np.nonzero(cosine >= bars[first:last])
+            pairs.append((ids[first + a], ids[first + b], cosine[a, b]))
+        near = _nearest(*map(np.concatenate, zip(*pairs)), k, wide, threshold)
+        return _met(near["node"], near["other"], near["cosine"], np.unique(np.concatenate(joined), axis=0))
 
     return (members.withColumn("batch", F.pmod(F.xxhash64("pivot"), F.lit(batches))).groupBy("batch")
                    .applyInPandas(join_neighbours, MET))
