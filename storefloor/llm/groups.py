op8_similar: compare small groups of candidates together

Symptom: A few tasks that compare candidates take far longer than the rest: up to 6 s on 51,282 documents.
Evidence: They started a comparison of their own for each of thousands of groups, most of them very small.
Fix: Groups of up to 64 members share comparisons of about 128 rows; links between different groups are cleared.
Effect: at 0.6 GB of input CPU 1099 -> 862 s, shuffle 1.25 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 7476 -> 5112 s, shuffle 12.37 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 21.24 -> 21.25 GB, longest task 231 -> 98 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 1152 -> 996 s, shuffle 0.63 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 50 -> 49 s, peak JVM execution memory of a task 214 -> 206 MB.

@@ -58,10 +58,26 @@ def pair_cells(members: DataFrame, group: str, item: str, block: int = 1024) ->
             .drop("_other"))
 
 
-def only_cell_pairs(linked: np.ndarray, part: np.ndarray) -> np.ndarray:
+def shared_cells(members: DataFrame, group: str, item: str, size: str, small: int = 64,
+                 rows: int = 128) -> DataFrame:
+    """:func:`pair_cells` with a ``cell`` that small groups share, to be grouped by ``cell, low, high``.
+
+    ``size`` holds the number of a group's members. Groups of up to ``small`` are dealt to cells of
+    about ``rows`` rows, since comparing a few items costs far less than starting a comparison.
+    ``members`` is counted for that, so it should be stored; :func:`only_cell_pairs` keeps its
+    groups apart.
+    """
+    count = max(1, members.count() // rows)
+    cell = F.when(F.col(size) <= small, F.pmod(F.xxhash64(group), F.lit(count))).otherwise(F.col(group))
+    return pair_cells(members, group, item).withColumn("cell", cell).drop(size)
+
+
+def only_cell_pairs(linked: np.ndarray, part: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
     """Clear the links that belong to another cell: those within one of two blocks, and of
-    items with themselves."""
+    items with themselves. In a cell that groups share, those between groups go too."""
     np.fill_diagonal(linked, False)
+    if group is not None and group.min() != group.max():
+        linked &= group[:, None] == group[None, :]
     if part.min() != part.max():
         linked &= part[:, None] != part[None, :]
     return linked

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefloor.llm.groups import (connected_components, local_roots, only_cell_pairs, pair_cells,
-                                   staged)
+                                   shared_cells, staged)
 from storefloor.llm.words import BASE, U64, mixed, shingles, word_hashes
 from storefloor.sources.tables import table_path
 
@@ -65,13 +65,14 @@ def _forest(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
 
 def _candidates(similarity: float):
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        """Links of a bucket by the share of equal minima, as one star for each group."""
+        """Links within buckets by the share of equal minima, as one star for each group."""
         minima, nodes = np.stack(cell["sketch"]), cell["node"].to_numpy()
         minima = minima.T.copy()
         same = np.zeros((len(nodes), len(nodes)), np.uint8)
         for row in minima:
             same += row[:, None] == row[None, :]
-        linked = only_cell_pairs(same >= (similarity - SLACK) * POSITIONS, cell["part"].to_numpy())
+        linked = only_cell_pairs(same >= (similarity - SLACK) * POSITIONS, cell["part"].to_numpy(),
+                                 cell["path"].to_numpy())
         roots = _forest(nodes, linked)
         return pd.DataFrame({"a": nodes, "b": roots})[nodes != roots]
 
@@ -155,9 +156,10 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, recall: float =
     shared = (leaves.groupBy("path").agg(F.count(F.lit(1)).alias("n"),
                                          F.sum(F.shiftright(F.xxhash64("node"), 20)).alias("who"))
                     .filter("n > 1"))
-    chosen = shared.groupBy("n", "who").agg(F.min("path").alias("path")).select("path")
+    chosen = shared.groupBy("n", "who").agg(F.min("path").alias("path")).select("path", "n")
     buckets = leaves.join(chosen, "path").join(unique.select("node", "sketch"), "node")
-    candidates = (pair_cells(staged(buckets, "buckets"), "path", "node").groupBy("path", "low", "high")
+    candidates = (shared_cells(staged(buckets, "buckets"), "path", "node", "n")
+                  .groupBy("cell", "low", "high")
                   .applyInPandas(_candidates(similarity), "a long, b long"))
     groups = connected_components(candidates)
     members = staged(groups.join(sets, "node"), "members")
